@@ -48,10 +48,12 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def run_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder for one run of one job, under the shared checkpoint folder."""
-    base = checkpoint_dir(spark)
-    if not base:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs that write need a shared folder")
+    """A fresh folder for one run of one job under the shared checkpoint folder.
+
+    Without a checkpoint folder the session's warehouse folder is used: it is
+    where the cluster keeps its tables, so every executor can reach it too.
+    """
+    base = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
     if base.startswith("file:"):
         base = base[len("file:"):]
     path = os.path.join(base, "lotledger", f"{purpose}-{uuid.uuid4().hex[:12]}")
