@@ -42,6 +42,11 @@ class Replay:
     new: DataFrame          # id, snapshot_id, day
 
 
+def is_start_expr():
+    """A presence row that starts a run: no earlier presence, or a gap before it."""
+    return F.col("prev_k").isNull() | (F.col("prev_k") != F.col("k") - 1)
+
+
 def slot_sequence(staged: DataFrame) -> DataFrame:
     """k (1-based), snapshot_id and day of each accepted slot.
 
@@ -99,10 +104,18 @@ def replay(initial: State, staged: DataFrame) -> Replay:
         .withColumn("prev_next_day", F.lag("next_day").over(w))
     )
     known = F.col("init_crawled_at").isNotNull() | F.col("init_sold").isNotNull()
-    is_start = F.col("prev_k").isNull() | (F.col("prev_k") != F.col("k") - 1)
+    is_start = is_start_expr()
     is_end = F.col("next_k").isNull() | (F.col("next_k") != F.col("k") + 1)
+    crawled_here = F.when(F.col("k") == 0, F.col("init_crawled_at")).otherwise(F.col("day"))
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = rows.withColumn(
+        "run_start_k", F.last(F.when(is_start_expr(), F.col("k")), ignorenulls=True).over(upto)
+    ).withColumn(
+        "run_crawled_at", F.last(F.when(is_start_expr(), crawled_here), ignorenulls=True).over(upto)
+    )
     presence = rows.select(
-        "id", "k", "snapshot_id", "day", "next_day", "name",
+        "id", "k", "snapshot_id", "day", "next_day", "name", "prev_k", "next_k",
+        "run_start_k", "run_crawled_at",
         "init_crawled_at", "init_sold", "init_sold_at", "init_name",
         is_start.alias("is_start"),
         is_end.alias("is_end"),
