@@ -164,3 +164,10 @@ SELECT snapshot_id, id, offer_no, offer,
   (ok0 AND cost0 IS NOT NULL) AS ok
 FROM parsed
 """
+
+SNAPSHOT_ARCHIVE_CSV_SQL = f"""
+WITH {CLEAN_ROWS_CTE}
+SELECT lpad(CAST(snapshot_id AS VARCHAR), 10, '0') AS run_hour,
+       id, name, price, pc_type, model_year, km, fuel, area, url, crawled_at
+FROM clean
+"""

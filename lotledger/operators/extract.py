@@ -198,7 +198,11 @@ def clean_slot_rows(normalized: DataFrame, chosen: DataFrame) -> DataFrame:
 
 def extraction(pages: DataFrame, url_prefix: str = DEFAULT_URL_PREFIX) -> dict[str, DataFrame]:
     """Every extraction product of a page table, sharing one parse."""
-    page_rows = pages_once(pages)
+    return extraction_from_pages(pages_once(pages), url_prefix)
+
+
+def extraction_from_pages(page_rows: DataFrame, url_prefix: str = DEFAULT_URL_PREFIX) -> dict[str, DataFrame]:
+    """Every extraction product of parsed page rows (one row per page key)."""
     pairs = paired_cards(page_rows)
     normalized = normalize_listings(pairs, url_prefix)
     audit = snapshot_completeness(page_rows, normalized)

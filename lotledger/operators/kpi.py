@@ -133,3 +133,14 @@ def kpi_sql(columns: str, as_of_sql: str = "(SELECT MAX(sold_at) FROM sale_state
 
 
 KPI_OVERVIEW_SQL = kpi_sql(", ".join(KPI_COLUMNS))
+
+AVAILABLE_COUNT_SQL = """
+SELECT COUNT(*) AS available FROM sale_state s JOIN listing_state l ON s.id = l.id WHERE s.is_sold = FALSE
+"""
+NEW_TODAY_COUNT_SQL = kpi_sql("new_today")
+SOLD_COUNT_SQL = "SELECT COUNT(*) FILTER (WHERE is_sold) AS sold FROM sale_state"
+DAILY_SALES_SQL = kpi_sql("sold_today, sold_yesterday")
+THIS_WEEK_SALES_SQL = kpi_sql("week_start, week_num, this_week")
+LAST_WEEK_SALES_SQL = kpi_sql("last_week")
+KPI_SHARES_SQL = kpi_sql("new_share, sold_share")
+SALES_GROWTH_SQL = kpi_sql("daily_growth, weekly_growth")

@@ -24,6 +24,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,23 +42,41 @@ class Replay:
     relists: DataFrame      # id, snapshot_id, relisted_on, prev_sold_on, same_name
     new: DataFrame          # id, snapshot_id, day
 
+    def cache(self) -> "Replay":
+        """Keeps the presence rows, which every output reads, for the caller's job."""
+        self.presence.persist(StorageLevel.MEMORY_AND_DISK)
+        return self
+
+    def release(self) -> None:
+        self.presence.unpersist()
+
 
 def is_start_expr():
     """A presence row that starts a run: no earlier presence, or a gap before it."""
     return F.col("prev_k").isNull() | (F.col("prev_k") != F.col("k") - 1)
 
 
+def slot_key(staged: DataFrame) -> list[str]:
+    """Columns that identify and order a slot: an optional ``phase``, then snapshot_id.
+
+    A phase lets a caller apply one source of snapshots after another (for
+    example stored crawls, then ingested pages) whatever their slot ids.
+    """
+    return ["phase", "snapshot_id"] if "phase" in staged.columns else ["snapshot_id"]
+
+
 def slot_sequence(staged: DataFrame) -> DataFrame:
-    """k (1-based), snapshot_id and day of each accepted slot.
+    """k (1-based), slot key and day of each accepted slot.
 
     One row per crawl slot: four a day, whatever the inventory size, so the
     unpartitioned window here sorts a few thousand rows at most.
     """
-    w = Window.orderBy("snapshot_id")
+    key = slot_key(staged)
+    w = Window.orderBy(*key)
     return (
-        staged.select("snapshot_id").distinct()
+        staged.select(*key).distinct()
         .select(
-            "snapshot_id",
+            *key,
             F.row_number().over(w).alias("k"),
             dates.slot_date(F.col("snapshot_id")).alias("day"),
         )
@@ -81,9 +100,10 @@ def replay(initial: State, staged: DataFrame) -> Replay:
         .join(names0, "id", "left")
     )
 
+    key = slot_key(staged)
     real = (
-        staged.select("snapshot_id", "id", "name").dropDuplicates(["snapshot_id", "id"])
-        .join(slots, "snapshot_id")
+        staged.select(*key, "id", "name").dropDuplicates([*key, "id"])
+        .join(slots, key)
         .select("id", "k", "snapshot_id", "day", "name")
     )
     virtual = init.filter(F.col("init_sold") == F.lit(False)).select(
@@ -144,7 +164,7 @@ def replay(initial: State, staged: DataFrame) -> Replay:
 
     wl = Window.partitionBy("id")
     last_rows = (
-        staged.join(slots.select("snapshot_id", "k"), "snapshot_id")
+        staged.join(slots.select(*key, "k"), key)
         .withColumn("last_k", F.max("k").over(wl))
         .filter(F.col("k") == F.col("last_k"))
     )

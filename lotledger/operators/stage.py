@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotledger.functions import text
 from lotledger.operators import clean
 from lotledger.schemas import LISTING_VERSION_COLS
 
@@ -33,11 +34,45 @@ class SnapshotRejected(RuntimeError):
 @dataclass
 class Staging:
     cleaned: DataFrame      # deduplicated rows without nulls, ten columns + snapshot_id
-    parsed: DataFrame       # one row per offer with pc_type, monthly_cost, ok
+    parsed: DataFrame       # one row per offer: packed offers, offer, pc_type, monthly_cost, ok
     rejects: DataFrame      # snapshot_id, bad_offers, conflicting_ids, reason
     staged: DataFrame       # accepted snapshots only, STAGED_COLUMNS
 
 
+def _version_hashes():
+    """Two independent hashes of a listing version (96 bits in all).
+
+    Two different versions of one id collide in both only with negligible
+    probability, so comparing their minimum and maximum per id tells whether
+    an id has one version or several, with fixed-width aggregation buffers.
+    """
+    cols = [F.col(c) for c in LISTING_VERSION_COLS]
+    return F.xxhash64(*cols), F.hash(*cols)
+
+
+def per_listing(parsed: DataFrame) -> DataFrame:
+    """Per (snapshot_id, id): whether it has several listing versions or plan costs.
+
+    Both checks aggregate fixed-width values only (hashes, prices, costs), so
+    they run as code-generated hash aggregates with map-side partial
+    aggregation: copies of one row collapse before the shuffle.
+    """
+    h1, h2 = _version_hashes()
+    versions = parsed.groupBy("snapshot_id", "id").agg(
+        ((F.min(h1) != F.max(h1)) | (F.min(h2) != F.max(h2))).alias("several_versions"),
+        F.min("price").alias("min_price"),
+        F.max("price").alias("max_price"),
+    )
+    costs = (
+        parsed.filter("ok").groupBy("snapshot_id", "id", "pc_type")
+        .agg((F.min("monthly_cost") != F.max("monthly_cost")).alias("c"))
+        .groupBy("snapshot_id", "id").agg(F.bool_or("c").alias("several_costs"))
+    )
+    return versions.join(costs, ["snapshot_id", "id"], "left").withColumn(
+        "conflict", F.col("several_versions") | F.coalesce(F.col("several_costs"), F.lit(False))
+    )
+
+
 def key_conflicts(cleaned: DataFrame) -> DataFrame:
     """(snapshot_id, id) pairs with more than one distinct listing row."""
     versions = cleaned.select("snapshot_id", "id", *LISTING_VERSION_COLS).dropDuplicates()
@@ -52,26 +87,19 @@ def key_conflicts(cleaned: DataFrame) -> DataFrame:
     )
 
 
-def cost_conflicts(parsed: DataFrame) -> DataFrame:
-    """(snapshot_id, id) pairs where one plan kind has two monthly costs."""
-    costs = parsed.filter("ok").select("snapshot_id", "id", "pc_type", "monthly_cost").dropDuplicates()
+def bad_offer_counts(parsed: DataFrame) -> DataFrame:
+    """Unreadable offers per snapshot, each distinct crawled row counted once."""
+    identity = [("packed" if c == "pc_type" else c) for c in clean.SNAPSHOT_COLUMNS]
     return (
-        costs.groupBy("snapshot_id", "id", "pc_type")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .filter(F.col("n") > 1)
-        .select("snapshot_id", "id")
+        parsed.filter(~F.col("ok")).select(*identity, "offer_no").dropDuplicates()
+        .groupBy("snapshot_id").agg(F.count(F.lit(1)).cast("bigint").alias("bad_offers"))
     )
 
 
-def snapshot_rejects(cleaned: DataFrame, parsed: DataFrame) -> DataFrame:
+def snapshot_rejects_from(listings: DataFrame, bad: DataFrame) -> DataFrame:
     """One row per rejected snapshot with the count of bad offers and conflicting ids."""
-    bad = parsed.groupBy("snapshot_id").agg(F.count_if(~F.col("ok")).cast("bigint").alias("bad_offers"))
-    conflicting = (
-        key_conflicts(cleaned).select("snapshot_id", "id")
-        .unionByName(cost_conflicts(parsed))
-        .dropDuplicates()
-        .groupBy("snapshot_id")
-        .agg(F.count(F.lit(1)).cast("bigint").alias("conflicting_ids"))
+    conflicting = listings.filter("conflict").groupBy("snapshot_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("conflicting_ids")
     )
     verdict = bad.join(conflicting, "snapshot_id", "full_outer").select(
         "snapshot_id",
@@ -83,18 +111,29 @@ def snapshot_rejects(cleaned: DataFrame, parsed: DataFrame) -> DataFrame:
     )
 
 
-def staged_rows(parsed: DataFrame, rejects: DataFrame) -> DataFrame:
-    """Distinct plan rows of accepted snapshots: one per (snapshot_id, id, pc_type)."""
+def staged_from(parsed: DataFrame, rejects: DataFrame) -> DataFrame:
+    """Plan rows of accepted snapshots: one per (snapshot_id, id, pc_type)."""
     rows = parsed.filter("ok").select(*STAGED_COLUMNS).dropDuplicates()
     return rows.join(rejects.select("snapshot_id"), "snapshot_id", "left_anti")
 
 
 def stage_snapshots(crawled: DataFrame) -> Staging:
-    """Cleans, parses and judges every snapshot in ``crawled``."""
+    """Cleans, parses and judges every snapshot in ``crawled``.
+
+    ``cleaned`` (deduplicated rows) is only built when a caller uses it. The
+    parsed offers need no deduplication first: every aggregate below is
+    insensitive to exact copies, which collapse in its map-side partial step.
+    """
     cleaned = clean.clean_snapshots(crawled)
-    parsed = clean.parse_payment_plans(clean.explode_payment_plans(cleaned))
-    rejects = snapshot_rejects(cleaned, parsed)
-    return Staging(cleaned, parsed, rejects, staged_rows(parsed, rejects))
+    no_nulls = crawled.select(*clean.SNAPSHOT_COLUMNS).dropna(how="any", subset=clean.LISTING_COLUMNS)
+    pieces = F.split(F.col("pc_type"), text.OFFER_SEPARATOR_REGEX, -1)
+    offers = no_nulls.select(
+        *[F.col(c).alias("packed") if c == "pc_type" else F.col(c) for c in clean.SNAPSHOT_COLUMNS],
+        F.posexplode(pieces).alias("pos", "offer"),
+    ).withColumn("offer_no", (F.col("pos") + 1).cast("int"))
+    parsed = clean.parse_payment_plans(offers)
+    rejects = snapshot_rejects_from(per_listing(parsed), bad_offer_counts(parsed))
+    return Staging(cleaned, parsed, rejects, staged_from(parsed, rejects))
 
 
 def smallest_snapshot(crawled: DataFrame) -> int | None:
@@ -212,3 +251,7 @@ STAGE_SNAPSHOT_SQL = STAGE_SQL_PREFIX + """
 SELECT id, pc_type, monthly_cost, price, name, model_year, km, fuel, area, url FROM staged
 WHERE snapshot_id = (SELECT MIN(snapshot_id) FROM crawled_cars)
 """
+
+STAGING_BULK_LOAD_SQL = STAGE_SQL_PREFIX + """
+SELECT snapshot_id, id, pc_type, name, price, monthly_cost, model_year, km, fuel, area, url FROM staged
+"""

@@ -28,14 +28,21 @@ class History:
     replay: replay.Replay
 
     def unpersist(self) -> None:
+        self.replay.release()
         self.staging.staged.unpersist()
 
 
-def replay_crawls(crawled: DataFrame, initial: State) -> History:
-    """Stages every snapshot and folds the accepted ones into ``initial``."""
+def replay_crawls(crawled: DataFrame, initial: State, cache: bool = False) -> History:
+    """Stages every snapshot and folds the accepted ones into ``initial``.
+
+    With ``cache`` the staged and presence rows are kept for a job that reads
+    several outputs; such a job calls ``unpersist`` when done.
+    """
     staging = stage.stage_snapshots(crawled)
+    if not cache:
+        return History(staging, replay.replay(initial, staging.staged))
     staging.staged = staging.staged.persist(StorageLevel.MEMORY_AND_DISK)
-    return History(staging, replay.replay(initial, staging.staged))
+    return History(staging, replay.replay(initial, staging.staged).cache())
 
 
 def last_slot(r: replay.Replay) -> int | None:
@@ -45,7 +52,7 @@ def last_slot(r: replay.Replay) -> int | None:
 
 def replay_into_store(spark: SparkSession, crawled: DataFrame, initial: State, work_dir: str) -> tuple[State, History]:
     """Writes the final listings, plans and status as one published version and the skipped slots."""
-    h = replay_crawls(crawled, initial)
+    h = replay_crawls(crawled, initial, cache=True)
     sinks.write_report(h.staging.rejects, f"{work_dir}/skipped")
     store = StateStore(spark, f"{work_dir}/state")
     version = last_slot(h.replay) or 0
@@ -77,7 +84,7 @@ def weekly_sales_history(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def publish_versions(spark: SparkSession, crawled: DataFrame, initial: State, root: str) -> StateHistory:
     """Publishes the state after every accepted slot as interval tables plus markers."""
-    h = replay_crawls(crawled, initial)
+    h = replay_crawls(crawled, initial, cache=True)
     r = h.replay
     staged_k = h.staging.staged.join(r.slots.select("snapshot_id", "k"), "snapshot_id")
     history = StateHistory(spark, root)

@@ -162,13 +162,15 @@ def merged_state(state: State, staged: DataFrame, as_of) -> State:
     )
 
 
-def apply_one(crawled: DataFrame, state: State, store: StateStore, snapshot_id: int | None = None) -> State:
+def apply_one(crawled: DataFrame, state: State, store: StateStore, snapshot_id: int | None = None,
+              one: OneSnapshot | None = None) -> State:
     """Merges one slot into ``state`` and publishes the result as version ``snapshot_id``.
 
     Raises SnapshotRejected before anything is written when the slot has an
     unreadable offer or conflicting rows, so the published state is untouched.
     """
-    one = one_snapshot(crawled, snapshot_id)
+    if one is None:
+        one = one_snapshot(crawled, snapshot_id)
     one.stage.require_accepted()
     store.publish(merged_state(state, one.stage.staged, one.as_of), one.snapshot_id, one.snapshot_id)
     one.stage.staged.unpersist()

@@ -27,23 +27,37 @@ ARCHIVE_SCHEMA = T.StructType(
 STAGING_SCHEMA = schemas.STAGED
 
 
+# How a null is spelled in the CSV archive, so that an empty string stays empty.
+CSV_NULL = "\\N"
+
 def _dynamic(writer):
     return writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
 
 
+def by_slot(df: DataFrame, slot_col: str) -> DataFrame:
+    """Clusters rows by slot before a partitioned write.
+
+    The rebalance hint keeps each slot's rows together, so a slot folder gets
+    few files, while adaptive execution still splits a slot that outgrows the
+    advisory partition size over several tasks.
+    """
+    return df.hint("rebalance", slot_col)
+
+
 def archive_snapshots_csv(cleaned: DataFrame, archive_dir: str) -> None:
     """Writes each cleaned, unexploded snapshot as CSV under run_hour=<yyyyMMddHH>.
 
     Values are written exactly: leading and trailing spaces are kept (a
     branch name may end in a space), and there is no index column.
     """
-    out = cleaned.select(
+    out = by_slot(cleaned, "snapshot_id").select(
         *ARCHIVE_COLUMNS,
         F.lpad(F.col("snapshot_id").cast("string"), 10, "0").alias("run_hour"),
     )
     (
         _dynamic(out.write.partitionBy("run_hour"))
         .option("header", True)
+        .option("nullValue", CSV_NULL)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("dateFormat", "yyyy-MM-dd")
@@ -55,6 +69,7 @@ def read_archive(spark: SparkSession, archive_dir: str) -> DataFrame:
     df = (
         spark.read.schema(ARCHIVE_SCHEMA)
         .option("header", True)
+        .option("nullValue", CSV_NULL)
         .option("multiLine", True)
         .option("dateFormat", "yyyy-MM-dd")
         .csv(archive_dir)
@@ -75,7 +90,8 @@ def staging_bulk_load(staged: DataFrame, staging_dir: str) -> WriteReport:
     evaluation of the staging plan.
     """
     start = time.monotonic()
-    out = staged.select(*[f.name for f in STAGING_SCHEMA.fields]).persist(StorageLevel.MEMORY_AND_DISK)
+    out = by_slot(staged.select(*[f.name for f in STAGING_SCHEMA.fields]), "snapshot_id")
+    out = out.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         _dynamic(out.write.partitionBy("snapshot_id")).parquet(staging_dir)
         written = out.count()

@@ -103,7 +103,6 @@ class StateStore:
         """Writes the three tables of ``version``, then its marker; a published version is kept as is."""
         if self.is_published(version):
             return next(p for p in self.published() if p.version == version)
-        counts = {}
         for name, df in (("listings", state.listings), ("plans", state.plans), ("status", state.status)):
             cols = [f.name for f in _TABLES[name].fields]
             out = df.select(*cols).withColumn("version", F.lit(version).cast("long"))
@@ -111,8 +110,14 @@ class StateStore:
                 out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                 .partitionBy("version").parquet(self._path(name))
             )
-            written = self.spark.read.schema(_with_version(_TABLES[name])).parquet(self._path(name))
-            counts[name] = written.filter(F.col("version") == F.lit(version)).count()
+        # Row counts of what storage now holds for this version, in one job.
+        per_table = None
+        for name, schema in _TABLES.items():
+            written = self.spark.read.schema(_with_version(schema)).parquet(self._path(name))
+            n = written.filter(F.col("version") == F.lit(version)).agg(F.count(F.lit(1)).alias("n"))
+            n = n.select(F.lit(name).alias("t"), "n")
+            per_table = n if per_table is None else per_table.unionByName(n)
+        counts = {r["t"]: r["n"] for r in per_table.collect()}
         marker = self.spark.createDataFrame(
             [(snapshot_id, counts["listings"], counts["plans"], counts["status"],
               dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), version)],
