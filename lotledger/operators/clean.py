@@ -17,19 +17,29 @@ from lotledger.schemas import LISTING_COLUMNS
 SNAPSHOT_COLUMNS = ["snapshot_id", *LISTING_COLUMNS]
 
 
-def duplicate_count(crawled: DataFrame) -> DataFrame:
-    """Rows per snapshot and how many of them repeat an earlier row exactly.
+def row_counts(crawled: DataFrame) -> DataFrame:
+    """Each distinct (snapshot_id, ten listing columns) row with its number of copies ``c``.
 
     Copies collapse in the map-side partial aggregate, so even a row repeated
-    millions of times costs one shuffled record per task.
+    millions of times costs one shuffled record per task. The duplicate
+    report, the null profile and the cleaned rows all derive from this one
+    aggregate.
     """
-    per_row = crawled.groupBy(*SNAPSHOT_COLUMNS).agg(F.count(F.lit(1)).alias("c"))
-    return per_row.groupBy("snapshot_id").agg(
+    return crawled.groupBy(*SNAPSHOT_COLUMNS).agg(F.count(F.lit(1)).alias("c"))
+
+
+def duplicate_count_from(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("snapshot_id").agg(
         F.sum("c").cast("bigint").alias("rows"),
         (F.sum("c") - F.count(F.lit(1))).cast("bigint").alias("duplicates"),
     )
 
 
+def duplicate_count(crawled: DataFrame) -> DataFrame:
+    """Rows per snapshot and how many of them repeat an earlier row exactly."""
+    return duplicate_count_from(row_counts(crawled))
+
+
 def drop_duplicate_rows(crawled: DataFrame) -> DataFrame:
     """One row per distinct (snapshot_id, ten listing columns); nulls compare equal."""
     return crawled.select(*SNAPSHOT_COLUMNS).dropDuplicates()

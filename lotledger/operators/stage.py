@@ -117,15 +117,19 @@ def staged_from(parsed: DataFrame, rejects: DataFrame) -> DataFrame:
     return rows.join(rejects.select("snapshot_id"), "snapshot_id", "left_anti")
 
 
-def stage_snapshots(crawled: DataFrame) -> Staging:
+def stage_snapshots(crawled: DataFrame, cleaned: DataFrame | None = None) -> Staging:
     """Cleans, parses and judges every snapshot in ``crawled``.
 
-    ``cleaned`` (deduplicated rows) is only built when a caller uses it. The
+    A caller that already holds the cleaned rows passes them as ``cleaned``;
+    otherwise they are only built when a caller uses them. The
     parsed offers need no deduplication first: every aggregate below is
     insensitive to exact copies, which collapse in its map-side partial step.
     """
-    cleaned = clean.clean_snapshots(crawled)
-    no_nulls = crawled.select(*clean.SNAPSHOT_COLUMNS).dropna(how="any", subset=clean.LISTING_COLUMNS)
+    if cleaned is None:
+        cleaned = clean.clean_snapshots(crawled)
+        no_nulls = crawled.select(*clean.SNAPSHOT_COLUMNS).dropna(how="any", subset=clean.LISTING_COLUMNS)
+    else:
+        no_nulls = cleaned
     pieces = F.split(F.col("pc_type"), text.OFFER_SEPARATOR_REGEX, -1)
     offers = no_nulls.select(
         *[F.col(c).alias("packed") if c == "pc_type" else F.col(c) for c in clean.SNAPSHOT_COLUMNS],

@@ -23,6 +23,8 @@ from lotledger.sources.tables import State
 
 log = logging.getLogger(__name__)
 
+REJECTS_SCHEMA = "snapshot_id BIGINT, bad_offers BIGINT, conflicting_ids BIGINT, reason STRING"
+
 
 def _crawled(spark, base_dir):
     return tables.read_crawled_cars(spark, base_dir)
@@ -206,23 +208,27 @@ class LoadResult:
 def load_snapshots(spark: SparkSession, crawled: DataFrame, work_dir: str) -> LoadResult:
     """Cleans every snapshot, archives it, judges it and writes its staged rows.
 
-    The cleaned rows feed four outputs, so they are cached once instead of
-    being deduplicated four times.
+    One aggregate of distinct rows with their copy counts is cached and feeds
+    the duplicate report, the null profile, the archive and the staging; the
+    rejected-slot list is written first and read back, so the staging step
+    does not judge the slots a second time.
     """
-    staging = stage.stage_snapshots(crawled)
-    staging.cleaned.persist(StorageLevel.MEMORY_AND_DISK)
+    counts = clean.row_counts(crawled).persist(StorageLevel.MEMORY_AND_DISK)
+    cleaned = clean.drop_null_rows(counts.drop("c"))
+    staging = stage.stage_snapshots(crawled, cleaned)
     try:
-        sinks.write_report(clean.duplicate_count(crawled), f"{work_dir}/reports/duplicates")
-        sinks.write_report(clean.null_profile(clean.drop_duplicate_rows(crawled)), f"{work_dir}/reports/nulls")
-        sinks.archive_snapshots_csv(staging.cleaned, f"{work_dir}/archive")
+        sinks.write_report(clean.duplicate_count_from(counts), f"{work_dir}/reports/duplicates")
+        sinks.write_report(clean.null_profile(counts.drop("c")), f"{work_dir}/reports/nulls")
+        sinks.archive_snapshots_csv(cleaned, f"{work_dir}/archive")
         sinks.write_report(staging.rejects, f"{work_dir}/reports/rejects")
-        report = sinks.staging_bulk_load(staging.staged, f"{work_dir}/staging")
+        rejects = spark.read.schema(REJECTS_SCHEMA).parquet(f"{work_dir}/reports/rejects")
+        report = sinks.staging_bulk_load(stage.staged_from(staging.parsed, rejects), f"{work_dir}/staging")
     finally:
-        staging.cleaned.unpersist()
+        counts.unpersist()
     read = spark.read
     return LoadResult(
         staged=sinks.read_staging(spark, f"{work_dir}/staging"),
-        rejects=read.parquet(f"{work_dir}/reports/rejects"),
+        rejects=read.schema(REJECTS_SCHEMA).parquet(f"{work_dir}/reports/rejects"),
         duplicates=read.parquet(f"{work_dir}/reports/duplicates"),
         nulls=read.parquet(f"{work_dir}/reports/nulls"),
         staging_report=report,
