@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotledger import session
-from lotledger.operators import replay, stage, versions
+from lotledger.operators import market, replay, stage, versions
 from lotledger.sources import sinks, tables
 from lotledger.sources.state_history import StateHistory
 from lotledger.sources.state_store import StateStore
@@ -104,3 +104,8 @@ def publish_state_version(spark: SparkSession, base_dir: str, work_dir: str | No
     history = publish_versions(spark, tables.read_crawled_cars(spark, base_dir),
                                tables.read_state(spark, base_dir), root)
     return history.versions()
+
+
+def price_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Asking-price changes of each listing between its consecutive accepted crawls."""
+    return market.price_changes(stage.stage_snapshots(tables.read_crawled_cars(spark, base_dir)).staged)

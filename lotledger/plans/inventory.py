@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotledger.operators import catalog, invariants, kpi, regions
+from lotledger.operators import catalog, invariants, kpi, market, regions
 from lotledger.sources import tables
 
 
@@ -147,6 +147,10 @@ def state_invariants(spark: SparkSession, base_dir: str) -> DataFrame:
     return invariants.state_invariants(_state(spark, base_dir))
 
 
+def days_on_market(spark: SparkSession, base_dir: str) -> DataFrame:
+    return market.days_on_market(_state(spark, base_dir))
+
+
 def week_fields(day: dt.date) -> tuple[dt.date, str]:
     """Monday week start and two-digit week number of ``day`` (for callers and tests)."""
     start = day - dt.timedelta(days=day.weekday())

@@ -8,8 +8,8 @@ from __future__ import annotations
 
 import pytest
 
-from lotledger.operators import catalog, clean, invariants, kpi, merge, regions, stage
-from lotledger.plans import inventory, snapshots
+from lotledger.operators import catalog, clean, invariants, kpi, market, merge, regions, stage
+from lotledger.plans import history, inventory, snapshots
 from tests.conftest import data_dir, duck, rows
 
 MERGE_SQL = merge.sql_for(stage.STAGE_SQL_PREFIX)
@@ -63,6 +63,8 @@ CASES = [
     (snapshots.restore_relisted, MERGE_SQL["restore_relisted"]),
     (snapshots.merge_status, MERGE_SQL["merge_status"]),
     (snapshots.apply_snapshot, MERGE_SQL["apply_snapshot"]),
+    (inventory.days_on_market, market.DAYS_ON_MARKET_SQL),
+    (history.price_changes, market.price_changes_sql(stage.STAGE_SQL_PREFIX)),
 ]
 
 
