@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -100,11 +101,15 @@ class SnapshotStream:
         base_state = self.initial if base is None else self.store.read(base.version)
         base_slot = 0 if base is None else base.snapshot_id
         after = landed.filter(F.col("snapshot_id") > F.lit(base_slot))
-        staged = stage.stage_snapshots(after.drop("batch")).staged
+        # The three published tables all read the staged rows and the replay's presence rows.
+        staged = stage.stage_snapshots(after.drop("batch")).staged.persist(StorageLevel.MEMORY_AND_DISK)
         r = replay.replay(base_state, staged).cache()
         last = landed.agg(F.max("snapshot_id").alias("s")).first()["s"]
-        self.store.publish(r.state, version, last)
-        r.release()
+        try:
+            self.store.publish(r.state, version, last)
+        finally:
+            r.release()
+            staged.unpersist()
 
     def _base_version(self, first_changed: int, batch_id: int):
         """Newest version that reflects all landed slots up to its last slot and none from first_changed on.
