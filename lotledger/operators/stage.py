@@ -118,7 +118,7 @@ def staged_from(parsed: DataFrame, rejects: DataFrame) -> DataFrame:
 
 
 def stage_snapshots(crawled: DataFrame, cleaned: DataFrame | None = None) -> Staging:
-    """Cleans, parses and judges every snapshot in ``crawled``.
+    """Cleans and parses every snapshot in ``crawled`` and decides which may be merged.
 
     A caller that already holds the cleaned rows passes them as ``cleaned``;
     otherwise they are only built when a caller uses them. The

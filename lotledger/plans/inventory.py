@@ -149,10 +149,3 @@ def state_invariants(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def days_on_market(spark: SparkSession, base_dir: str) -> DataFrame:
     return market.days_on_market(_state(spark, base_dir))
-
-
-def week_fields(day: dt.date) -> tuple[dt.date, str]:
-    """Monday week start and two-digit week number of ``day`` (for callers and tests)."""
-    start = day - dt.timedelta(days=day.weekday())
-    return start, f"{(day.timetuple().tm_yday - 1) // 7 + 1:02d}"
-

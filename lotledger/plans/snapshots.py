@@ -206,12 +206,12 @@ class LoadResult:
 
 
 def load_snapshots(spark: SparkSession, crawled: DataFrame, work_dir: str) -> LoadResult:
-    """Cleans every snapshot, archives it, judges it and writes its staged rows.
+    """Cleans every snapshot, archives it, decides whether it may be merged and writes its staged rows.
 
     One aggregate of distinct rows with their copy counts is cached and feeds
     the duplicate report, the null profile, the archive and the staging; the
     rejected-slot list is written first and read back, so the staging step
-    does not judge the slots a second time.
+    does not decide on the slots a second time.
     """
     counts = clean.row_counts(crawled).persist(StorageLevel.MEMORY_AND_DISK)
     cleaned = clean.drop_null_rows(counts.drop("c"))
