@@ -47,6 +47,26 @@ def read_result_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     return spread(df, "snapshot_id", "attempt", "section", "page_no")
 
 
+def snapshot_scan(spark: SparkSession, path: str, fmt: str = "parquet",
+                  timestamp_format: str | None = None) -> DataFrame:
+    """Crawled listing records from Parquet, JSON lines or CSV (with header), one declared schema.
+
+    Text formats fail on a malformed record instead of turning it into nulls,
+    since a silently emptied row would later count its car as sold.
+    """
+    reader = spark.read.schema(schemas.CRAWLED_CARS)
+    if fmt == "parquet":
+        return reader.parquet(path)
+    if timestamp_format:
+        reader = reader.option("timestampFormat", timestamp_format)
+    if fmt == "json":
+        return reader.option("mode", "FAILFAST").json(path)
+    if fmt == "csv":
+        return (reader.option("header", True).option("multiLine", True).option("nullValue", "\\N")
+                .option("mode", "FAILFAST").csv(path))
+    raise ValueError(f"unsupported snapshot format: {fmt}")
+
+
 def read_branch_regions(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "branch_regions", schemas.BRANCH_REGIONS)
 
