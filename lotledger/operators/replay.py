@@ -227,3 +227,141 @@ def weekly_history(daily: DataFrame) -> DataFrame:
         .select("week_start", dates.week_num(F.col("week_start")).alias("week_num"),
                 "sold", "relisted", "new_listings", "days")
     )
+
+
+def _replay_sql(stage_prefix: str) -> str:
+    """WITH-clause continuation giving per-id presence rows with run flags, in DuckDB SQL."""
+    return stage_prefix + """,
+slots AS (
+  SELECT snapshot_id, ROW_NUMBER() OVER (ORDER BY snapshot_id) AS k,
+         strptime(substr(CAST(snapshot_id AS VARCHAR), 1, 8), '%Y%m%d')::DATE AS day
+  FROM (SELECT DISTINCT snapshot_id FROM staged)
+),
+nxt AS (SELECT k - 1 AS k, day AS next_day FROM slots),
+names0 AS (SELECT id, MIN(name) AS init_name FROM listing_state GROUP BY id),
+init AS (
+  SELECT s.id, s.crawled_at AS init_crawled_at, s.is_sold AS init_sold, s.sold_at AS init_sold_at, n.init_name
+  FROM sale_state s LEFT JOIN names0 n ON n.id = s.id
+),
+real AS (
+  SELECT DISTINCT st.id, sl.k, st.snapshot_id, sl.day, st.name
+  FROM staged st JOIN slots sl ON sl.snapshot_id = st.snapshot_id
+),
+virt AS (
+  SELECT id, 0 AS k, CAST(NULL AS BIGINT) AS snapshot_id, CAST(NULL AS DATE) AS day, init_name AS name
+  FROM init WHERE init_sold = FALSE
+),
+pres AS (
+  SELECT p.*, x.next_day, i.init_crawled_at, i.init_sold, i.init_sold_at, i.init_name,
+    (i.id IS NOT NULL) AS known,
+    LAG(p.k) OVER w AS prev_k, LEAD(p.k) OVER w AS next_k,
+    LAG(p.name) OVER w AS prev_name0, LAG(x.next_day) OVER w AS prev_next_day
+  FROM (SELECT * FROM real UNION ALL SELECT * FROM virt) p
+  LEFT JOIN nxt x ON x.k = p.k
+  LEFT JOIN init i ON i.id = p.id
+  WINDOW w AS (PARTITION BY p.id ORDER BY p.k)
+),
+flags AS (
+  SELECT *,
+    (prev_k IS NULL OR prev_k <> k - 1) AS is_start,
+    (next_k IS NULL OR next_k <> k + 1) AS is_end
+  FROM pres
+),
+final AS (
+  SELECT id,
+    arg_max(CASE WHEN k = 0 THEN init_crawled_at ELSE day END, k) FILTER (WHERE is_start) AS crawled_at,
+    arg_max_null(next_day, k) AS sold_at
+  FROM flags GROUP BY id
+),
+status AS (
+  SELECT id, crawled_at, sold_at IS NOT NULL AS is_sold, sold_at FROM final
+  UNION ALL
+  SELECT id, crawled_at, is_sold, sold_at FROM sale_state WHERE id NOT IN (SELECT id FROM final)
+),
+relists AS (
+  SELECT id, snapshot_id, day AS relisted_on,
+    CASE WHEN prev_k IS NOT NULL THEN prev_next_day ELSE init_sold_at END AS prev_sold_on,
+    (CASE WHEN prev_k IS NOT NULL THEN prev_name0 ELSE init_name END) IS NOT DISTINCT FROM name AS same_name
+  FROM flags
+  WHERE k >= 1 AND is_start AND (prev_k IS NOT NULL OR init_sold = TRUE)
+),
+sold_ev AS (SELECT next_day AS day, id FROM flags WHERE is_end AND next_day IS NOT NULL),
+new_ev AS (SELECT day, id FROM flags WHERE k >= 1 AND prev_k IS NULL AND NOT known),
+per_slot AS (SELECT k, COUNT(*) AS n FROM real GROUP BY k),
+closing AS (
+  SELECT sl.day, arg_max(COALESCE(ps.n, 0), sl.k) AS available_end
+  FROM slots sl LEFT JOIN per_slot ps ON ps.k = sl.k GROUP BY sl.day
+),
+daily AS (
+  SELECT c.day,
+    (SELECT COUNT(DISTINCT id) FROM sold_ev e WHERE e.day = c.day) AS sold,
+    (SELECT COUNT(DISTINCT id) FROM relists r WHERE r.relisted_on = c.day) AS relisted,
+    (SELECT COUNT(DISTINCT id) FROM new_ev n WHERE n.day = c.day) AS new_listings,
+    CAST(c.available_end AS BIGINT) AS available_end
+  FROM closing c
+)"""
+
+
+def _version_counts_sql(stage_prefix: str) -> str:
+    """Row counts of the three tables after every accepted slot, as running sums of changes."""
+    return _replay_sql(stage_prefix) + """,
+first_seen AS (SELECT id, MIN(k) AS fk FROM real GROUP BY id),
+new_listing AS (
+  SELECT fk AS k, COUNT(*) AS d FROM first_seen
+  WHERE id NOT IN (SELECT id FROM listing_state) GROUP BY fk
+),
+new_status AS (
+  SELECT fk AS k, COUNT(*) AS d FROM first_seen
+  WHERE id NOT IN (SELECT id FROM sale_state) GROUP BY fk
+),
+plans_at AS (
+  SELECT st.id, sl.k, COUNT(*) AS n
+  FROM (SELECT DISTINCT snapshot_id, id, pc_type FROM staged) st JOIN slots sl ON sl.snapshot_id = st.snapshot_id
+  GROUP BY st.id, sl.k
+),
+init_plans AS (SELECT id, COUNT(*) AS n FROM (SELECT DISTINCT id, pc_type FROM plan_state) GROUP BY id),
+plan_steps AS (
+  SELECT p.k, p.n - COALESCE(LAG(p.n) OVER (PARTITION BY p.id ORDER BY p.k), ip.n, 0) AS d
+  FROM plans_at p LEFT JOIN init_plans ip ON ip.id = p.id
+),
+plan_delta AS (SELECT k, SUM(d) AS d FROM plan_steps GROUP BY k),
+counts AS (
+  SELECT sl.k, sl.snapshot_id,
+    (SELECT COUNT(DISTINCT id) FROM listing_state)
+      + COALESCE(SUM(nl.d) OVER (ORDER BY sl.k ROWS UNBOUNDED PRECEDING), 0) AS listing_rows,
+    (SELECT COUNT(*) FROM (SELECT DISTINCT id, pc_type FROM plan_state))
+      + COALESCE(SUM(pd.d) OVER (ORDER BY sl.k ROWS UNBOUNDED PRECEDING), 0) AS plan_rows,
+    (SELECT COUNT(*) FROM sale_state)
+      + COALESCE(SUM(ns.d) OVER (ORDER BY sl.k ROWS UNBOUNDED PRECEDING), 0) AS status_rows
+  FROM slots sl
+  LEFT JOIN new_listing nl ON nl.k = sl.k
+  LEFT JOIN new_status ns ON ns.k = sl.k
+  LEFT JOIN plan_delta pd ON pd.k = sl.k
+)"""
+
+
+def replay_status_sql(stage_prefix: str) -> str:
+    return _replay_sql(stage_prefix) + "\nSELECT id, crawled_at, is_sold, sold_at FROM status"
+
+
+def relist_events_sql(stage_prefix: str) -> str:
+    return _replay_sql(stage_prefix) + "\nSELECT id, snapshot_id, relisted_on, prev_sold_on, same_name FROM relists"
+
+
+def daily_history_sql(stage_prefix: str) -> str:
+    return _replay_sql(stage_prefix) + "\nSELECT day, sold, relisted, new_listings, available_end FROM daily"
+
+
+def weekly_history_sql(stage_prefix: str) -> str:
+    return _replay_sql(stage_prefix) + """
+SELECT CAST(date_trunc('week', day) AS DATE) AS week_start,
+  lpad(CAST((dayofyear(date_trunc('week', day)) - 1) // 7 + 1 AS VARCHAR), 2, '0') AS week_num,
+  CAST(SUM(sold) AS BIGINT) AS sold, CAST(SUM(relisted) AS BIGINT) AS relisted,
+  CAST(SUM(new_listings) AS BIGINT) AS new_listings, COUNT(*) AS days
+FROM daily GROUP BY 1, 2"""
+
+
+def version_counts_sql(stage_prefix: str) -> str:
+    return _version_counts_sql(stage_prefix) + """
+SELECT snapshot_id, CAST(listing_rows AS BIGINT) AS listing_rows, CAST(plan_rows AS BIGINT) AS plan_rows,
+  CAST(status_rows AS BIGINT) AS status_rows FROM counts"""

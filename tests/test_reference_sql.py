@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from lotledger.operators import catalog, clean, invariants, kpi, market, merge, regions, stage
+from lotledger.operators import catalog, clean, invariants, kpi, market, merge, regions, replay, stage
 from lotledger.plans import history, inventory, snapshots
 from tests.conftest import data_dir, duck, rows
 
@@ -65,6 +65,11 @@ CASES = [
     (snapshots.apply_snapshot, MERGE_SQL["apply_snapshot"]),
     (inventory.days_on_market, market.DAYS_ON_MARKET_SQL),
     (history.price_changes, market.price_changes_sql(stage.STAGE_SQL_PREFIX)),
+    (history.replay_snapshot_history, replay.replay_status_sql(stage.STAGE_SQL_PREFIX)),
+    (history.relist_events, replay.relist_events_sql(stage.STAGE_SQL_PREFIX)),
+    (history.daily_sales_history, replay.daily_history_sql(stage.STAGE_SQL_PREFIX)),
+    (history.weekly_sales_history, replay.weekly_history_sql(stage.STAGE_SQL_PREFIX)),
+    (history.publish_state_version, replay.version_counts_sql(stage.STAGE_SQL_PREFIX)),
 ]
 
 
