@@ -219,3 +219,134 @@ def extraction_from_pages(page_rows: DataFrame, url_prefix: str = DEFAULT_URL_PR
         "chosen": chosen,
         "clean": clean_slot_rows(normalized, chosen),
     }
+
+
+# Reference SQL (DuckDB) of the extraction jobs, reading the stored markup with regular
+# expressions. It relies on the markup's fixed attribute order, which the parser above does not.
+_WS = r"[\s\pZ\x{0B}\x{85}]"
+
+_PAGES_SQL = r"""
+WITH pg AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT snapshot_id, attempt, section, page_no, fetched_ts, html,
+      ROW_NUMBER() OVER (PARTITION BY snapshot_id, attempt, section, page_no
+                         ORDER BY fetched_ts DESC, hash(html) DESC) AS rn
+    FROM result_pages) WHERE rn = 1
+),
+sec AS (
+  SELECT *,
+    CASE WHEN strpos(html, '<div class="resultCnt">') > 0 THEN
+      split_part(substr(html, strpos(html, '<div class="resultCnt">')), '<div class="paging"', 1) END AS rc
+  FROM pg
+),
+card_pieces AS (
+  SELECT snapshot_id, attempt, section, page_no, string_split(rc, '<div class="detailInfo srchTimedeal">') AS parts
+  FROM sec WHERE rc IS NOT NULL
+),
+cards AS (
+  SELECT snapshot_id, attempt, section, page_no, CAST(idx - 1 AS INTEGER) AS pos, parts[idx] AS piece
+  FROM (SELECT *, unnest(range(2, len(parts) + 1)) AS idx FROM card_pieces)
+),
+card_fields AS (
+  SELECT snapshot_id, attempt, section, page_no, pos,
+    CASE WHEN regexp_matches(piece, '<div class="carName">') THEN regexp_extract(piece, '(?s)<div class="carName">(.*?)</div>', 1) END AS name_text,
+    CASE WHEN regexp_matches(piece, '<p class="carExp">') THEN regexp_extract(piece, '(?s)<p class="carExp">(.*?)</p>', 1) END AS price_text,
+    CASE WHEN regexp_matches(piece, '<ul class="carPayMeth">')
+      THEN regexp_extract_all(regexp_extract(piece, '(?s)<ul class="carPayMeth">(.*?)</ul>', 1), '(?s)<span class="el-link--inner">(.*?)</span>', 1)
+      ELSE CAST([] AS VARCHAR[]) END AS offers,
+    CASE WHEN regexp_matches(piece, '<p class="detailCarCon">')
+      THEN regexp_extract_all(regexp_extract(piece, '(?s)<p class="detailCarCon">(.*?)</p>', 1), '(?s)<span>(.*?)</span>', 1) END AS details
+  FROM cards
+),
+img_lists AS (
+  SELECT snapshot_id, attempt, section, page_no,
+    regexp_extract_all(rc, '<img alt="챠량이미지" src="(https://[A-Za-z0-9_.]+/[A-Za-z0-9_]+[^"]*)"', 1) AS srcs
+  FROM sec WHERE rc IS NOT NULL
+),
+ids AS (
+  SELECT snapshot_id, attempt, section, page_no, CAST(idx AS INTEGER) AS pos,
+    CASE WHEN len(string_split(srcs[idx], '/')) = 10
+      THEN split_part(string_split(srcs[idx], '/')[8], '_', 1)
+      ELSE split_part(string_split(srcs[idx], '/')[7], '_', 2) END AS id_text
+  FROM (SELECT *, unnest(range(1, len(srcs) + 1)) AS idx FROM img_lists)
+),
+pairs AS (
+  SELECT c.snapshot_id, c.attempt, c.section, c.page_no, c.pos, i.id_text, c.name_text, c.price_text, c.offers, c.details
+  FROM card_fields c JOIN ids i USING (snapshot_id, attempt, section, page_no, pos)
+),
+norm AS (
+  SELECT snapshot_id, attempt, section, page_no, pos,
+    CASE WHEN regexp_matches(id_text, '^[0-9]+$') THEN TRY_CAST(id_text AS BIGINT) END AS id,
+    regexp_replace(name_text, '^WS+|WS+$', '', 'g') AS name,
+    TRY_CAST(NULLIF(replace(replace(regexp_extract(price_text, '^WS*([^\s\pZ\x{0B}\x{85}]+)', 1), ',', ''), '만원', ''), '') AS INTEGER) AS price,
+    array_to_string(list_transform(offers, lambda x: regexp_replace(x, '^WS+', '')), ' | ') AS pc_type,
+    CASE WHEN strpos(details[1], '식') > 0
+          AND regexp_matches(split_part(details[1], '식', 1), '^[0-9]{2}년 [0-9]{1,2}월$')
+          AND CAST(regexp_extract(split_part(details[1], '식', 1), '년 ([0-9]{1,2})월', 1) AS INTEGER) BETWEEN 1 AND 12
+      THEN lpad(CAST(CASE WHEN CAST(substr(details[1], 1, 2) AS INTEGER) >= 69 THEN 1900 ELSE 2000 END
+                     + CAST(substr(details[1], 1, 2) AS INTEGER) AS VARCHAR), 4, '0')
+           || '-' || lpad(regexp_extract(split_part(details[1], '식', 1), '년 ([0-9]{1,2})월', 1), 2, '0') END AS model_year,
+    TRY_CAST(NULLIF(replace(replace(details[2], 'km', ''), ',', ''), '') AS INTEGER) AS km,
+    details[3] AS fuel,
+    details[4] AS area,
+    'https://www.usedlot.example/bc/detail/carInfoDtl?code=EC' || id_text AS url,
+    strptime(substr(CAST(snapshot_id AS VARCHAR), 1, 8), '%Y%m%d')::DATE AS crawled_at
+  FROM pairs
+),
+rejects AS (
+  SELECT snapshot_id, attempt, section, page_no, pos,
+    CASE WHEN id IS NULL THEN 'id' WHEN name IS NULL THEN 'name' WHEN price IS NULL THEN 'price'
+         WHEN model_year IS NULL THEN 'model_year' WHEN km IS NULL THEN 'km' WHEN fuel IS NULL THEN 'fuel'
+         WHEN area IS NULL THEN 'area' END AS reason
+  FROM norm
+),
+page_info AS (
+  SELECT s.snapshot_id, s.attempt, s.section, s.page_no,
+    COALESCE((SELECT COUNT(*) FROM cards c WHERE c.snapshot_id = s.snapshot_id AND c.attempt = s.attempt
+              AND c.section = s.section AND c.page_no = s.page_no), 0) AS cards,
+    COALESCE(len(i.srcs), 0) AS images,
+    list_last(regexp_extract_all(split_part(substr(s.html, strpos(s.html, '<div class="paging">')), '</div>', 1), '<img alt="([^"]*)"', 1)) AS pager_alt,
+    strpos(s.html, '<div class="paging">') > 0 AS has_paging,
+    TRY_CAST(trim(replace(regexp_extract(s.html, '(?s)<h2 class="subTitle[^"]*">.*?<span class="textRed">([^<]*)</span>', 1), ',', '')) AS BIGINT) AS advertised
+  FROM sec s LEFT JOIN img_lists i USING (snapshot_id, attempt, section, page_no)
+),
+per_section AS (
+  SELECT snapshot_id, attempt, section, COUNT(*) AS pages,
+    bool_or(has_paging AND pager_alt IS NOT NULL AND pager_alt <> '다음') AS finished,
+    arg_max(advertised, page_no) FILTER (WHERE has_paging AND pager_alt IS NOT NULL AND pager_alt <> '다음') AS advertised,
+    SUM(LEAST(cards, images)) AS extracted
+  FROM page_info GROUP BY snapshot_id, attempt, section
+),
+audit AS (
+  SELECT a.snapshot_id, a.attempt, CAST(SUM(a.pages) AS BIGINT) AS pages, COUNT(*) AS sections,
+    bool_and(a.finished) AS complete,
+    CASE WHEN bool_and(a.finished) AND COUNT(*) FILTER (WHERE a.advertised IS NULL) = 0 THEN CAST(SUM(a.advertised) AS BIGINT) END AS advertised,
+    CAST(SUM(a.extracted) AS BIGINT) AS extracted,
+    (SELECT COUNT(*) FROM rejects r WHERE r.reason IS NOT NULL AND r.snapshot_id = a.snapshot_id AND r.attempt = a.attempt) AS rejected
+  FROM per_section a GROUP BY a.snapshot_id, a.attempt
+),
+chosen AS (
+  SELECT snapshot_id,
+    CAST(MAX(attempt) FILTER (WHERE complete AND rejected = 0 AND extracted > 0) AS INTEGER) AS attempt,
+    bool_or(complete AND rejected = 0 AND extracted > 0) AS usable,
+    COUNT(*) AS attempts
+  FROM audit GROUP BY snapshot_id
+)
+""".replace("WS", _WS)
+
+EXTRACT_LISTING_CARDS_SQL = _PAGES_SQL + "SELECT * FROM card_fields"
+EXTRACT_LISTING_IDS_SQL = _PAGES_SQL + "SELECT * FROM ids"
+PAIR_CARDS_WITH_IDS_SQL = _PAGES_SQL + "SELECT * FROM pairs"
+CARD_ID_MISMATCH_SQL = _PAGES_SQL + """SELECT snapshot_id, attempt, section, page_no,
+  CAST(cards AS BIGINT) AS cards, CAST(images AS BIGINT) AS images FROM page_info WHERE cards <> images"""
+NORMALIZE_LISTINGS_SQL = _PAGES_SQL + "SELECT * FROM norm"
+REJECT_MALFORMED_CARDS_SQL = _PAGES_SQL + "SELECT * FROM rejects WHERE reason IS NOT NULL"
+SNAPSHOT_COMPLETENESS_SQL = _PAGES_SQL + """SELECT snapshot_id, attempt, pages, sections, complete, advertised,
+  extracted, rejected, advertised <> extracted AS mismatch FROM audit"""
+SELECT_CRAWL_ATTEMPT_SQL = _PAGES_SQL + "SELECT * FROM chosen"
+INGEST_RESULT_PAGES_SQL = _PAGES_SQL + """SELECT DISTINCT n.snapshot_id, n.attempt, n.id, n.name, n.price, n.pc_type,
+  n.model_year, n.km, n.fuel, n.area, n.url, n.crawled_at
+FROM norm n JOIN chosen c ON c.snapshot_id = n.snapshot_id AND c.attempt = n.attempt AND c.usable
+WHERE n.id IS NOT NULL AND n.name IS NOT NULL AND n.price IS NOT NULL AND n.pc_type IS NOT NULL
+  AND n.model_year IS NOT NULL AND n.km IS NOT NULL AND n.fuel IS NOT NULL AND n.area IS NOT NULL
+  AND n.url IS NOT NULL AND n.crawled_at IS NOT NULL"""

@@ -8,8 +8,8 @@ from __future__ import annotations
 
 import pytest
 
-from lotledger.operators import catalog, clean, invariants, kpi, market, merge, regions, replay, stage
-from lotledger.plans import history, inventory, snapshots
+from lotledger.operators import catalog, clean, extract, invariants, kpi, market, merge, regions, replay, stage
+from lotledger.plans import history, inventory, pages, snapshots
 from tests.conftest import data_dir, duck, rows
 
 MERGE_SQL = merge.sql_for(stage.STAGE_SQL_PREFIX)
@@ -70,6 +70,15 @@ CASES = [
     (history.daily_sales_history, replay.daily_history_sql(stage.STAGE_SQL_PREFIX)),
     (history.weekly_sales_history, replay.weekly_history_sql(stage.STAGE_SQL_PREFIX)),
     (history.publish_state_version, replay.version_counts_sql(stage.STAGE_SQL_PREFIX)),
+    (pages.extract_listing_cards, extract.EXTRACT_LISTING_CARDS_SQL),
+    (pages.extract_listing_ids, extract.EXTRACT_LISTING_IDS_SQL),
+    (pages.pair_cards_with_ids, extract.PAIR_CARDS_WITH_IDS_SQL),
+    (pages.card_id_mismatch, extract.CARD_ID_MISMATCH_SQL),
+    (pages.normalize_listings, extract.NORMALIZE_LISTINGS_SQL),
+    (pages.reject_malformed_cards, extract.REJECT_MALFORMED_CARDS_SQL),
+    (pages.snapshot_completeness, extract.SNAPSHOT_COMPLETENESS_SQL),
+    (pages.select_crawl_attempt, extract.SELECT_CRAWL_ATTEMPT_SQL),
+    (pages.ingest_result_pages, extract.INGEST_RESULT_PAGES_SQL),
 ]
 
 
