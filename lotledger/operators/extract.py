@@ -263,7 +263,7 @@ img_lists AS (
     regexp_extract_all(rc, '<img alt="챠량이미지" src="(https://[A-Za-z0-9_.]+/[A-Za-z0-9_]+[^"]*)"', 1) AS srcs
   FROM sec WHERE rc IS NOT NULL
 ),
-ids AS (
+photo_ids AS (
   SELECT snapshot_id, attempt, section, page_no, CAST(idx AS INTEGER) AS pos,
     CASE WHEN len(string_split(srcs[idx], '/')) = 10
       THEN split_part(string_split(srcs[idx], '/')[8], '_', 1)
@@ -272,7 +272,7 @@ ids AS (
 ),
 pairs AS (
   SELECT c.snapshot_id, c.attempt, c.section, c.page_no, c.pos, i.id_text, c.name_text, c.price_text, c.offers, c.details
-  FROM card_fields c JOIN ids i USING (snapshot_id, attempt, section, page_no, pos)
+  FROM card_fields c JOIN photo_ids i USING (snapshot_id, attempt, section, page_no, pos)
 ),
 norm AS (
   SELECT snapshot_id, attempt, section, page_no, pos,
@@ -293,7 +293,7 @@ norm AS (
     strptime(substr(CAST(snapshot_id AS VARCHAR), 1, 8), '%Y%m%d')::DATE AS crawled_at
   FROM pairs
 ),
-rejects AS (
+card_rejects AS (
   SELECT snapshot_id, attempt, section, page_no, pos,
     CASE WHEN id IS NULL THEN 'id' WHEN name IS NULL THEN 'name' WHEN price IS NULL THEN 'price'
          WHEN model_year IS NULL THEN 'model_year' WHEN km IS NULL THEN 'km' WHEN fuel IS NULL THEN 'fuel'
@@ -322,7 +322,7 @@ audit AS (
     bool_and(a.finished) AS complete,
     CASE WHEN bool_and(a.finished) AND COUNT(*) FILTER (WHERE a.advertised IS NULL) = 0 THEN CAST(SUM(a.advertised) AS BIGINT) END AS advertised,
     CAST(SUM(a.extracted) AS BIGINT) AS extracted,
-    (SELECT COUNT(*) FROM rejects r WHERE r.reason IS NOT NULL AND r.snapshot_id = a.snapshot_id AND r.attempt = a.attempt) AS rejected
+    (SELECT COUNT(*) FROM card_rejects r WHERE r.reason IS NOT NULL AND r.snapshot_id = a.snapshot_id AND r.attempt = a.attempt) AS rejected
   FROM per_section a GROUP BY a.snapshot_id, a.attempt
 ),
 chosen AS (
@@ -335,18 +335,24 @@ chosen AS (
 """.replace("WS", _WS)
 
 EXTRACT_LISTING_CARDS_SQL = _PAGES_SQL + "SELECT * FROM card_fields"
-EXTRACT_LISTING_IDS_SQL = _PAGES_SQL + "SELECT * FROM ids"
+EXTRACT_LISTING_IDS_SQL = _PAGES_SQL + "SELECT * FROM photo_ids"
 PAIR_CARDS_WITH_IDS_SQL = _PAGES_SQL + "SELECT * FROM pairs"
 CARD_ID_MISMATCH_SQL = _PAGES_SQL + """SELECT snapshot_id, attempt, section, page_no,
   CAST(cards AS BIGINT) AS cards, CAST(images AS BIGINT) AS images FROM page_info WHERE cards <> images"""
 NORMALIZE_LISTINGS_SQL = _PAGES_SQL + "SELECT * FROM norm"
-REJECT_MALFORMED_CARDS_SQL = _PAGES_SQL + "SELECT * FROM rejects WHERE reason IS NOT NULL"
+REJECT_MALFORMED_CARDS_SQL = _PAGES_SQL + "SELECT * FROM card_rejects WHERE reason IS NOT NULL"
 SNAPSHOT_COMPLETENESS_SQL = _PAGES_SQL + """SELECT snapshot_id, attempt, pages, sections, complete, advertised,
   extracted, rejected, advertised <> extracted AS mismatch FROM audit"""
 SELECT_CRAWL_ATTEMPT_SQL = _PAGES_SQL + "SELECT * FROM chosen"
-INGEST_RESULT_PAGES_SQL = _PAGES_SQL + """SELECT DISTINCT n.snapshot_id, n.attempt, n.id, n.name, n.price, n.pc_type,
+INGEST_ROWS = """SELECT DISTINCT n.snapshot_id, n.attempt, n.id, n.name, n.price, n.pc_type,
   n.model_year, n.km, n.fuel, n.area, n.url, n.crawled_at
 FROM norm n JOIN chosen c ON c.snapshot_id = n.snapshot_id AND c.attempt = n.attempt AND c.usable
 WHERE n.id IS NOT NULL AND n.name IS NOT NULL AND n.price IS NOT NULL AND n.pc_type IS NOT NULL
   AND n.model_year IS NOT NULL AND n.km IS NOT NULL AND n.fuel IS NOT NULL AND n.area IS NOT NULL
   AND n.url IS NOT NULL AND n.crawled_at IS NOT NULL"""
+INGEST_RESULT_PAGES_SQL = _PAGES_SQL + INGEST_ROWS
+
+
+def pages_sql_ctes() -> str:
+    """The page-reading CTEs without the leading WITH, for composing larger statements."""
+    return _PAGES_SQL.strip()[len("WITH"):]

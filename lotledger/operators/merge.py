@@ -192,7 +192,14 @@ SELECT id,
   CASE WHEN a.ok = 1 AND is_sold = TRUE AND id IN (SELECT id FROM ids) THEN NULL ELSE sold_at END AS sold_at
 FROM sale_state, acc a
 """)
-    merged = """
+    merged = MERGE_STATUS_BODY
+    q["merge_status"] = _first_slot_sql(stage_prefix, merged)
+    q["apply_snapshot"] = _first_slot_sql(stage_prefix, merged)
+    return q
+
+
+# Status rules of the first slot over sale_state, continuing the first-slot WITH clause.
+MERGE_STATUS_BODY = """
 SELECT COALESCE(s.id, i.id) AS id,
   CASE WHEN a.ok = 0 THEN s.crawled_at
        WHEN s.id IS NULL THEN (SELECT d FROM as_of)
@@ -211,6 +218,8 @@ SELECT COALESCE(s.id, i.id) AS id,
 FROM sale_state s FULL OUTER JOIN ids i ON s.id = i.id, acc a
 WHERE s.id IS NOT NULL OR a.ok = 1
 """
-    q["merge_status"] = _first_slot_sql(stage_prefix, merged)
-    q["apply_snapshot"] = _first_slot_sql(stage_prefix, merged)
-    return q
+
+
+def first_slot_status_sql(stage_ctes: str) -> str:
+    """Status after the first slot of ``crawled_cars``, given the staging CTEs without WITH."""
+    return "WITH " + stage_ctes + _FIRST_SLOT + MERGE_STATUS_BODY

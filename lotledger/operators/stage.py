@@ -232,6 +232,7 @@ staged AS (
 )"""
 
 # Shared WITH-clause prefix for SQL that starts from staged snapshot rows.
+STAGE_CTES = _STAGE_CTES.strip()
 STAGE_SQL_PREFIX = "WITH " + _STAGE_CTES
 
 KEY_CONFLICTS_SQL = f"""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lotledger import schemas, session
-from lotledger.operators import extract
+from lotledger.operators import extract, merge, stage
 from lotledger.plans import snapshots
 from lotledger.sources import sinks, tables
 from lotledger.sources.state_store import StateStore
@@ -145,3 +145,13 @@ def scheduled_slot_run(spark: SparkSession, base_dir: str, snapshot_id: int | No
     except snapshots.stage.SnapshotRejected as err:
         log.warning("state left unchanged: %s", err)
         return state.status
+
+
+def scheduled_slot_run_sql() -> str:
+    """Reference SQL (DuckDB) of the status after one run of the first stored slot."""
+    slot_rows = (
+        "ingested AS (" + extract.INGEST_ROWS + "),\n"
+        "crawled_cars AS (SELECT snapshot_id, id, name, price, pc_type, model_year, km, fuel, area, url, crawled_at "
+        "FROM ingested WHERE snapshot_id = (SELECT MIN(snapshot_id) FROM result_pages)),\n"
+    )
+    return merge.first_slot_status_sql(extract.pages_sql_ctes() + ",\n" + slot_rows + stage.STAGE_CTES)

@@ -79,6 +79,7 @@ CASES = [
     (pages.snapshot_completeness, extract.SNAPSHOT_COMPLETENESS_SQL),
     (pages.select_crawl_attempt, extract.SELECT_CRAWL_ATTEMPT_SQL),
     (pages.ingest_result_pages, extract.INGEST_RESULT_PAGES_SQL),
+    (pages.scheduled_slot_run, pages.scheduled_slot_run_sql()),
 ]
 
 
