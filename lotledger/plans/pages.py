@@ -125,7 +125,7 @@ def run_slot(spark: SparkSession, pages: DataFrame, state: State, snapshot_id: i
         raise SlotUnusable(f"crawl slot {snapshot_id} has no complete attempt without rejected cards")
     rows = ing.clean.filter(F.col("snapshot_id") == F.lit(snapshot_id)).drop("attempt")
     sinks.archive_snapshots_csv(rows, f"{work_dir}/archive")
-    one = snapshots.one_snapshot(rows, snapshot_id)
+    one = snapshots.one_snapshot(rows, snapshot_id, cache=True)
     if one.accepted:
         sinks.staging_bulk_load(one.stage.staged.withColumn("snapshot_id", F.lit(snapshot_id).cast("long")),
                                 f"{work_dir}/staging")

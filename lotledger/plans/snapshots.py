@@ -74,13 +74,18 @@ class OneSnapshot:
     accepted: bool
 
 
-def one_snapshot(crawled: DataFrame, snapshot_id: int | None = None) -> OneSnapshot:
-    """Stages one slot (default: the first) and decides whether the merge may use it."""
+def one_snapshot(crawled: DataFrame, snapshot_id: int | None = None, cache: bool = False) -> OneSnapshot:
+    """Stages one slot (default: the first) and decides whether the merge may use it.
+
+    With ``cache`` the staged rows are kept for a job that writes several
+    tables from them; that job unpersists them when done.
+    """
     sid = snapshot_id if snapshot_id is not None else stage.smallest_snapshot(crawled)
     if sid is None:
         raise stage.SnapshotRejected("no crawled snapshot to stage")
     st = stage.stage_snapshot(crawled, sid)
-    st.staged = st.staged.persist(StorageLevel.MEMORY_AND_DISK)
+    if cache:
+        st.staged = st.staged.persist(StorageLevel.MEMORY_AND_DISK)
     return OneSnapshot(sid, dates.slot_date_py(sid), st, st.is_accepted())
 
 
@@ -172,10 +177,12 @@ def apply_one(crawled: DataFrame, state: State, store: StateStore, snapshot_id:
     unreadable offer or conflicting rows, so the published state is untouched.
     """
     if one is None:
-        one = one_snapshot(crawled, snapshot_id)
-    one.stage.require_accepted()
-    store.publish(merged_state(state, one.stage.staged, one.as_of), one.snapshot_id, one.snapshot_id)
-    one.stage.staged.unpersist()
+        one = one_snapshot(crawled, snapshot_id, cache=True)
+    try:
+        one.stage.require_accepted()
+        store.publish(merged_state(state, one.stage.staged, one.as_of), one.snapshot_id, one.snapshot_id)
+    finally:
+        one.stage.staged.unpersist()
     return store.read(one.snapshot_id)
 
 
