@@ -162,6 +162,11 @@ def model_summary(cbm: DataFrame) -> DataFrame:
     )
 
 
+def summary_display(summary: DataFrame) -> DataFrame:
+    """A brand or model summary as the dashboard prints it: mean km with thousands separators."""
+    return summary.withColumn("avg_km", F.format_number(F.col("avg_km"), 0))
+
+
 def price_mileage_points(cbm: DataFrame) -> DataFrame:
     """Distinct (brand, model, price, km, is_sold) points with the model's row count per series."""
     named = cbm.filter(F.col("brand").isNotNull())

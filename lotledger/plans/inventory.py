@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lotledger.operators import catalog, invariants, kpi, market, regions
 from lotledger.sources import tables
@@ -74,16 +75,27 @@ def available_listings(spark: SparkSession, base_dir: str, brand: str | None = N
     return catalog.available_listings(cbm, brand, model)
 
 
-def brand_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return catalog.brand_summary(catalog.catalog_brand_model(_state(spark, base_dir)))
+def brand_summary(spark: SparkSession, base_dir: str, brand: str | None = None) -> DataFrame:
+    """Per brand (or one brand): sold and available rows, mean price and km of available rows."""
+    out = catalog.brand_summary(catalog.catalog_brand_model(_state(spark, base_dir)))
+    return out if brand is None else out.filter(F.col("brand") == F.lit(brand))
 
 
-def model_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return catalog.model_summary(catalog.catalog_brand_model(_state(spark, base_dir)))
+def model_summary(spark: SparkSession, base_dir: str, model: str | None = None) -> DataFrame:
+    """Per model text (or one model) across brands: row counts and means of sold rows."""
+    out = catalog.model_summary(catalog.catalog_brand_model(_state(spark, base_dir)))
+    return out if model is None else out.filter(F.col("model") == F.lit(model))
 
 
-def price_mileage_points(spark: SparkSession, base_dir: str) -> DataFrame:
-    return catalog.price_mileage_points(catalog.catalog_brand_model(_state(spark, base_dir)))
+def price_mileage_points(spark: SparkSession, base_dir: str, brand: str | None = None,
+                         model: str | None = None) -> DataFrame:
+    """Price and mileage points; counts are taken before the optional brand and model filter."""
+    out = catalog.price_mileage_points(catalog.catalog_brand_model(_state(spark, base_dir)))
+    if brand is not None:
+        out = out.filter(F.col("brand") == F.lit(brand))
+    if model is not None:
+        out = out.filter(F.col("model") == F.lit(model))
+    return out
 
 
 def available_count(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -94,3 +94,8 @@ def read_state(spark: SparkSession, base_dir: str) -> State:
         plans=read_table(spark, base_dir, "plan_state", schemas.PLANS),
         status=read_table(spark, base_dir, "sale_state", schemas.STATUS),
     )
+
+
+def state_scan(spark: SparkSession, base_dir: str) -> State:
+    """The three state tables of ``base_dir`` (same as ``read_state``)."""
+    return read_state(spark, base_dir)

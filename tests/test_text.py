@@ -59,3 +59,9 @@ def test_slot_date_and_week_number(spark):
         (dt.date(2025, 3, 31), dt.date(2025, 3, 31), "13"),
         (dt.date(2026, 9, 1), dt.date(2026, 8, 31), "35"),
     ]
+
+
+def test_summary_display_formats_mean_km(spark):
+    from lotledger.operators import catalog
+    df = spark.createDataFrame([("현대", 2, 1, 1500, 45210)], "brand string, sold long, available long, avg_price long, avg_km long")
+    assert catalog.summary_display(df).first()["avg_km"] == "45,210"
