@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lotledger import session
 from lotledger.functions import dates
@@ -100,14 +101,19 @@ def write_stage_reports(one: OneSnapshot, work_dir: str) -> None:
 def stage_snapshot(spark: SparkSession, base_dir: str, snapshot_id: int | None = None,
                    work_dir: str | None = None, strict: bool = False) -> DataFrame:
     """Staged plan rows of one slot, as the merge consumes them; none when it is rejected."""
+    work = work_dir or session.run_dir(spark, "stage")
     one = one_snapshot(_crawled(spark, base_dir), snapshot_id)
-    write_stage_reports(one, work_dir or session.run_dir(spark, "stage"))
+    write_stage_reports(one, work)
     if not one.accepted:
         if strict:
             one.stage.require_accepted()
         log.warning("snapshot %s rejected: %s", one.snapshot_id, one.stage.rejection())
         return one.stage.staged.limit(0)
-    return one.stage.staged
+    # The staged rows are written once, so the merge reads them instead of staging again.
+    staged = one.stage.staged.withColumn("snapshot_id", F.lit(one.snapshot_id).cast("long"))
+    sinks.staging_bulk_load(staged, f"{work}/staging")
+    back = sinks.read_staging(spark, f"{work}/staging").filter(F.col("snapshot_id") == F.lit(one.snapshot_id))
+    return back.select(*stage.STAGE_OUTPUT)
 
 
 def _merge_rule(spark, base_dir, snapshot_id, build, unchanged):

@@ -3,7 +3,7 @@
 Each micro-batch parses its pages where they are (no HTML is shuffled or
 kept) and appends the compact parsed rows to a page table partitioned by
 slot. Only the slots the batch touched are audited again, from all of their
-parsed pages; a slot is written to the output once it has a usable attempt
+parsed pages, and their audit rows replace the earlier ones; a slot is written to the output once it has a usable attempt
 (complete, with cards and no rejected card), and written again only if a
 greater usable attempt arrives later, which then replaces it. Rejected cards
 are quarantined per slot. Reprocessing a batch after a restart appends the
@@ -49,6 +49,7 @@ class PageStream:
         pages = self._read("parsed", extract.PARSED_PAGE).filter(F.col("snapshot_id").isin(slots))
         x = extract.extraction_from_pages(extract.latest_pages(pages), self.url_prefix)
         dyn = {"partitionOverwriteMode": "dynamic"}
+        x["audit"].write.mode("overwrite").options(**dyn).partitionBy("snapshot_id").parquet(f"{self.work}/audit")
         x["rejects"].write.mode("overwrite").options(**dyn).partitionBy("snapshot_id").parquet(f"{self.work}/quarantine")
         chosen = x["chosen"].filter("usable").select("snapshot_id", "attempt")
         emitted = self._read("emitted", EMITTED)
