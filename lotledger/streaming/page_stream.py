@@ -3,13 +3,13 @@
 Each micro-batch parses its pages where they are (no HTML is shuffled or
 kept) and appends the compact parsed rows to a page table partitioned by
 slot. Only the slots the batch touched are audited again, from all of their
-parsed pages, and their audit rows replace the earlier ones; a slot is written to the output once it has a usable attempt
-(complete, with cards and no rejected card), and written again only if a
-greater usable attempt arrives later, which then replaces it. Rejected cards
-are quarantined per slot. Reprocessing a batch after a restart appends the
-same parsed pages again, which the per-page deduplication absorbs, and
-rewrites the same output partitions, so the final rows do not depend on
-where the stream was stopped.
+parsed pages, and their audit rows replace the earlier ones. A slot is
+written to the output once it has a usable attempt (complete, with cards and
+no rejected card), and written again only if a greater usable attempt arrives
+later, which then replaces it. Rejected cards are quarantined per slot.
+Reprocessing a batch after a restart appends the same parsed pages again,
+which the per-page deduplication absorbs, and rewrites the same output
+partitions, so the final rows do not depend on where the stream was stopped.
 """
 
 from __future__ import annotations
