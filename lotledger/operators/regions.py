@@ -66,9 +66,16 @@ def region_map_points(region_counts: DataFrame, branch_regions: DataFrame) -> Da
     )
 
 
+def _exact_mean(col: str):
+    """Mean whose sum is exact (decimal), so it does not depend on summation order."""
+    total = F.sum(F.col(col).cast("decimal(24,12)")).cast("double")
+    return total / F.count(F.col(col)).cast("double")
+
+
 def map_center(branch_regions: DataFrame) -> DataFrame:
+    """Centre of the region map: mean latitude minus one degree, and mean longitude."""
     pts = branch_regions.select("region", "lat", "lng").dropDuplicates()
-    return pts.agg((F.avg("lat") - 1).alias("center_lat"), F.avg("lng").alias("center_lng"))
+    return pts.agg((_exact_mean("lat") - 1).alias("center_lat"), _exact_mean("lng").alias("center_lng"))
 
 
 STOCK_BY_BRANCH_SQL = """
@@ -101,6 +108,7 @@ ORDER BY p.region_rank
 """
 
 MAP_CENTER_SQL = """
-SELECT AVG(lat) - 1 AS center_lat, AVG(lng) AS center_lng
+SELECT CAST(SUM(CAST(lat AS DECIMAL(24,12))) AS DOUBLE) / CAST(COUNT(lat) AS DOUBLE) - 1 AS center_lat,
+       CAST(SUM(CAST(lng AS DECIMAL(24,12))) AS DOUBLE) / CAST(COUNT(lng) AS DOUBLE) AS center_lng
 FROM (SELECT DISTINCT region, lat, lng FROM branch_regions)
 """
