@@ -8,8 +8,9 @@ rows at one price collapse, and a listing without a plan is absent.
 Counts "over a brand" or "over a model" are computed as a grouped aggregate
 joined back on the key, not as a window partitioned by that key: a brand may
 hold a third of all rows, and a window would put all of them in one task,
-while the aggregate combines map-side and its result (one row per brand or
-model) is small enough for the adaptive planner to broadcast.
+while the aggregate combines map-side. Its result (one row per brand or
+model) is broadcast after its size is checked, so the join back never
+shuffles catalog rows by a hot key.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotledger.functions import text
+from lotledger.operators.sizing import sized_broadcast
 from lotledger.sources.tables import State
 
 CATALOG_COLUMNS = ["name", "price", "model_year", "km", "fuel", "area", "url", "is_sold"]
@@ -64,7 +66,7 @@ def sold_rows(cbm: DataFrame) -> DataFrame:
 def brand_count_window(sold: DataFrame) -> DataFrame:
     """Each sold row with the number of sold rows of its brand (null brand: null)."""
     counts = sold.filter(F.col("brand").isNotNull()).groupBy("brand").agg(F.count(F.lit(1)).alias("cnt"))
-    return sold.join(counts, "brand", "left").select(*sold.columns, "cnt")
+    return sold.join(sized_broadcast(counts), "brand", "left").select(*sold.columns, "cnt")
 
 
 def model_counts(sold: DataFrame) -> DataFrame:
@@ -74,7 +76,7 @@ def model_counts(sold: DataFrame) -> DataFrame:
 
 def model_count_window(sold: DataFrame) -> DataFrame:
     """Each sold row with the number of sold rows of its model across all brands."""
-    counts = model_counts(sold).withColumnRenamed("model", "m")
+    counts = sized_broadcast(model_counts(sold).withColumnRenamed("model", "m"))
     return (
         sold.join(counts, sold["model"].eqNullSafe(counts["m"]), "left")
         .select(*sold.columns, F.coalesce("cnt", F.lit(0)).cast("bigint").alias("cnt"))
@@ -105,7 +107,7 @@ def top_models(sold: DataFrame, k: int = 10) -> DataFrame:
     """
     named = sold.filter(F.col("brand").isNotNull())
     counts = named.groupBy("model").agg(F.count(F.lit(1)).alias("cnt"))
-    pairs = named.select("brand", "model").distinct().join(counts, "model")
+    pairs = named.select("brand", "model").distinct().join(sized_broadcast(counts), "model")
     w = Window.partitionBy("brand").orderBy(F.col("cnt").desc(), F.col("model").asc())
     ranked = pairs.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
     total = F.sum("cnt").over(Window.partitionBy("brand"))
@@ -173,7 +175,7 @@ def price_mileage_points(cbm: DataFrame) -> DataFrame:
     counts = named.groupBy("model", "is_sold").agg(F.count(F.lit(1)).alias("cnt"))
     return (
         named.select("brand", "model", "price", "km", "is_sold")
-        .join(counts, ["model", "is_sold"])
+        .join(sized_broadcast(counts), ["model", "is_sold"])
         .select("brand", "model", "price", "km", "is_sold", F.col("cnt").cast("bigint"))
         .dropDuplicates()
     )

@@ -10,18 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotledger.operators.sizing import sized_broadcast
 from lotledger.sources.tables import State
 
-# Most lookup rows a broadcast join may ship to every executor.
-LOOKUP_BROADCAST_ROWS = 100_000
-
-
-def sized_broadcast(df: DataFrame, max_rows: int = LOOKUP_BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def stock_by_branch(state: State) -> DataFrame:
     on_sale = state.status.filter(F.col("is_sold") == F.lit(False)).select("id")
     return (
@@ -43,7 +34,8 @@ def default_region(lookup: DataFrame) -> str | None:
 def stock_by_region(branch_counts: DataFrame, branch_regions: DataFrame) -> DataFrame:
     lookup = region_lookup(branch_regions)
     named = sized_broadcast(
-        lookup.filter(F.col("branch").isNotNull()).select("branch", "region").dropDuplicates(["branch"])
+        lookup.filter(F.col("branch").isNotNull()).select("branch", "region").dropDuplicates(["branch"]),
+        materialize=False,
     )
     fallback = default_region(lookup)
     mapped = branch_counts.join(named, branch_counts["area"] == named["branch"], "left").select(
