@@ -14,6 +14,7 @@ from lotledger.plans import pages as page_jobs
 from lotledger.sources import tables
 from tests.conftest import data_dir
 
+# Pages, cards, names and photo URLs below are made up for the test.
 PHOTO_7 = "https://img.example.com/carpicture/a/b/pic_{id}_1.jpg"
 PHOTO_10 = "https://img.example.com/a/b/c/d/{id}_x/e/f.jpg"
 

@@ -105,7 +105,7 @@ def _staged(spark, rows):
 
 
 def test_lifecycle_fixture(spark):
-    # Three crawls: 28 March (1-4), 30 March (1, 4; id 1 cheaper, one plan dropped),
+    # Made-up listings for the test. Three crawls: 28 March (1-4), 30 March (1, 4; id 1 cheaper, one plan dropped),
     # 31 March (1, 3 as another car, 5).
     staged, full = _staged(spark, [
         (2025032800, 1, "현대 그랜저", 2000, "할부", 45), (2025032800, 1, "현대 그랜저", 2000, "렌트", 60),

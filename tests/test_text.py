@@ -15,7 +15,7 @@ def _eval(spark, values, fn, schema="v string"):
 
 
 def test_brand_and_model_split_on_every_unicode_space(spark):
-    names = [
+    names = [  # made-up listing names for the test
         "현대 그랜저 IG 2.4 프리미엄 스페셜",
         "기아",
         "",
