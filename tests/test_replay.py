@@ -105,8 +105,8 @@ def _staged(spark, rows):
 
 
 def test_lifecycle_fixture(spark):
-    # Made-up listings for the test. Three crawls: 28 March (1-4), 30 March (1, 4; id 1 cheaper, one plan dropped),
-    # 31 March (1, 3 as another car, 5).
+    # Made-up listings for the test. Three crawls: 28 March (ids 1-4), 30 March (1 and 4;
+    # id 1 cheaper, one plan dropped), 31 March (1, 3 as another car, 5).
     staged, full = _staged(spark, [
         (2025032800, 1, "현대 그랜저", 2000, "할부", 45), (2025032800, 1, "현대 그랜저", 2000, "렌트", 60),
         (2025032800, 2, "기아 K5", 1500, "할부", 30), (2025032800, 3, "기아 K3", 900, "할부", 20),
