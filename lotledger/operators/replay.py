@@ -89,15 +89,11 @@ def replay(initial: State, staged: DataFrame) -> Replay:
     nxt = slots.select((F.col("k") - 1).alias("k"), F.col("day").alias("next_day"))
 
     status0 = initial.status.select(*STATUS_COLUMNS)
-    names0 = initial.listings.select("id", F.col("name").alias("init_name")).dropDuplicates(["id"])
-    init = (
-        status0.select(
-            "id",
-            F.col("crawled_at").alias("init_crawled_at"),
-            F.col("is_sold").alias("init_sold"),
-            F.col("sold_at").alias("init_sold_at"),
-        )
-        .join(names0, "id", "left")
+    init = status0.select(
+        "id",
+        F.col("crawled_at").alias("init_crawled_at"),
+        F.col("is_sold").alias("init_sold"),
+        F.col("sold_at").alias("init_sold_at"),
     )
 
     key = slot_key(staged)
@@ -111,7 +107,7 @@ def replay(initial: State, staged: DataFrame) -> Replay:
         F.lit(0).alias("k"),
         F.lit(None).cast("long").alias("snapshot_id"),
         F.lit(None).cast("date").alias("day"),
-        F.col("init_name").alias("name"),
+        F.lit(None).cast("string").alias("name"),
     )
     w = Window.partitionBy("id").orderBy("k")
     rows = (
@@ -136,7 +132,7 @@ def replay(initial: State, staged: DataFrame) -> Replay:
     presence = rows.select(
         "id", "k", "snapshot_id", "day", "next_day", "name", "prev_k", "next_k",
         "run_start_k", "run_crawled_at",
-        "init_crawled_at", "init_sold", "init_sold_at", "init_name",
+        "init_crawled_at", "init_sold", "init_sold_at",
         is_start.alias("is_start"),
         is_end.alias("is_end"),
         (F.col("k") >= 1).alias("is_real"),
@@ -147,8 +143,8 @@ def replay(initial: State, staged: DataFrame) -> Replay:
         ((F.col("k") >= 1) & F.col("prev_k").isNull() & ~known).alias("is_new"),
         F.when(F.col("prev_k").isNotNull(), F.col("prev_next_day"))
         .otherwise(F.col("init_sold_at")).alias("prev_sold_on"),
-        F.when(F.col("prev_k").isNotNull(), F.col("prev_name"))
-        .otherwise(F.col("init_name")).alias("prev_name"),
+        # Name of the previous real presence; before the first one the listing table has it.
+        F.when(F.col("prev_k") >= 1, F.col("prev_name")).alias("prev_name"),
     )
 
     start_order = F.when(F.col("is_start"), F.col("k"))
@@ -180,11 +176,17 @@ def replay(initial: State, staged: DataFrame) -> Replay:
               F.col("sk") == F.col("k") + 1)
         .select("id", F.col("sold_slot").alias("snapshot_id"), F.col("next_day").alias("sold_on"))
     )
-    relists = presence.filter("is_relist").select(
-        "id", "snapshot_id",
-        F.col("day").alias("relisted_on"),
-        "prev_sold_on",
-        F.col("prev_name").eqNullSafe(F.col("name")).alias("same_name"),
+    # Only relist rows need the starting listing name, so only they meet the listing table.
+    names0 = initial.listings.select("id", F.col("name").alias("init_name")).dropDuplicates(["id"])
+    relists = (
+        presence.filter("is_relist")
+        .join(names0, "id", "left")
+        .select(
+            "id", "snapshot_id",
+            F.col("day").alias("relisted_on"),
+            "prev_sold_on",
+            F.coalesce(F.col("prev_name"), F.col("init_name")).eqNullSafe(F.col("name")).alias("same_name"),
+        )
     )
     new = presence.filter("is_new").select("id", "snapshot_id", "day")
     return Replay(State(listings, plans, status), slots, presence, sold, relists, new)
