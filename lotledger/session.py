@@ -8,7 +8,8 @@ executor. Each run takes its own sub-folder, so reruns never collide.
 
 from __future__ import annotations
 
-import os
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -48,13 +49,16 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def run_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder for one run of one job under the shared checkpoint folder.
+    """A fresh folder for one run of one job, below the folder that all executors share.
 
-    Without a checkpoint folder the session's warehouse folder is used: it is
-    where the cluster keeps its tables, so every executor can reach it too.
+    Without ``spark.checkpoint.dir`` there is no such folder. A session whose
+    tasks all run on this machine then gets a temporary one; on a cluster this
+    is an error, since other machines could not read what is written there.
     """
-    base = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    path = os.path.join(base, "lotledger", f"{purpose}-{uuid.uuid4().hex[:12]}")
-    return path
+    base = checkpoint_dir(spark)
+    if not base:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that the driver and all executors share: "
+                               f"the job '{purpose}' keeps its tables there.")
+        base = tempfile.mkdtemp(prefix="lotledger-")
+    return f"{base.rstrip('/')}/lotledger/{purpose}-{uuid.uuid4().hex[:12]}"
