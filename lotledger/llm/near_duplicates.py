@@ -72,8 +72,33 @@ def ngram_counts(docs: DataFrame, n: int, id_col: str = "doc_id", text_col: str
     return docs.select(id_col, text_col).mapInArrow(run, f"`{id_col}` {kind}, size bigint, key bigint")
 
 
+def _packed(part: np.ndarray, keys: np.ndarray, *values: np.ndarray) -> list[pa.Array]:
+    """Values by (part, key) packed into one row per part: part, keys, how many values each has, and the values.
+
+    Rows must come with those of one part together, and within it those of one key.
+    """
+    runs = _starts(part, keys)
+    parts = np.append(runs[_starts(part[runs])], len(part))
+    sizes = np.diff(np.append(runs, len(part))).astype(np.uint32)
+    cuts = np.searchsorted(runs, parts)
+
+    def rows(x: np.ndarray, at: np.ndarray) -> pa.Array:
+        return pa.array([x[i:j].tobytes() for i, j in zip(at[:-1], at[1:], strict=True)], pa.binary())
+
+    return [pa.array(part[parts[:-1]], pa.int32()), rows(keys[runs], cuts), rows(sizes, cuts), *(rows(v, parts) for v in values)]
+
+
+def _unpacked(group: pa.Table, *names: str) -> tuple[np.ndarray, ...]:
+    """Keys, then the named 64-bit or 32-bit values, of the packed rows of one part, with a key for every value."""
+    def all_of(name: str, kind: type) -> np.ndarray:
+        return np.frombuffer(b"".join(group.column(name).to_pylist()), kind)
+
+    keys, sizes = all_of("keys", np.uint64), all_of("sizes", np.uint32)
+    return keys, sizes, *(all_of(n, np.uint32 if n == "counts" else np.uint64) for n in names)
+
+
 def _shared_ngrams(docs: DataFrame, n: int, ranges: int, text_col: str) -> DataFrame:
-    """(key, grams, counts) for n-grams that occur in more than one distinct set, in parts by hash range."""
+    """(key, grams, counts) of every distinct set: those of its n-grams that other sets have too, and in how many sets they are."""
     width = np.uint64((1 << 64) // ranges + 1)
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,48 +108,40 @@ def _shared_ngrams(docs: DataFrame, n: int, ranges: int, text_col: str) -> DataF
                 sets = {_set_key(s): s for s in (ngram_set(t, n) for t in texts[at : at + 500]) if len(s)}
                 if not sets:
                     continue
-                keys, lengths = np.fromiter(sets, np.uint64, len(sets)), [len(s) for s in sets.values()]
-                grams, of = np.concatenate(list(sets.values())), np.repeat(np.arange(len(sets)), lengths)
+                keys = np.repeat(np.fromiter(sets, np.uint64, len(sets)), [len(s) for s in sets.values()])
+                grams = np.concatenate(list(sets.values()))
                 part = (grams // width).astype(np.int32)
-                order = np.argsort(part, kind="stable")  # within a part, sets stay together
-                grams, of, part = grams[order], of[order], part[order]
-                runs = _starts(part, of)
-                parts = np.append(runs[_starts(part[runs])], len(part))
-                sizes, owners = np.diff(np.append(runs, len(part))).astype(np.uint32), keys[of[runs]]
-                cuts = np.searchsorted(runs, parts)
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(part[parts[:-1]]), *(pa.array([x[a:b].tobytes() for a, b in zip(c[:-1], c[1:], strict=True)], pa.binary())
-                                                  for x, c in ((owners, cuts), (sizes, cuts), (grams, parts)))],
-                    names=["part", "keys", "sizes", "grams"])
+                order = np.argsort(part, kind="stable")
+                yield pa.RecordBatch.from_arrays(_packed(part[order], keys[order], grams[order]), names=["part", "keys", "sizes", "grams"])
 
     def count(group: pa.Table) -> pa.Table:
-        def all_of(name: str, kind: type) -> np.ndarray:
-            return np.frombuffer(b"".join(group.column(name).to_pylist()), kind)
-
-        keys, sizes, grams = all_of("keys", np.uint64), all_of("sizes", np.uint32), all_of("grams", np.uint64)
-        starts = np.cumsum(sizes, dtype=np.int64) - sizes
-        _, first = np.unique(keys, return_index=True)  # a set that several tasks sent counts once
-        kept = np.zeros(len(keys), bool)
-        kept[first] = True
-        of = np.repeat(np.arange(len(keys)), sizes)
-        of, grams = of[kept[of]], grams[kept[of]]
+        keys, sizes, grams = _unpacked(group, "grams")
+        first = np.zeros(len(keys), bool)  # a set that several tasks sent counts once
+        first[np.unique(keys, return_index=True)[1]] = True
+        keys, grams = np.repeat(keys, sizes)[kept := np.repeat(first, sizes)], grams[kept]
         order = np.argsort(grams, kind="stable")
-        of, grams = of[order], grams[order]
-        runs = _starts(grams)
-        times = np.diff(np.append(runs, len(grams)))
+        keys, grams = keys[order], grams[order]
+        times = np.diff(np.append(_starts(grams), len(grams)))
         times = np.repeat(times, times)
-        shared = times > 1
-        of, grams, times = of[shared], grams[shared], times[shared].astype(np.uint32)
-        order = np.argsort(of, kind="stable")
-        of, grams, times = of[order], grams[order], times[order]
-        at = _starts(of)
-        ends = np.append(at[1:], len(of)).astype(int)
-        return pa.table({"key": pa.array(keys[of[at]].view(np.int64)),
-                         "grams": pa.array([grams[a:b].tobytes() for a, b in zip(at, ends, strict=True)], pa.binary()),
-                         "counts": pa.array([times[a:b].tobytes() for a, b in zip(at, ends, strict=True)], pa.binary())})
-
-    parts = docs.select(text_col).mapInArrow(split, "part int, keys binary, sizes binary, grams binary")
-    return parts.groupBy("part").applyInArrow(count, "key bigint, grams binary, counts binary")
+        keys, grams, times = keys[times > 1], grams[times > 1], times[times > 1].astype(np.uint32)
+        part = (keys % np.uint64(ranges)).astype(np.int32)
+        order = np.lexsort((keys, part))
+        return pa.table(_packed(part[order], keys[order], grams[order], times[order]), names=["part", "keys", "sizes", "grams", "counts"])
+
+    def gather(group: pa.Table) -> pa.Table:
+        keys, sizes, grams, times = _unpacked(group, "grams", "counts")
+        keys = np.repeat(keys, sizes)
+        order = np.argsort(keys, kind="stable")
+        keys, grams, times = keys[order], grams[order], times[order]
+        at = _starts(keys)
+        spans = list(zip(at, np.append(at[1:], len(keys)).astype(int), strict=True))
+        return pa.table({"key": pa.array(keys[at].view(np.int64)), "grams": pa.array([grams[i:j].tobytes() for i, j in spans], pa.binary()),
+                         "counts": pa.array([times[i:j].tobytes() for i, j in spans], pa.binary())})
+
+    packed = "part int, keys binary, sizes binary, grams binary"
+    parts = docs.select(text_col).mapInArrow(split, packed)
+    shared = parts.groupBy("part").applyInArrow(count, f"{packed}, counts binary")
+    return shared.groupBy("part").applyInArrow(gather, "key bigint, grams binary, counts binary")
 
 
 def least_overlap(size: Column, other: Column, percent: int) -> Column:
@@ -139,14 +156,13 @@ def _prefixes(shared: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     first ``size - ceil(percent % of size) + 1`` places. ``alone`` n-grams
     occur in no other set and come before them.
     """
-    profiles = shared.groupBy("key").agg(F.collect_list(F.struct("grams", "counts")).alias("parts")).join(classes, "key")
+    profiles = shared.join(classes, "key")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for parts, size in zip(batch.column("parts").to_pylist(), batch.column("size").to_pylist(), strict=True):
-                grams = np.frombuffer(b"".join(p["grams"] for p in parts), np.uint64)
-                counts = np.frombuffer(b"".join(p["counts"] for p in parts), np.uint32)
+            for grams, counts, size in zip(*(batch.column(c).to_pylist() for c in ("grams", "counts", "size")), strict=True):
+                grams, counts = np.frombuffer(grams, np.uint64), np.frombuffer(counts, np.uint32)
                 room = size + (-size * percent // 100) + 1 - (size - len(grams))
                 order = np.lexsort((grams, counts))[: max(0, room)]
                 rows.append((size - len(grams), grams[order].view(np.int64), np.sort(grams).tobytes()))
@@ -157,7 +173,7 @@ def _prefixes(shared: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
                 names=["class", "size", "alone", "prefix", "grams"])
 
     kind = classes.schema["class"].dataType.simpleString()
-    return (profiles.select("class", "size", "parts")
+    return (profiles.select("class", "size", "grams", "counts")
             .mapInArrow(run, f"class {kind}, size bigint, alone bigint, prefix array<bigint>, grams binary")
             .filter(F.size("prefix") > 0))
 
