@@ -11,8 +11,10 @@ window, which a monotone queue gives in constant time.
 from __future__ import annotations
 
 import os
+import string
 from collections import deque
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +27,19 @@ from lotledger.llm.tokens import utf8_rows
 PLAN_TOKENS = 1 << 19
 #: What a cut costs, in tokens of padding: at a sentence's end within a document, and within a sentence.
 SENTENCE_CUT, HARD_CUT = 4.0, 64.0
+#: Bytes of text whose new words are encoded together.
+GROUP_BYTES = 2 << 20
 #: Distinct words whose ids a task keeps at hand.
-WORD_CACHE = 400_000
+WORD_CACHE = 1_000_000
+
+
+_MARKS = string.punctuation.encode()
+
+
+@lru_cache(maxsize=1)
+def word_encoder(path: str) -> WordEncoder:
+    """One encoder for all tasks that a Python worker runs, with the words it knows."""
+    return WordEncoder(path)
 
 
 class WordEncoder:
@@ -34,7 +47,7 @@ class WordEncoder:
 
     The vocabulary's own split pattern never joins characters across white
     space, so a text's ids are those of its white-space separated pieces in a
-    row. Each distinct piece is encoded once.
+    row. Each distinct piece is encoded once, in lower case like the vocabulary.
     """
 
     def __init__(self, path: str):
@@ -45,18 +58,21 @@ class WordEncoder:
         self.tokenizer.encode_special_tokens = True
         self.known: dict[bytes, bytes] = {}
 
-    def encode(self, text: bytes) -> np.ndarray:
-        words = text.split()
-        new = list(set(words).difference(self.known))
-        if new:
-            if len(self.known) + len(new) > WORD_CACHE:
-                self.known.clear()
-                new = list(set(words))
-            for at in range(0, len(new), 10_000):
-                part = new[at : at + 10_000]
-                found = self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
-                self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(part, found, strict=True))
-        return np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4")
+    def encode(self, texts: list[bytes]) -> Iterator[np.ndarray]:
+        """Ids of each text. Words new to all of them are encoded in one call, which costs far less than many."""
+        split = [t.lower().split() for t in texts]
+        words = set().union(*split)
+        if len(self.known) + len(words) > WORD_CACHE:
+            self.known = {w: ids for w in words if (ids := self.known.get(w)) is not None}
+        # The split pattern parts a letter or digit from marks that follow it.
+        new = [(w, stem, w[len(stem):]) for w in words if w not in self.known
+               for stem in [s if (s := w.rstrip(_MARKS))[-1:].isalnum() else w]]
+        parts = list({p for _, *both in new for p in both if p and p not in self.known})
+        found = self.tokenizer.encode_batch_fast([p.decode() for p in parts], add_special_tokens=False)
+        self.known.update((p, np.array(e.ids, "<u4").tobytes()) for p, e in zip(parts, found, strict=True))
+        self.known.update((w, self.known[stem] + self.known[marks]) for w, stem, marks in new if marks)
+        for part in split:
+            yield np.frombuffer(b"".join(map(self.known.__getitem__, part)), "<u4")
 
     def sentence_ends(self) -> np.ndarray:
         """Ids of the tokens that consist of closing marks of a sentence."""
@@ -138,17 +154,17 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
         raise ValueError("length must be a power of two, 8 or more")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer_path)
+        encoder = word_encoder(tokenizer_path)
         stream = _Stream(encoder.sentence_ends(), length, TaskContext.get().partitionId() << 40)
         out_schema = None
         for batch in batches:
             out_schema = out_schema or pa.schema(
                 [(id_col, batch.schema.field(0).type)] + [(n, pa.int64()) for n in _COUNTS] + [("ids", pa.binary())])
-            for doc, text in zip(batch.column(0), utf8_rows(batch.column(1)), strict=True):
-                ids = np.append(encoder.encode(text.tobytes()), np.uint32(end_id)).astype("<u4")
-                stream.add(doc.as_py(), ids)
-                if stream.held >= PLAN_TOKENS:
-                    yield _as_batch(stream.flush(last=False), out_schema)
+            for names, texts in _by_size(batch):
+                for doc, ids in zip(names, encoder.encode(texts), strict=True):
+                    stream.add(doc, np.append(ids, np.uint32(end_id)).astype("<u4"))
+                    if stream.held >= PLAN_TOKENS:
+                        yield _as_batch(stream.flush(last=False), out_schema)
         if stream.held:
             yield _as_batch(stream.flush(last=True), out_schema)
 
@@ -158,6 +174,20 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
 _COUNTS = ["start", "length", "doc_tokens", "sequence_id", "offset"]
 
 
+def _by_size(batch: pa.RecordBatch) -> Iterator[tuple[list, list[bytes]]]:
+    """Ids and texts of a batch in groups of about ``GROUP_BYTES``."""
+    names, texts, size = [], [], 0
+    for name, text in zip(batch.column(0).to_pylist(), utf8_rows(batch.column(1)), strict=True):
+        names.append(name)
+        texts.append(text.tobytes())
+        size += len(text)
+        if size >= GROUP_BYTES:
+            yield names, texts
+            names, texts, size = [], [], 0
+    if names:
+        yield names, texts
+
+
 def _as_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     columns = list(zip(*rows, strict=True)) or [()] * len(schema)
     return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
