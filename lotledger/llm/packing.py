@@ -36,6 +36,12 @@ WORD_CACHE = 1_000_000
 _MARKS = string.punctuation.encode()
 
 
+def _without_marks(word: bytes) -> tuple[bytes, bytes]:
+    """A word and the ASCII marks at its end, if a letter or digit comes before them."""
+    stem = word.rstrip(_MARKS)
+    return (stem, word[len(stem):]) if stem[-1:].isalnum() else (word, b"")
+
+
 @lru_cache(maxsize=1)
 def word_encoder(path: str) -> WordEncoder:
     """One encoder for all tasks that a Python worker runs, with the words it knows."""
@@ -65,8 +71,7 @@ class WordEncoder:
         if len(self.known) + len(words) > WORD_CACHE:
             self.known = {w: ids for w in words if (ids := self.known.get(w)) is not None}
         # The split pattern parts a letter or digit from marks that follow it.
-        new = [(w, stem, w[len(stem):]) for w in words if w not in self.known
-               for stem in [s if (s := w.rstrip(_MARKS))[-1:].isalnum() else w]]
+        new = [(w, *_without_marks(w)) for w in words if w not in self.known]
         parts = list({p for _, *both in new for p in both if p and p not in self.known})
         found = self.tokenizer.encode_batch_fast([p.decode() for p in parts], add_special_tokens=False)
         self.known.update((p, np.array(e.ids, "<u4").tobytes()) for p, e in zip(parts, found, strict=True))
