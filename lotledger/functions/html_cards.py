@@ -162,13 +162,13 @@ def parse_page(html: str) -> dict:
     if paging is not None:
         imgs = paging.find_all("img")
         if imgs:
-            pager_alt = imgs[-1].attrs.get("alt", "")
+            pager_alt = imgs[-1].attrs.get("alt")
     advertised = None
-    heading = root.find("h2", "subTitle")
-    if heading is not None:
+    for heading in root.find_all("h2", "subTitle"):
         span = heading.find("span", "textRed")
         if span is not None:
             advertised = span.text()
+            break
     return {
         "has_result": result is not None,
         "cards": cards,

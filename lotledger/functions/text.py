@@ -16,14 +16,14 @@ TOKEN_PATTERN = r"(?U)\S+"
 
 # One payment offer: plan kind, a space, the month marker, an optional
 # space, then the monthly cost in 만원 with optional thousands commas.
-OFFER_PATTERN = r"^(.+?) 월 ?([0-9]+(?:,[0-9]{3})*)만원$"
+OFFER_PATTERN = r"^(.+?) 월 ?([0-9]+(?:,[0-9]{3})*)만원\z"
 
 # Separator between packed offers in pc_type: space, bar, space.
 OFFER_SEPARATOR_REGEX = r" \| "
 OFFER_SEPARATOR = " | "
 
 # Card date text such as '21년 3월식(22년형)': two-digit year and month before '식'.
-MODEL_YEAR_PATTERN = r"^([0-9]{2})년 ([0-9]{1,2})월$"
+MODEL_YEAR_PATTERN = r"^([0-9]{2})년 ([0-9]{1,2})월\z"
 
 
 def name_tokens(name: Column) -> Column:

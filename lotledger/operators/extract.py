@@ -147,27 +147,30 @@ def reject_malformed_cards(normalized: DataFrame) -> DataFrame:
 
 
 def snapshot_completeness(page_rows: DataFrame, normalized: DataFrame) -> DataFrame:
-    """Per crawl attempt: pages, sections, completeness, advertised and extracted cards."""
-    finished = F.col("pager_alt").isNotNull() & (F.col("pager_alt") != F.lit(html_cards.NEXT_PAGE_ALT))
-    advertised = F.regexp_replace(F.trim(F.col("advertised_text")), ",", "").try_cast("bigint")
+    """Per crawl attempt: pages, sections, completeness, advertised and extracted cards.
+
+    A section is finished when its last page was reached and shows a readable
+    advertised count; an attempt is complete when all its sections are.
+    """
+    last_page = F.col("pager_alt").isNotNull() & (F.col("pager_alt") != F.lit(html_cards.NEXT_PAGE_ALT))
+    digits = F.regexp_replace(text.strip_unicode(F.col("advertised_text")), ",", "")
+    advertised = F.when(digits.rlike(r"^[0-9]+\z"), digits.try_cast("bigint"))
     per_section = page_rows.groupBy(*ATTEMPT_KEY, "section").agg(
         F.count(F.lit(1)).alias("pages"),
-        F.bool_or(finished).alias("finished"),
-        F.max_by(advertised, F.when(finished, F.col("page_no"))).alias("advertised"),
+        F.max_by(advertised, F.when(last_page, F.col("page_no"))).alias("advertised"),
         F.sum(_paired_size()).alias("extracted"),
     )
     per_attempt = per_section.groupBy(*ATTEMPT_KEY).agg(
         F.sum("pages").cast("bigint").alias("pages"),
         F.count(F.lit(1)).cast("bigint").alias("sections"),
-        F.bool_and("finished").alias("complete"),
+        F.bool_and(F.col("advertised").isNotNull()).alias("complete"),
         F.sum("advertised").cast("bigint").alias("advertised_sum"),
-        F.count_if(F.col("advertised").isNull()).alias("advertised_missing"),
         F.sum("extracted").cast("bigint").alias("extracted"),
     )
     rejected = reject_malformed_cards(normalized).groupBy(*ATTEMPT_KEY).agg(
         F.count(F.lit(1)).cast("bigint").alias("rejected")
     )
-    adv = F.when(F.col("complete") & (F.col("advertised_missing") == 0), F.col("advertised_sum"))
+    adv = F.when(F.col("complete"), F.col("advertised_sum"))
     return (
         per_attempt.join(rejected, ATTEMPT_KEY, "left")
         .select(
@@ -312,15 +315,14 @@ page_info AS (
 ),
 per_section AS (
   SELECT snapshot_id, attempt, section, COUNT(*) AS pages,
-    bool_or(has_paging AND pager_alt IS NOT NULL AND pager_alt <> '다음') AS finished,
-    arg_max(advertised, page_no) FILTER (WHERE has_paging AND pager_alt IS NOT NULL AND pager_alt <> '다음') AS advertised,
+    arg_max_null(advertised, page_no) FILTER (WHERE has_paging AND pager_alt IS NOT NULL AND pager_alt <> '다음') AS advertised,
     SUM(LEAST(cards, images)) AS extracted
   FROM page_info GROUP BY snapshot_id, attempt, section
 ),
 audit AS (
   SELECT a.snapshot_id, a.attempt, CAST(SUM(a.pages) AS BIGINT) AS pages, COUNT(*) AS sections,
-    bool_and(a.finished) AS complete,
-    CASE WHEN bool_and(a.finished) AND COUNT(*) FILTER (WHERE a.advertised IS NULL) = 0 THEN CAST(SUM(a.advertised) AS BIGINT) END AS advertised,
+    bool_and(a.advertised IS NOT NULL) AS complete,
+    CASE WHEN bool_and(a.advertised IS NOT NULL) THEN CAST(SUM(a.advertised) AS BIGINT) END AS advertised,
     CAST(SUM(a.extracted) AS BIGINT) AS extracted,
     (SELECT COUNT(*) FROM card_rejects r WHERE r.reason IS NOT NULL AND r.snapshot_id = a.snapshot_id AND r.attempt = a.attempt) AS rejected
   FROM per_section a GROUP BY a.snapshot_id, a.attempt

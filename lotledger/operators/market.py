@@ -7,10 +7,14 @@ days, not by the number of sales.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotledger.functions import text
+from lotledger.operators import regions
 from lotledger.sources.tables import State
 
 
@@ -29,6 +33,38 @@ def days_on_market(state: State) -> DataFrame:
     )
 
 
+def stock_age_profile(state: State, branch_regions: DataFrame, as_of: dt.date, bounds: Sequence[int] = (0, 7, 30, 60, 90)) -> DataFrame:
+    """Cars on sale per region and age in days since listing or relisting, empty buckets included.
+
+    A bucket reaches from one bound up to the next, the last one without end.
+    Cars listed after ``as_of`` are left out. ``share`` is of the region's cars,
+    null if it has none.
+    """
+    bounds = sorted(bounds)
+    age = F.datediff(F.lit(as_of), "crawled_at")
+    lower = F.array_max(F.filter(F.array(*map(F.lit, bounds)), lambda b: b <= F.col("age")))
+    on_sale = state.status.filter(F.col("is_sold") == F.lit(False)).select("id", age.alias("age")).filter(F.col("age") >= bounds[0])
+    cars = state.listings.select("id", "area").join(on_sale, "id").groupBy("area", lower.alias("from_days")).agg(F.count("*").alias("cnt"))
+    named = regions.with_region(cars, branch_regions).groupBy("region", "from_days").agg(F.sum("cnt").alias("cnt"))
+    buckets = F.array(*[F.struct(F.lit(b).alias("from_days"), F.lit(e).cast("int").alias("to_days"))
+                        for b, e in zip(bounds, [*bounds[1:], None], strict=True)])
+    rows = branch_regions.select("region").distinct().select("region", F.inline(buckets)).join(named, ["region", "from_days"], "left")
+    cars = F.coalesce("cnt", F.lit(0)).cast("bigint")
+    all_cars = F.sum("cnt").over(Window.partitionBy("region"))
+    return rows.select("region", "from_days", "to_days", cars.alias("cars"), F.try_divide(cars.cast("double"), all_cars).alias("share"))
+
+
+def plan_mix(state: State) -> DataFrame:
+    """Per brand and plan kind: cars on sale that offer it, their share of the brand's cars, and the mean monthly cost."""
+    on_sale = state.status.filter(F.col("is_sold") == F.lit(False)).select("id")
+    cars = state.listings.select("id", text.brand_of(F.col("name")).alias("brand")).filter("brand is not null").join(on_sale, "id")
+    brands = cars.groupBy("brand").agg(F.count("*").alias("cars"))
+    plans = cars.join(state.plans.select("id", "pc_type", "monthly_cost"), "id").groupBy("brand", "pc_type").agg(
+        F.count("*").alias("listings"), F.avg("monthly_cost").alias("mean_monthly_cost"))
+    return plans.join(brands, "brand").select(
+        "brand", "pc_type", "listings", (F.col("listings") / F.col("cars")).alias("share"), "mean_monthly_cost")
+
+
 def price_changes(staged: DataFrame) -> DataFrame:
     """Each asking-price change of a listing between its consecutive accepted crawls."""
     prices = staged.groupBy("snapshot_id", "id").agg(F.min("price").alias("price"))

@@ -31,16 +31,22 @@ def default_region(lookup: DataFrame) -> str | None:
     return None if row is None else row["region"]
 
 
-def stock_by_region(branch_counts: DataFrame, branch_regions: DataFrame) -> DataFrame:
+def with_region(branch_rows: DataFrame, branch_regions: DataFrame) -> DataFrame:
+    """Rows by branch (``area``) with its ``region`` in place of it; unknown branches get the catch-all region."""
     lookup = region_lookup(branch_regions)
     named = sized_broadcast(
         lookup.filter(F.col("branch").isNotNull()).select("branch", "region").dropDuplicates(["branch"]),
         materialize=False,
     )
     fallback = default_region(lookup)
-    mapped = branch_counts.join(named, branch_counts["area"] == named["branch"], "left").select(
-        F.coalesce(F.col("region"), F.lit(fallback)).alias("region"), "cnt"
+    rest = [c for c in branch_rows.columns if c != "area"]
+    return branch_rows.join(named, branch_rows["area"] == named["branch"], "left").select(
+        F.coalesce(F.col("region"), F.lit(fallback)).alias("region"), *rest
     )
+
+
+def stock_by_region(branch_counts: DataFrame, branch_regions: DataFrame) -> DataFrame:
+    mapped = with_region(branch_counts, branch_regions)
     return mapped.groupBy("region").agg(F.sum("cnt").cast("bigint").alias("cnt"))
 
 

@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotledger.functions import dates
+from lotledger.operators.sizing import sized_broadcast
 from lotledger.operators.merge import LISTING_COLUMNS, PLAN_COLUMNS, STATUS_COLUMNS
 from lotledger.sources.tables import State
 
@@ -85,7 +86,8 @@ def slot_sequence(staged: DataFrame) -> DataFrame:
 
 def replay(initial: State, staged: DataFrame) -> Replay:
     """Applies every accepted snapshot in ``staged`` to ``initial`` in slot order."""
-    slots = slot_sequence(staged)
+    # One row per slot, four a day: computed once and broadcast, so presence rows move by id alone.
+    slots = sized_broadcast(slot_sequence(staged))
     nxt = slots.select((F.col("k") - 1).alias("k"), F.col("day").alias("next_day"))
 
     status0 = initial.status.select(*STATUS_COLUMNS)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from lotledger.functions import text
 from lotledger.operators import clean
+from lotledger.operators.sizing import sized_broadcast
 from lotledger.schemas import LISTING_VERSION_COLS
 
 STAGED_COLUMNS = [
@@ -38,6 +39,10 @@ class Staging:
     rejects: DataFrame      # snapshot_id, bad_offers, conflicting_ids, reason
     staged: DataFrame       # accepted snapshots only, STAGED_COLUMNS
 
+    def accepted(self) -> DataFrame:
+        """``staged``, with the rejected slots decided first: a short list that is broadcast, so no row moves by slot."""
+        return staged_from(self.parsed, sized_broadcast(self.rejects.select("snapshot_id")))
+
 
 def _version_hashes():
     """Two independent hashes of a listing version (96 bits in all).

@@ -39,6 +39,7 @@ def replay_crawls(crawled: DataFrame, initial: State, cache: bool = False) -> Hi
     several outputs; such a job calls ``unpersist`` when done.
     """
     staging = stage.stage_snapshots(crawled)
+    staging.staged = staging.accepted()
     if not cache:
         return History(staging, replay.replay(initial, staging.staged))
     staging.staged = staging.staged.persist(StorageLevel.MEMORY_AND_DISK)
@@ -108,4 +109,4 @@ def publish_state_version(spark: SparkSession, base_dir: str, work_dir: str | No
 
 def price_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Asking-price changes of each listing between its consecutive accepted crawls."""
-    return market.price_changes(stage.stage_snapshots(tables.read_crawled_cars(spark, base_dir)).staged)
+    return market.price_changes(stage.stage_snapshots(tables.read_crawled_cars(spark, base_dir)).accepted())

@@ -161,3 +161,12 @@ def state_invariants(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def days_on_market(spark: SparkSession, base_dir: str) -> DataFrame:
     return market.days_on_market(_state(spark, base_dir))
+
+
+def stock_age_profile(spark: SparkSession, base_dir: str, as_of=None, bounds=(0, 7, 30, 60, 90)) -> DataFrame:
+    state = _state(spark, base_dir)
+    return market.stock_age_profile(state, tables.read_branch_regions(spark, base_dir), _as_of(state, as_of), bounds)
+
+
+def plan_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    return market.plan_mix(_state(spark, base_dir))

@@ -83,24 +83,26 @@ class Ingest:
 
 
 def ingest_pages(spark: SparkSession, pages: DataFrame, work_dir: str,
-                 url_prefix: str = extract.DEFAULT_URL_PREFIX) -> Ingest:
-    """Audits every attempt, quarantines bad cards and writes clean rows per slot."""
+                 url_prefix: str = extract.DEFAULT_URL_PREFIX, require: int | None = None) -> Ingest:
+    """Audits every attempt, quarantines bad cards and writes clean rows per slot.
+
+    With ``require``, SlotUnusable is raised before any write if that slot has no usable attempt.
+    """
     page_rows = extract.pages_once(pages).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         x = extract.extraction_from_pages(page_rows, url_prefix)
+        if require is not None and x["chosen"].filter((F.col("snapshot_id") == F.lit(require)) & F.col("usable")).isEmpty():
+            raise SlotUnusable(f"crawl slot {require} has no complete attempt without rejected cards")
         sinks.write_report(x["audit"], f"{work_dir}/audit")
         sinks.write_report(x["rejects"], f"{work_dir}/quarantine")
         sinks.write_report(x["mismatch"], f"{work_dir}/mismatch")
         audit = spark.read.parquet(f"{work_dir}/audit")
         chosen = extract.select_crawl_attempt(audit)
         clean = extract.clean_slot_rows(x["normalized"], chosen)
-        (
-            clean.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("snapshot_id").parquet(f"{work_dir}/clean")
-        )
+        sinks.replace_slots(clean.select(*CLEAN_ROWS.names), f"{work_dir}/clean", "snapshot_id", chosen)
     finally:
         page_rows.unpersist()
-    back = spark.read.schema(CLEAN_ROWS).parquet(f"{work_dir}/clean")
+    back = sinks.current_slots(spark, f"{work_dir}/clean", "snapshot_id", CLEAN_ROWS)
     return Ingest(
         clean=back.select(*CLEAN_COLUMNS),
         audit=audit,
@@ -117,12 +119,9 @@ def ingest_result_pages(spark: SparkSession, base_dir: str, work_dir: str | None
 
 def run_slot(spark: SparkSession, pages: DataFrame, state: State, snapshot_id: int, work_dir: str,
              store: StateStore) -> State:
-    """One scheduled run of one crawl slot; raises SlotUnusable before any write to the state."""
+    """One scheduled run of one crawl slot; raises SlotUnusable before anything is written."""
     slot_pages = pages.filter(F.col("snapshot_id") == F.lit(snapshot_id))
-    ing = ingest_pages(spark, slot_pages, f"{work_dir}/ingest")
-    row = ing.chosen.filter(F.col("snapshot_id") == F.lit(snapshot_id)).first()
-    if row is None or not row["usable"]:
-        raise SlotUnusable(f"crawl slot {snapshot_id} has no complete attempt without rejected cards")
+    ing = ingest_pages(spark, slot_pages, f"{work_dir}/ingest", require=snapshot_id)
     rows = ing.clean.filter(F.col("snapshot_id") == F.lit(snapshot_id)).drop("attempt")
     sinks.archive_snapshots_csv(rows, f"{work_dir}/archive")
     one = snapshots.one_snapshot(rows, snapshot_id, cache=True)

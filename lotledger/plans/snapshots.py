@@ -232,10 +232,11 @@ def load_snapshots(spark: SparkSession, crawled: DataFrame, work_dir: str) -> Lo
     try:
         sinks.write_report(clean.duplicate_count_from(counts), f"{work_dir}/reports/duplicates")
         sinks.write_report(clean.null_profile(counts.drop("c")), f"{work_dir}/reports/nulls")
-        sinks.archive_snapshots_csv(cleaned, f"{work_dir}/archive")
+        slots = counts.select("snapshot_id")
+        sinks.archive_snapshots_csv(cleaned, f"{work_dir}/archive", slots)
         sinks.write_report(staging.rejects, f"{work_dir}/reports/rejects")
         rejects = spark.read.schema(REJECTS_SCHEMA).parquet(f"{work_dir}/reports/rejects")
-        report = sinks.staging_bulk_load(stage.staged_from(staging.parsed, rejects), f"{work_dir}/staging")
+        report = sinks.staging_bulk_load(stage.staged_from(staging.parsed, rejects), f"{work_dir}/staging", slots)
     finally:
         counts.unpersist()
     read = spark.read
@@ -259,13 +260,15 @@ def load_crawled_snapshots(spark: SparkSession, base_dir: str, work_dir: str | N
 def snapshot_archive_csv(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
     """Cleaned snapshots archived as CSV per run hour, read back from the archive."""
     out = f"{work_dir or session.run_dir(spark, 'archive')}/archive"
-    sinks.archive_snapshots_csv(clean.clean_snapshots(_crawled(spark, base_dir)), out)
+    crawled = _crawled(spark, base_dir)
+    sinks.archive_snapshots_csv(clean.clean_snapshots(crawled), out, crawled.select("snapshot_id"))
     return sinks.read_archive(spark, out)
 
 
 def staging_bulk_load(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
     """Staged rows of accepted snapshots written per slot, read back from staging."""
     out = f"{work_dir or session.run_dir(spark, 'staging')}/staging"
-    report = sinks.staging_bulk_load(stage.stage_snapshots(_crawled(spark, base_dir)).staged, out)
+    crawled = _crawled(spark, base_dir)
+    report = sinks.staging_bulk_load(stage.stage_snapshots(crawled).accepted(), out, crawled.select("snapshot_id"))
     log.info("staged %d rows in %.1fs", report.rows, report.seconds)
     return sinks.read_staging(spark, out)

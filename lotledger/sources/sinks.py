@@ -1,19 +1,22 @@
-"""File sinks: the CSV archive of cleaned snapshots and the staging area.
+"""File sinks: the CSV archive of cleaned snapshots, the staging area and other tables kept by crawl slot.
 
-Both are partitioned by crawl slot and written with dynamic partition
-overwrite, so rewriting one slot replaces exactly that slot's folder and
-nothing else; a rerun is idempotent and never leaks rows into another slot.
+A write never touches earlier files. Its rows go to a folder of their own, and
+a list of the slots it covers is written last. Readers take each slot from the
+newest run that covers it. A rerun therefore replaces its slots even where they
+have no rows any more, leaves all others alone, and stays invisible if it stops
+midway.
 """
 
 from __future__ import annotations
 
 import time
+import uuid
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
 
 from lotledger import schemas
 
@@ -30,10 +33,6 @@ STAGING_SCHEMA = schemas.STAGED
 # How a null is spelled in the CSV archive, so that an empty string stays empty.
 CSV_NULL = "\\N"
 
-def _dynamic(writer):
-    return writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-
-
 def by_slot(df: DataFrame, slot_col: str) -> DataFrame:
     """Clusters rows by slot before a partitioned write.
 
@@ -44,37 +43,49 @@ def by_slot(df: DataFrame, slot_col: str) -> DataFrame:
     return df.hint("rebalance", slot_col)
 
 
-def archive_snapshots_csv(cleaned: DataFrame, archive_dir: str) -> None:
+def replace_slots(rows: DataFrame, root: str, slot_col: str, slots: DataFrame | None = None, fmt: str = "parquet",
+                  **options) -> None:
+    """Writes ``rows`` as the current ones of their slots and of all ``slots``, which may have no row."""
+    spark = rows.sparkSession
+    run = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    by_slot(rows, slot_col).write.partitionBy(slot_col).options(**options).format(fmt).save(f"{root}/rows/run={run}")
+    kind = rows.schema[slot_col]
+    written = spark.read.schema(rows.schema).options(**options).format(fmt).load(f"{root}/rows/run={run}").select(kind.name)
+    covered = written if slots is None else written.unionByName(slots.select(F.col(slot_col).cast(kind.dataType)))
+    covered.distinct().write.parquet(f"{root}/slots/run={run}")
+
+
+def current_slots(spark: SparkSession, root: str, slot_col: str, schema: T.StructType, fmt: str = "parquet", **options) -> DataFrame:
+    """Rows of every slot from the newest run that covers it; none before the first run."""
+    run = T.StructField("run", T.StringType())
+    try:
+        slots = spark.read.schema(T.StructType([schema[slot_col], run])).parquet(f"{root}/slots")
+        rows = spark.read.schema(T.StructType([*schema.fields, run])).options(**options).format(fmt).load(f"{root}/rows")
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+    newest = slots.groupBy(slot_col).agg(F.max("run").alias("run"))
+    return rows.join(newest, [slot_col, "run"]).select(*schema.names)
+
+
+def archive_snapshots_csv(cleaned: DataFrame, archive_dir: str, slots: DataFrame | None = None) -> None:
     """Writes each cleaned, unexploded snapshot as CSV under run_hour=<yyyyMMddHH>.
 
     Values are written exactly: leading and trailing spaces are kept (a
-    branch name may end in a space), and there is no index column.
+    branch name may end in a space), and there is no index column. ``slots``
+    (snapshot_id) are replaced even if they have no row.
     """
-    out = by_slot(cleaned, "snapshot_id").select(
-        *ARCHIVE_COLUMNS,
-        F.lpad(F.col("snapshot_id").cast("string"), 10, "0").alias("run_hour"),
-    )
-    (
-        _dynamic(out.write.partitionBy("run_hour"))
-        .option("header", True)
-        .option("nullValue", CSV_NULL)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("dateFormat", "yyyy-MM-dd")
-        .csv(archive_dir)
-    )
+    hour = F.lpad(F.col("snapshot_id").cast("string"), 10, "0").alias("run_hour")
+    replace_slots(
+        cleaned.select(*ARCHIVE_COLUMNS, hour), archive_dir, "run_hour", slots if slots is None else slots.select(hour), "csv",
+        header=True, nullValue=CSV_NULL, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, dateFormat="yyyy-MM-dd")
 
 
 def read_archive(spark: SparkSession, archive_dir: str) -> DataFrame:
-    df = (
-        spark.read.schema(ARCHIVE_SCHEMA)
-        .option("header", True)
-        .option("nullValue", CSV_NULL)
-        .option("multiLine", True)
-        .option("dateFormat", "yyyy-MM-dd")
-        .csv(archive_dir)
-    )
-    return df.select("run_hour", *ARCHIVE_COLUMNS)
+    """The archived rows. Cleaned rows hold no null, so what reads as one is the null mark as a text."""
+    df = current_slots(spark, archive_dir, "run_hour", ARCHIVE_SCHEMA, "csv",
+                       header=True, nullValue=CSV_NULL, multiLine=True, dateFormat="yyyy-MM-dd")
+    texts = {f.name: CSV_NULL for f in ARCHIVE_SCHEMA if isinstance(f.dataType, T.StringType)}
+    return df.select("run_hour", *ARCHIVE_COLUMNS).fillna(texts)
 
 
 @dataclass
@@ -83,25 +94,17 @@ class WriteReport:
     seconds: float
 
 
-def staging_bulk_load(staged: DataFrame, staging_dir: str) -> WriteReport:
-    """Writes staged plan rows partitioned by snapshot_id; rewriting a slot replaces it.
-
-    The rows are cached for the write so the reported count costs no second
-    evaluation of the staging plan.
-    """
+def staging_bulk_load(staged: DataFrame, staging_dir: str, slots: DataFrame | None = None) -> WriteReport:
+    """Writes staged plan rows by snapshot_id; a slot written again, or listed in ``slots``, is replaced."""
     start = time.monotonic()
-    out = by_slot(staged.select(*[f.name for f in STAGING_SCHEMA.fields]), "snapshot_id")
-    out = out.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        _dynamic(out.write.partitionBy("snapshot_id")).parquet(staging_dir)
-        written = out.count()
-    finally:
-        out.unpersist()
-    return WriteReport(rows=written, seconds=time.monotonic() - start)
+    written = Observation()
+    rows = staged.select(*STAGING_SCHEMA.names).observe(written, F.count(F.lit(1)).alias("rows"))
+    replace_slots(rows, staging_dir, "snapshot_id", slots)
+    return WriteReport(rows=written.get["rows"], seconds=time.monotonic() - start)
 
 
 def read_staging(spark: SparkSession, staging_dir: str) -> DataFrame:
-    return spark.read.schema(STAGING_SCHEMA).parquet(staging_dir).select(
+    return current_slots(spark, staging_dir, "snapshot_id", STAGING_SCHEMA).select(
         "snapshot_id", "id", "pc_type", "name", "price", "monthly_cost", "model_year", "km", "fuel", "area", "url"
     )
 

@@ -22,29 +22,19 @@ def read_table(spark: SparkSession, base_dir: str, name: str, schema) -> DataFra
     return spark.read.schema(schema).parquet(table_path(base_dir, name))
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Spreads a scan that yields fewer partitions than the cluster has cores.
-
-    A table stored as one large unsplittable file (a single Parquet row
-    group) scans in one task, and every per-row step after it would run
-    single-threaded. Such a scan is hash-partitioned on ``keys``: unlike a
-    round-robin split it needs no sort to stay deterministic on retry, and
-    the jobs after it reuse the one exchange. Tables with many splits pass
-    through untouched, so large inputs are never shuffled raw.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, *keys)
+def _dealt(df: DataFrame, partitions: int | None, *keys: str) -> DataFrame:
+    return df if partitions is None else df.repartition(partitions, *keys)
 
 
-def read_crawled_cars(spark: SparkSession, base_dir: str) -> DataFrame:
-    return spread(read_table(spark, base_dir, "crawled_cars", schemas.CRAWLED_CARS), "snapshot_id", "id")
+def read_crawled_cars(spark: SparkSession, base_dir: str, partitions: int | None = None) -> DataFrame:
+    """Crawled rows as stored. ``partitions`` deals a table kept in one unsplittable file over so many tasks."""
+    return _dealt(read_table(spark, base_dir, "crawled_cars", schemas.CRAWLED_CARS), partitions, "snapshot_id", "id")
 
 
-def read_result_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+def read_result_pages(spark: SparkSession, base_dir: str, partitions: int | None = None) -> DataFrame:
+    """Result pages as stored; ``partitions`` as for ``read_crawled_cars``."""
     df = read_table(spark, base_dir, "result_pages", schemas.RESULT_PAGES)
-    return spread(df, "snapshot_id", "attempt", "section", "page_no")
+    return _dealt(df, partitions, "snapshot_id", "attempt", "section", "page_no")
 
 
 def snapshot_scan(spark: SparkSession, path: str, fmt: str = "parquet",

@@ -2,14 +2,12 @@
 
 Each micro-batch parses its pages where they are (no HTML is shuffled or
 kept) and appends the compact parsed rows to a page table partitioned by
-slot. Only the slots the batch touched are audited again, from all of their
-parsed pages, and their audit rows replace the earlier ones. A slot is
-written to the output once it has a usable attempt (complete, with cards and
-no rejected card), and written again only if a greater usable attempt arrives
-later, which then replaces it. Rejected cards are quarantined per slot.
-Reprocessing a batch after a restart appends the same parsed pages again,
-which the per-page deduplication absorbs, and rewrites the same output
-partitions, so the final rows do not depend on where the stream was stopped.
+slot. The slots the batch touched are audited again from all of their parsed
+pages, and their clean rows are written anew. So a page that lands or is
+fetched again later adds its cars, and a slot whose last usable attempt turns
+out unusable loses its rows. Reprocessing a batch after a restart appends the
+same parsed pages again, which the per-page deduplication absorbs, so the final
+rows do not depend on where the stream was stopped.
 """
 
 from __future__ import annotations
@@ -22,12 +20,9 @@ from pyspark.errors import AnalysisException
 from lotledger import schemas, session
 from lotledger.operators import extract
 from lotledger.plans.pages import CLEAN_COLUMNS, CLEAN_ROWS
-from lotledger.sources import tables
+from lotledger.sources import sinks, tables
 from lotledger.streaming.snapshot_stream import stream_source_path
 
-EMITTED = T.StructType([T.StructField("snapshot_id", T.LongType()), T.StructField("attempt", T.IntegerType())])
-
-
 class PageStream:
     def __init__(self, spark: SparkSession, work_dir: str, url_prefix: str = extract.DEFAULT_URL_PREFIX):
         self.spark = spark
@@ -48,18 +43,10 @@ class PageStream:
             return
         pages = self._read("parsed", extract.PARSED_PAGE).filter(F.col("snapshot_id").isin(slots))
         x = extract.extraction_from_pages(extract.latest_pages(pages), self.url_prefix)
-        dyn = {"partitionOverwriteMode": "dynamic"}
-        x["audit"].write.mode("overwrite").options(**dyn).partitionBy("snapshot_id").parquet(f"{self.work}/audit")
-        x["rejects"].write.mode("overwrite").options(**dyn).partitionBy("snapshot_id").parquet(f"{self.work}/quarantine")
-        chosen = x["chosen"].filter("usable").select("snapshot_id", "attempt")
-        emitted = self._read("emitted", EMITTED)
-        new = chosen.join(emitted, ["snapshot_id", "attempt"], "left_anti").collect()
-        if not new:
-            return
-        picked = self.spark.createDataFrame([(r["snapshot_id"], r["attempt"]) for r in new], EMITTED)
-        rows = extract.clean_slot_rows(x["normalized"], picked.withColumn("usable", F.lit(True)))
-        rows.write.mode("overwrite").options(**dyn).partitionBy("snapshot_id").parquet(f"{self.work}/clean")
-        picked.write.mode("overwrite").options(**dyn).partitionBy("snapshot_id").parquet(f"{self.work}/emitted")
+        touched = x["chosen"].select("snapshot_id")
+        for name, rows in (("audit", x["audit"]), ("quarantine", x["rejects"]),
+                           ("clean", extract.clean_slot_rows(x["normalized"], x["chosen"]).select(*CLEAN_ROWS.names))):
+            sinks.replace_slots(rows, f"{self.work}/{name}", "snapshot_id", touched)
 
     def start(self, source: str, available_now: bool = True, max_files_per_trigger: int | None = None):
         reader = self.spark.readStream.schema(schemas.RESULT_PAGES)
@@ -74,7 +61,7 @@ class PageStream:
         return writer.start()
 
     def clean_rows(self) -> DataFrame:
-        return self._read("clean", CLEAN_ROWS).select(*CLEAN_COLUMNS)
+        return sinks.current_slots(self.spark, f"{self.work}/clean", "snapshot_id", CLEAN_ROWS).select(*CLEAN_COLUMNS)
 
 
 def page_stream_ingest(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:

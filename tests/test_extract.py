@@ -154,3 +154,10 @@ def test_ingest_writes_clean_rows_once_per_card(spark, work_dir):
     assert all(r["attempt"] == usable[r["snapshot_id"]] for r in rows)
     again = page_jobs.ingest_pages(spark, tables.read_result_pages(spark, base), work_dir)
     assert sorted(tuple(r) for r in again.clean.collect()) == sorted(keys)
+
+
+def test_pager_and_total_rules():
+    page = ('<h2 class="subTitle">Other</h2><h2 class="subTitle"><span class="textRed">1,204</span></h2>'
+            '<div class="paging"><img alt="이전"><img src="next.png"></div>')
+    parsed = html_cards.parse_page(page)
+    assert parsed["pager_alt"] is None and parsed["advertised_text"] == "1,204"

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
+from lotledger import schemas
 from lotledger.operators import clean, stage
-from lotledger.plans import history
+from lotledger.plans import history, snapshots
 from lotledger.sources import sinks, tables
 from lotledger.sources.state_history import StateHistory
 from lotledger.sources.state_store import StateStore
@@ -44,6 +47,17 @@ def test_staging_rewrite_replaces_the_slot(spark, work_dir):
     assert back.count() == report.rows - in_slot + 1
 
 
+def test_rerun_clears_a_slot_that_is_now_rejected(spark, work_dir):
+    """Crawled rows made up for this test: the second run finds one car at two prices, and names like the null mark."""
+    row = (2026090106, None, 1, "\\N", 100, "할부 월 9만원", "2020-01", 5, "gas", "north", "u1", dt.date(2026, 9, 1), None)
+    first = spark.createDataFrame([row], schemas.CRAWLED_CARS)
+    again = spark.createDataFrame([row, (*row[:4], 200, *row[5:])], schemas.CRAWLED_CARS)
+    one = snapshots.load_snapshots(spark, first, work_dir)
+    assert one.staged.count() == 1
+    assert sinks.read_archive(spark, one.archive_dir).first()["name"] == "\\N"
+    assert snapshots.load_snapshots(spark, again, work_dir).staged.count() == 0
+
+
 def test_interrupted_publish_leaves_previous_version(spark, work_dir):
     state = tables.read_state(spark, data_dir("sf0.001"))
     store = StateStore(spark, f"{work_dir}/state")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import re
 import time
 
 import pyarrow as pa
@@ -70,3 +72,29 @@ def test_page_stream_equals_batch_ingest(spark, work_dir):
     job.start(landing, max_files_per_trigger=2).awaitTermination()
     want = page_jobs.ingest_pages(spark, tables.read_result_pages(spark, base), f"{work_dir}/batch").clean
     assert sorted(tuple(r) for r in job.clean_rows().collect()) == sorted(tuple(r) for r in want.collect())
+
+
+def test_page_stream_follows_late_and_refetched_pages(spark, work_dir):
+    """Two crawls posing as sections of one slot land apart; then a page is fetched again, made up to lack its prices."""
+    base = data_dir("sf0.001")
+    audits = page_jobs.snapshot_completeness(spark, base).filter("complete and rejected = 0").orderBy("snapshot_id").limit(2).collect()
+    slots = [(a["snapshot_id"], a["attempt"]) for a in audits]
+    rows = [dict(r, snapshot_id=slots[0][0], attempt=slots[0][1], section=slots.index(k) + 1)
+            for r in pq.read_table(tables.table_path(base, "result_pages")).to_pylist() if (k := (r["snapshot_id"], r["attempt"])) in slots]
+    schema = pq.read_schema(tables.table_path(base, "result_pages"))
+    sections = sorted({r["section"] for r in rows})
+    late = dict(rows[0], fetched_ts=max(r["fetched_ts"] for r in rows) + dt.timedelta(hours=1),
+                html=re.sub(r"[\d,]+만원", "가격상담", rows[0]["html"]))
+    files = [pa.Table.from_pylist([r for r in rows if r["section"] == s], schema) for s in sections]
+    landing = f"{work_dir}/pages"
+
+    def land_and_read(groups, start):
+        _land(landing, groups, start)
+        job = PageStream(spark, f"{work_dir}/ps")
+        job.start(landing, max_files_per_trigger=1).awaitTermination()
+        return sorted(tuple(r) for r in job.clean_rows().collect())
+
+    got = land_and_read(files, 0)
+    want = page_jobs.ingest_pages(spark, spark.read.parquet(landing), f"{work_dir}/batch").clean
+    assert got and got == sorted(tuple(r) for r in want.collect())
+    assert land_and_read([pa.Table.from_pylist([late], schema)], len(files)) == []

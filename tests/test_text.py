@@ -65,3 +65,8 @@ def test_summary_display_formats_mean_km(spark):
     from lotledger.operators import catalog
     df = spark.createDataFrame([("현대", 2, 1, 1500, 45210)], "brand string, sold long, available long, avg_price long, avg_km long")
     assert catalog.summary_display(df).first()["avg_km"] == "45,210"
+
+
+def test_offer_with_a_line_end_is_unreadable(spark):
+    row = spark.createDataFrame([("할부 월 45만원\n",)], "o string").select(text.offer_kind(F.col("o")), text.offer_cost(F.col("o"))).first()
+    assert tuple(row) == (None, None)
