@@ -42,6 +42,11 @@ def _words(text: bytes | np.ndarray) -> np.ndarray:
     return np.unique(hash_tokens(text, BARE_WORDS, stems=STEMS)[0])
 
 
+def strength(times: np.ndarray) -> np.ndarray:
+    """How much a word counts that a text has so many times: 1 for once, and 1 more for every doubling."""
+    return 1 + np.log2(times)
+
+
 @dataclass
 class ToxicityModel:
     """Words by ascending hash, their weights, and the score of a text without any of them."""
@@ -55,7 +60,8 @@ class ToxicityModel:
         if len(self.words):
             words = hash_tokens(text, BARE_WORDS, stems=STEMS)[0]
             at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
-            total += self.weights[np.unique(at[self.words[at] == words])].sum()
+            found, times = np.unique(at[self.words[at] == words], return_counts=True)
+            total += self.weights[found] @ strength(times)
         return float(1 / (1 + np.exp(-np.clip(total, -30, 30))))
 
 
@@ -82,22 +88,24 @@ def _swaps(texts: list[bytes], words: np.ndarray) -> list[tuple[np.ndarray, np.n
 def fit_toxicity(texts: list[bytes], labels: np.ndarray, swap_penalty: float = 10.0, shrink: float = 3e-5,
                  rounds: int = 400) -> ToxicityModel:
     """Fits the classifier to texts and 0/1 labels. The same input gives the same model."""
-    sets = [_words(t) for t in texts]
+    counted = [np.unique(hash_tokens(t, BARE_WORDS, stems=STEMS)[0], return_counts=True) for t in texts]
+    sets = [words for words, _ in counted]
     everything = np.concatenate(sets) if sets else np.zeros(0, np.uint64)
+    value = strength(np.concatenate([times for _, times in counted])) if sets else np.zeros(0)
     of = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
     words, column, n = np.unique(everything, return_inverse=True, return_counts=True)
     toxic = np.bincount(column, weights=labels[of], minlength=len(words)) if len(words) else np.zeros(0)
     share = labels.mean() if len(labels) else 0.0
     # How far a word's count among toxic texts is from chance, in standard deviations.
     surprise = np.abs(toxic - n * share) / np.sqrt(n * share * (1 - share) + 1e-9)
-    kept = np.flatnonzero((n >= 3) & (surprise > 3))
+    kept = np.flatnonzero((n >= 3) & (surprise > 2.5))
     kept = np.sort(kept[np.argsort(-surprise[kept], kind="stable")[:FIT_WORDS]])
     terms = np.concatenate([_words(t.encode()) for g in IDENTITY_TERMS for t in g])
     kept = np.union1d(kept, np.flatnonzero(np.isin(words, terms))).astype(np.int64)
     place = np.full(len(words), -1)
     place[kept] = np.arange(len(kept))
     inside = place[column] >= 0 if len(words) else np.zeros(0, bool)
-    rows, columns, words = of[inside], place[column[inside]], words[kept]
+    rows, columns, value, words = of[inside], place[column[inside]], value[inside], words[kept]
 
     swaps = _swaps(texts, words)
     at = np.repeat(np.arange(len(swaps)), [len(g) + len(l) for g, l in swaps]).astype(np.int64)
@@ -107,9 +115,9 @@ def fit_toxicity(texts: list[bytes], labels: np.ndarray, swap_penalty: float = 1
     weights, bias = np.zeros(len(words)), float(np.log((share + 1e-3) / (1 - share + 1e-3)))
     m, v = np.zeros(len(words) + 1), np.zeros(len(words) + 1)
     for i in range(1, rounds + 1 if len(labels) else 1):
-        z = bias + np.bincount(rows, weights[columns], len(sets))
+        z = bias + np.bincount(rows, value * weights[columns], len(sets))
         error = (1 / (1 + np.exp(-np.clip(z, -30, 30))) - labels) / len(sets)
-        slope = np.bincount(columns, error[rows], len(words)) + shrink * weights
+        slope = np.bincount(columns, value * error[rows], len(words)) + shrink * weights
         if swaps:
             change = np.bincount(at, sign * weights[changed], len(swaps))
             slope += 2 * swap_penalty / len(swaps) * np.bincount(changed, sign * change[at], len(words))
