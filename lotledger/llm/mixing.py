@@ -155,7 +155,10 @@ def _sample_ends(drawn: DataFrame) -> DataFrame:
 
 
 def repeat_copies(docs: DataFrame, copies: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """The mix itself: each document as often as ``copies`` (id, copies) says, with its own columns."""
-    chosen = copies.filter("copies > 0").groupBy(id_col).agg(F.max("copies").alias("_copies"))
-    return (docs.join(chosen, id_col).withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
-            .select(*docs.columns))
+    """The mix itself: each document as often as ``copies`` (id, copies) says, with its own columns.
+
+    Rows that share an id, or have none, share the largest number given for it.
+    """
+    chosen = copies.filter("copies > 0").groupBy(F.col(id_col).alias("_id")).agg(F.max("copies").alias("_copies"))
+    return (docs.join(chosen, F.col(id_col).eqNullSafe(F.col("_id")))
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns))

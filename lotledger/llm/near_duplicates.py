@@ -266,7 +266,15 @@ def link_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, id_col:
 
 
 def drop_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest id. Columns stay as they are."""
-    linked = link_near_duplicates(docs, n, percent, id_col, text_col)
+    """One document of each group of near duplicates: the one with the smallest id. Columns stay as they are.
+
+    Of rows that repeat both id and text, one stays. Rows with a null id all stay.
+    """
+    linked = stored(link_near_duplicates(docs, n, percent, id_col, text_col), "ngram-linked")
     copies = linked.filter(F.col(id_col) != F.col("component")).select(id_col).distinct()
-    return docs.join(copies, id_col, "left_anti")
+    kept = docs.join(copies, id_col, "left_anti").select(*docs.columns)
+    repeated = linked.filter(F.col(id_col).isNotNull()).groupBy(id_col).count().filter("count > 1").select(id_col)
+    if repeated.isEmpty():
+        return kept
+    once = kept.join(repeated, id_col, "left_semi").dropDuplicates([id_col, text_col])
+    return kept.join(repeated, id_col, "left_anti").unionByName(once).select(*docs.columns)

@@ -59,6 +59,19 @@ def test_near_duplicates_equal_all_pairs(docs, n, percent):
     assert kept == set(component.values())
 
 
+def test_repeated_rows_stay_once(docs):
+    """Rows made up for the test: repeated ones, one id with two texts, null ids, and a column named like a result."""
+    odd = docs.filter("doc_id >= 80").withColumn("component", F.lit("own"))
+    extra = odd.filter("doc_id = 95")
+    rows = odd.unionByName(extra).unionByName(extra).unionByName(extra.withColumn("text", F.lit("quite another text")))
+    rows = rows.unionByName(extra.withColumn("doc_id", F.lit(None).cast("long")))
+    kept = drop_near_duplicates(rows)
+    assert kept.columns == rows.columns
+    got = sorted((r.doc_id or -1, len(r.text or "")) for r in kept.collect())
+    long = len(extra.first().text)
+    assert got == sorted([(-1, long), (90, 0), (91, 0), (92, 7), (94, 2), (95, long), (95, 18), (96, 5)])
+
+
 def test_components_of_a_long_path(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(30)] + [(50, 49), (7, 7), (None, 3)], "a long, b long")
     got = {(r.node, r.component) for r in connected_components(links).collect()}
@@ -100,6 +113,12 @@ def test_shards_keep_their_limit(docs):
     assert shard_documents(docs.limit(0), 10).count() == 0
 
 
+def test_shards_split_repeated_rows_of_one_id(docs):
+    same = docs.filter("doc_id = 0").select("doc_id", F.explode(F.sequence(F.lit(1), F.lit(200))).alias("h"), "text")
+    got = shard_documents(same, 5_000).groupBy("shard").agg(F.sum("n_bytes").alias("n"), F.count("*").alias("rows")).collect()
+    assert sum(r.rows for r in got) == 200 and max(r.n for r in got) <= 5_000
+
+
 def test_packing_gives_every_token_back(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     odd = docs.select("doc_id", F.when(F.col("doc_id") == 92, "It's Don'T... end.of §§ … İ Σ ½'s x 'll").otherwise(F.col("text")).alias("text"), F.lit(1).alias("length"))
@@ -140,6 +159,8 @@ def test_mix_meets_targets(docs):
         assert rows.target.iloc[0] <= 3 * rows.source_size.iloc[0] == 3 * rows["size"].sum()
     assert repeat_copies(many, mix_sources(many)).count() == mixed.copies.sum()
     assert mix_sources(docs.limit(0)).count() == 0
+    nameless = docs.filter("doc_id = 92").withColumn("doc_id", F.lit(None).cast("long"))
+    assert repeat_copies(nameless, mix_sources(nameless)).count() == 1
 
 
 def test_fingerprints_follow_edits(spark):
