@@ -54,6 +54,31 @@ def stock_age_profile(state: State, branch_regions: DataFrame, as_of: dt.date, b
     return rows.select("region", "from_days", "to_days", cars.alias("cars"), F.try_divide(cars.cast("double"), all_cars).alias("share"))
 
 
+def unsold_curve(state: State, as_of: dt.date) -> DataFrame:
+    """Per brand and days on sale: the share of cars still unsold after so many days.
+
+    Cars not sold by ``as_of`` count as at risk up to their present age, so that
+    slow sellers are not left out as in a mean over sold cars (Kaplan-Meier).
+    Rows are counted per brand and day before the running sums.
+    """
+    sold = F.col("is_sold") & (F.col("sold_at") <= F.lit(as_of))
+    cars = (
+        state.status.filter(~F.col("is_sold") | F.col("sold_at").isNotNull())
+        .select("id", sold.alias("sold"), F.datediff(F.when(sold, F.col("sold_at")).otherwise(F.lit(as_of)), "crawled_at").alias("days"))
+        .filter("days >= 0")
+        .join(state.listings.select("id", text.brand_of(F.col("name")).alias("brand")).filter("brand is not null"), "id")
+    )
+    per_day = cars.groupBy("brand", "days").agg(F.count("*").alias("cars"), F.count_if("sold").alias("sold"))
+    by_days = Window.partitionBy("brand").orderBy("days")
+    at_risk = F.sum("cars").over(by_days.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    return (
+        per_day.withColumn("at_risk", at_risk)
+        .withColumn("unsold_share", F.product(1 - F.col("sold") / F.col("at_risk")).over(by_days))
+        .filter("sold > 0")
+        .select("brand", "days", "at_risk", "sold", "unsold_share")
+    )
+
+
 def plan_mix(state: State) -> DataFrame:
     """Per brand and plan kind: cars on sale that offer it, their share of the brand's cars, and the mean monthly cost."""
     on_sale = state.status.filter(F.col("is_sold") == F.lit(False)).select("id")
@@ -94,6 +119,22 @@ FROM r WHERE brand IS NOT NULL GROUP BY brand
 """
 
 
+UNSOLD_CURVE_SQL = """
+WITH d AS (SELECT MAX(sold_at) AS as_of FROM sale_state),
+c AS (
+  SELECT regexp_extract_all(l.name, '[^\\s\\pZ\\x{0B}\\x{85}]+')[1] AS brand, s.is_sold AS sold,
+         datediff('day', s.crawled_at, CASE WHEN s.is_sold THEN s.sold_at ELSE d.as_of END) AS days
+  FROM sale_state s JOIN listing_state l ON s.id = l.id, d WHERE NOT s.is_sold OR s.sold_at IS NOT NULL
+),
+r AS (SELECT * FROM c WHERE days >= 0 AND brand IS NOT NULL),
+e AS (SELECT brand, days, COUNT(*) AS sold FROM r WHERE sold GROUP BY ALL),
+a AS (SELECT e.*, (SELECT COUNT(*) FROM r WHERE r.brand = e.brand AND r.days >= e.days) AS at_risk FROM e)
+SELECT brand, CAST(days AS INTEGER) AS days, at_risk, sold,
+       (SELECT PRODUCT(1 - b.sold / b.at_risk) FROM a b WHERE b.brand = a.brand AND b.days <= a.days) AS unsold_share
+FROM a
+"""
+
+
 def price_changes_sql(stage_prefix: str) -> str:
     return stage_prefix + """,
 pr AS (SELECT snapshot_id, id, MIN(price) AS price FROM staged GROUP BY snapshot_id, id),

@@ -100,9 +100,9 @@ def replay(initial: State, staged: DataFrame) -> Replay:
 
     key = slot_key(staged)
     real = (
-        staged.select(*key, "id", "name").dropDuplicates([*key, "id"])
+        staged.select(*key, "id", "name", "price").dropDuplicates([*key, "id"])
         .join(slots, key)
-        .select("id", "k", "snapshot_id", "day", "name")
+        .select("id", "k", "snapshot_id", "day", "name", "price")
     )
     virtual = init.filter(F.col("init_sold") == F.lit(False)).select(
         "id",
@@ -110,6 +110,7 @@ def replay(initial: State, staged: DataFrame) -> Replay:
         F.lit(None).cast("long").alias("snapshot_id"),
         F.lit(None).cast("date").alias("day"),
         F.lit(None).cast("string").alias("name"),
+        F.lit(None).cast("int").alias("price"),
     )
     w = Window.partitionBy("id").orderBy("k")
     rows = (
@@ -132,7 +133,7 @@ def replay(initial: State, staged: DataFrame) -> Replay:
         "run_crawled_at", F.last(F.when(is_start_expr(), crawled_here), ignorenulls=True).over(upto)
     )
     presence = rows.select(
-        "id", "k", "snapshot_id", "day", "next_day", "name", "prev_k", "next_k",
+        "id", "k", "snapshot_id", "day", "next_day", "name", "price", "prev_k", "next_k",
         "run_start_k", "run_crawled_at",
         "init_crawled_at", "init_sold", "init_sold_at",
         is_start.alias("is_start"),
@@ -218,6 +219,30 @@ def daily_history(r: Replay) -> DataFrame:
     return out
 
 
+def sales_ledger(r: Replay, initial: State) -> DataFrame:
+    """Every period a listing was on sale, numbered per id in time order.
+
+    The status table forgets a sale when its listing returns; the ledger keeps
+    it. Name and price are those of the period's last crawl that has the car, or
+    the starting tables' where no crawl does.
+    """
+    crawl = F.when(F.col("is_real"), F.col("k"))
+    sold_on = F.max_by("next_day", "k")
+    runs = r.presence.groupBy("id", "run_start_k").agg(
+        F.first("run_crawled_at").alias("listed_on"), sold_on.isNotNull().alias("is_sold"), sold_on.alias("sold_on"),
+        F.max_by("name", crawl).alias("name"), F.max_by("price", crawl).alias("price"), F.bool_or("is_real").alias("crawled"))
+    sold_before = initial.status.filter("is_sold").select(
+        "id", F.lit(-1).alias("run_start_k"), F.col("crawled_at").alias("listed_on"), "is_sold", F.col("sold_at").alias("sold_on"),
+        F.lit(None).cast("string").alias("name"), F.lit(None).cast("int").alias("price"), F.lit(False).alias("crawled"))
+    names = initial.listings.groupBy("id").agg(F.min("name").alias("first_name"))
+    prices = initial.plans.groupBy("id").agg(F.max("price").alias("first_price"))
+    rows = runs.unionByName(sold_before).join(names, "id", "left").join(prices, "id", "left")
+    return rows.select(
+        "id", F.row_number().over(Window.partitionBy("id").orderBy("run_start_k")).alias("period"), "listed_on", "is_sold", "sold_on",
+        F.when(F.col("crawled"), F.col("name")).otherwise(F.col("first_name")).alias("name"),
+        F.when(F.col("crawled"), F.col("price")).otherwise(F.col("first_price")).alias("price"))
+
+
 def weekly_history(daily: DataFrame) -> DataFrame:
     ws = dates.week_start(F.col("day"))
     return (
@@ -344,6 +369,23 @@ counts AS (
 )"""
 
 
+def sales_ledger_sql(stage_prefix: str) -> str:
+    return _replay_sql(stage_prefix) + """,
+runs AS (SELECT *, SUM(is_start::INT) OVER (PARTITION BY id ORDER BY k) AS run FROM flags),
+bounds AS (SELECT id, run, MIN(k) AS k0, MAX(k) AS k1, MAX(snapshot_id) AS last_slot FROM runs GROUP BY id, run),
+crawl_price AS (SELECT snapshot_id, id, MAX(name) AS name, MAX(price) AS price FROM staged GROUP BY ALL),
+periods AS (
+  SELECT b.id, b.run, CASE WHEN a.k = 0 THEN a.init_crawled_at ELSE a.day END AS listed_on,
+    z.next_day IS NOT NULL AS is_sold, z.next_day AS sold_on, b.last_slot
+  FROM bounds b JOIN runs a ON a.id = b.id AND a.k = b.k0 JOIN runs z ON z.id = b.id AND z.k = b.k1
+  UNION ALL SELECT id, 0, crawled_at, is_sold, sold_at, NULL FROM sale_state WHERE is_sold
+)
+SELECT p.id, CAST(ROW_NUMBER() OVER (PARTITION BY p.id ORDER BY p.run) AS INTEGER) AS period, listed_on, is_sold, sold_on,
+  CASE WHEN last_slot IS NULL THEN n.init_name ELSE c.name END AS name,
+  CASE WHEN last_slot IS NULL THEN (SELECT MAX(price) FROM plan_state s WHERE s.id = p.id) ELSE c.price END AS price
+FROM periods p LEFT JOIN names0 n ON n.id = p.id LEFT JOIN crawl_price c ON c.id = p.id AND c.snapshot_id = p.last_slot"""
+
+
 def replay_status_sql(stage_prefix: str) -> str:
     return _replay_sql(stage_prefix) + "\nSELECT id, crawled_at, is_sold, sold_at FROM status"
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotledger import session
-from lotledger.operators import market, replay, stage, versions
+from lotledger.operators import crawls, market, replay, stage, versions
 from lotledger.sources import sinks, tables
 from lotledger.sources.state_history import StateHistory
 from lotledger.sources.state_store import StateStore
@@ -107,6 +107,20 @@ def publish_state_version(spark: SparkSession, base_dir: str, work_dir: str | No
     return history.versions()
 
 
+def sales_ledger(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Every period each listing was on sale, stored under ``work_dir`` in place of an earlier ledger."""
+    initial = tables.read_state(spark, base_dir)
+    h = replay_crawls(tables.read_crawled_cars(spark, base_dir), initial)
+    root = f"{work_dir or session.run_dir(spark, 'ledger')}/sales_ledger"
+    sinks.replace_table(replay.sales_ledger(h.replay, initial), root)
+    return sinks.current_table(spark, root)
+
+
+def crawl_health(spark: SparkSession, base_dir: str, min_share: float = 0.5) -> DataFrame:
+    """Missing, rejected, late and thin crawls of the six-hourly schedule."""
+    return crawls.crawl_health(tables.read_crawled_cars(spark, base_dir), min_share)
+
+
 def price_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Asking-price changes of each listing between its consecutive accepted crawls."""
     return market.price_changes(stage.stage_snapshots(tables.read_crawled_cars(spark, base_dir)).accepted())

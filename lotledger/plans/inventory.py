@@ -13,7 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotledger.operators import catalog, invariants, kpi, market, regions
+from lotledger import session
+from lotledger.operators import catalog, invariants, kpi, market, prices, regions
 from lotledger.sources import tables
 
 
@@ -170,3 +171,16 @@ def stock_age_profile(spark: SparkSession, base_dir: str, as_of=None, bounds=(0,
 
 def plan_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     return market.plan_mix(_state(spark, base_dir))
+
+
+def unsold_curve(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    state = _state(spark, base_dir)
+    return market.unsold_curve(state, _as_of(state, as_of))
+
+
+def price_estimates(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
+    """What each car should cost, judged by other cars. The priced cars are stored once, since every step reads them."""
+    path = f"{work_dir or session.run_dir(spark, 'prices')}/cars"
+    prices.priced_cars(_state(spark, base_dir)).write.parquet(path)
+    session.ensure_checkpoints(spark)
+    return prices.price_estimates(spark.read.parquet(path))

@@ -62,3 +62,9 @@ def run_dir(spark: SparkSession, purpose: str) -> str:
                                f"the job '{purpose}' keeps its tables there.")
         base = tempfile.mkdtemp(prefix="lotledger-")
     return f"{base.rstrip('/')}/lotledger/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def ensure_checkpoints(spark: SparkSession) -> None:
+    """Lets a job call ``checkpoint()`` where the session names no folder for it yet."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(run_dir(spark, "checkpoints"))

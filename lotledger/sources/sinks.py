@@ -43,11 +43,29 @@ def by_slot(df: DataFrame, slot_col: str) -> DataFrame:
     return df.hint("rebalance", slot_col)
 
 
+def _new_run() -> str:
+    """Name of a run; later runs sort last."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def replace_table(rows: DataFrame, root: str) -> None:
+    """Writes ``rows`` as the whole current table; readers see it once it is complete."""
+    run = _new_run()
+    rows.write.parquet(f"{root}/rows/run={run}")
+    rows.sparkSession.range(1).select(F.lit(run).alias("run")).write.parquet(f"{root}/complete/{run}")
+
+
+def current_table(spark: SparkSession, root: str) -> DataFrame:
+    """The newest complete table that ``replace_table`` wrote."""
+    run = spark.read.schema("run string").parquet(f"{root}/complete/*").agg(F.max("run")).first()[0]
+    return spark.read.parquet(f"{root}/rows/run={run}")
+
+
 def replace_slots(rows: DataFrame, root: str, slot_col: str, slots: DataFrame | None = None, fmt: str = "parquet",
                   **options) -> None:
     """Writes ``rows`` as the current ones of their slots and of all ``slots``, which may have no row."""
     spark = rows.sparkSession
-    run = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    run = _new_run()
     by_slot(rows, slot_col).write.partitionBy(slot_col).options(**options).format(fmt).save(f"{root}/rows/run={run}")
     kind = rows.schema[slot_col]
     written = spark.read.schema(rows.schema).options(**options).format(fmt).load(f"{root}/rows/run={run}").select(kind.name)

@@ -7,8 +7,10 @@ import datetime as dt
 import pytest
 
 from lotledger import schemas
-from lotledger.operators import kpi, market, regions
+from lotledger.operators import crawls, kpi, market, prices, regions
+from lotledger.sources import tables
 from lotledger.sources.tables import State
+from tests.conftest import data_dir
 
 DAY = dt.date(2026, 8, 31)  # a Monday
 
@@ -68,3 +70,41 @@ def test_headline_figures(state):
 def test_stock_by_region(state, lookup):
     got = {tuple(r) for r in regions.stock_by_region(regions.stock_by_branch(state), lookup).collect()}
     assert got == {("R1", 1), ("R2", 3)}
+
+
+def test_unsold_curve(spark):
+    status = [(1, ago(10), True, ago(8)), (2, ago(5), False, None), (3, ago(9), True, ago(5)), (4, ago(1), False, None), (5, ago(4), True, None),
+              (6, ago(-1), False, None), (7, ago(2), False, None)]
+    state = State(spark.createDataFrame([(i, "Bel X" if i == 7 else "Ara One", None, None, None, None, "u") for i in range(1, 8)], schemas.LISTINGS.simpleString()),
+                  None, spark.createDataFrame(status, schemas.STATUS))
+    got = [tuple(r) for r in market.unsold_curve(state, DAY).orderBy("days").collect()]
+    assert got == [("Ara", 2, 3, 1, pytest.approx(2 / 3)), ("Ara", 4, 2, 1, pytest.approx(1 / 3))]
+    # Sales after the report date count as cars still on sale.
+    assert [tuple(r)[1:4] for r in market.unsold_curve(state, ago(6)).collect()] == [(2, 2, 1)]
+
+
+def test_crawl_health(spark):
+    def crawl(slot, ids, landed, offer="rent 월 1만원", fuel="gas"):
+        return [(slot, None, i, "Ara One", 100, offer, "2020-01", 1, fuel, "north", "u", DAY, dt.datetime(2026, 9, landed)) for i in ids]
+
+    rows = [*crawl(2026090100, [1, 2, 3, 4], 1), *crawl(2026090100, [1, 2], 9), *crawl(2026090106, [1, 5], 4), *crawl(2026090112, [1, 6], 3, "?"),
+            *crawl(2026090200, [1], 5), *crawl(2026090203, [1], 5, fuel=None)]
+    crawled = spark.createDataFrame(rows, schemas.CRAWLED_CARS.simpleString())
+    got = [tuple(r) for r in crawls.crawl_health(crawled).orderBy("snapshot_id").collect()]
+    assert got == [(2026090100, "accepted", 4, None, None, False), (2026090106, "accepted", 2, 3, False, True),
+                   (2026090112, "rejected", 2, None, None, False), (2026090118, "missing", 0, None, None, None),
+                   (2026090200, "accepted", 1, 1, True, False), (2026090203, "empty", 0, None, None, False)]
+    assert crawls.crawl_health(crawled.limit(0)).count() == 0
+
+
+def test_price_estimates(spark):
+    cars = prices.priced_cars(tables.read_state(spark, data_dir("sf0.1"))).toPandas()
+    first = prices.price_estimates(spark.createDataFrame(cars)).toPandas().set_index("id")
+    assert len(first) == len(cars) and (first.estimate > 0).all()
+    assert (first.estimate - first.price).abs().mean() < (first.price - first.price.median()).abs().mean()
+    # A car's own price does not enter its estimate, nor does the order of rows.
+    one = cars.id.iloc[7]
+    cars.loc[cars.id == one, "price"] = 1_000_000
+    again = prices.price_estimates(spark.createDataFrame(cars[::-1]).repartition(5)).toPandas().set_index("id")
+    assert again.estimate[one] == first.estimate[one]
+    assert again.estimate.ne(first.estimate).any()

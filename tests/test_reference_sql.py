@@ -64,6 +64,8 @@ CASES = [
     (snapshots.merge_status, MERGE_SQL["merge_status"]),
     (snapshots.apply_snapshot, MERGE_SQL["apply_snapshot"]),
     (inventory.days_on_market, market.DAYS_ON_MARKET_SQL),
+    (inventory.unsold_curve, market.UNSOLD_CURVE_SQL),
+    (history.sales_ledger, replay.sales_ledger_sql(stage.STAGE_SQL_PREFIX)),
     (history.price_changes, market.price_changes_sql(stage.STAGE_SQL_PREFIX)),
     (history.replay_snapshot_history, replay.replay_status_sql(stage.STAGE_SQL_PREFIX)),
     (history.relist_events, replay.relist_events_sql(stage.STAGE_SQL_PREFIX)),
