@@ -28,9 +28,12 @@ from pyspark.sql import functions as F
 from lotledger.llm.components import connected_components
 from lotledger.llm.storage import stored
 from lotledger.llm.tokens import hash_tokens, mix, utf8_rows
+from lotledger.operators.sizing import sized_broadcast
 
 #: N-grams that one task counts at once.
 COUNTED = 4_000_000
+#: Most ids of dropped copies that are sent to every executor, about 100 MB; with more, the texts are shuffled to meet them.
+SENT_IDS = 2_000_000
 
 _FACTOR = np.uint64(0xD6E8FEB86659FD93)
 
@@ -271,8 +274,8 @@ def drop_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, id_col:
     Of rows that repeat both id and text, one stays. Rows with a null id all stay.
     """
     linked = stored(link_near_duplicates(docs, n, percent, id_col, text_col), "ngram-linked")
-    copies = linked.filter(F.col(id_col) != F.col("component")).select(id_col).distinct()
-    kept = docs.join(copies, id_col, "left_anti").select(*docs.columns)
+    copies = stored(linked.filter(F.col(id_col) != F.col("component")).select(id_col).distinct(), "ngram-copies")
+    kept = docs.join(sized_broadcast(copies, SENT_IDS, materialize=False), id_col, "left_anti").select(*docs.columns)
     repeated = linked.filter(F.col(id_col).isNotNull()).groupBy(id_col).count().filter("count > 1").select(id_col)
     if repeated.isEmpty():
         return kept
