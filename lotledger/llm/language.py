@@ -7,8 +7,10 @@ chosen. If the next best is nearly as small, the choice is rejected.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame
@@ -22,6 +24,8 @@ FIT_DOCS, FIT_CHARS, DICTIONARY = 200, 1_000, 64_000
 LANGUAGES = 256
 #: Bytes compressed at once, so that a long text cannot become its own dictionary.
 STRETCH = 4_096
+#: Documents per language on which margins are measured, and how many of a length tell what is usual.
+HELD_DOCS, ENOUGH = 100, 20
 UNKNOWN = "und"
 
 #: ASCII letters in lower case and all other bytes as they are; ASCII digits and marks become spaces.
@@ -49,15 +53,34 @@ class LanguageModel:
         return out
 
 
-def identify(text: bytes, compressors: list) -> tuple[str, float]:
-    """Language of a text and the margin of the choice: how much smaller it is than the next best, 0 to 1."""
+def identify(text: bytes, compressors: list) -> tuple[str, float, int]:
+    """Language of a text, the margin of the choice, and the bytes of words that it rests on.
+
+    The margin is how much smaller the text gets than with the next best, 0 to 1.
+    """
     text = b" " + b" ".join(text.translate(_LETTERS).split()) + b" "
     if not compressors or not _has_letter(text):
-        return UNKNOWN, 0.0
+        return UNKNOWN, 0.0, 0
     stretches = [text[i : i + STRETCH] for i in range(0, len(text), STRETCH)]
     sizes = [sum(len(c.compress(s)) for s in stretches) for _, c in compressors]
     best, *others = sorted(sizes)
-    return compressors[sizes.index(best)][0], 1 - best / others[0] if others else 1.0
+    return compressors[sizes.index(best)][0], 1 - best / others[0] if others else 1.0, len(text) - 2
+
+
+def _drawn(docs: DataFrame, most: int, lang_col: str, text_col: str) -> tuple[list[str], DataFrame]:
+    """The languages, most frequent first, and about ``most`` different texts of each: ``lang``, ``text`` and ``order``.
+
+    Texts are drawn by their own hash and each stays once, so neither missing
+    nor repeated ids nor copies of one text make the sample larger.
+    """
+    docs = docs.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).filter("lang is not null and length(text) > 0")
+    found = (docs.groupBy("lang").agg(F.count("*").alias("n"), F.approx_count_distinct("text").alias("texts"))
+             .orderBy(F.col("n").desc(), "lang").limit(LANGUAGES).collect())
+    share = F.create_map(*[F.lit(x) for r in found for x in (r.lang, min(1.0, most / max(1, r.texts)))]) if found else None
+    rows = docs.withColumn("order", F.xxhash64("text"))
+    draw = F.pmod("order", F.lit(1 << 30)) / F.lit(float(1 << 30))
+    rows = rows.filter(draw < share[F.col("lang")] if found else F.lit(False))
+    return [r.lang for r in found], rows.groupBy("lang", "order").agg(F.first("text").alias("text"))
 
 
 def fit_languages(docs: DataFrame, lang_col: str = "lang", id_col: str = "doc_id", text_col: str = "text") -> LanguageModel:
@@ -78,20 +101,57 @@ def fit_languages(docs: DataFrame, lang_col: str = "lang", id_col: str = "doc_id
     return LanguageModel({k: b" ".join(dict.fromkeys(held[k]))[:DICTIONARY] for k in counts if k in held})
 
 
-def language(text: Column, model: LanguageModel, least_margin: float = 0.01) -> Column:
+def usual_margins(docs: DataFrame, model: LanguageModel, lang_col: str = "lang", text_col: str = "text") -> dict[str, list[float]]:
+    """Least margins to accept, by chosen language and bit length of the words' bytes.
+
+    ``docs`` are labelled documents that the model was not fitted to. Each is
+    tried whole and cut to shorter lengths. The least margin is half of what 95 %
+    of these texts reach: a text in no known language has a margin near 0. It is
+    0 for texts so short that clean ones have no margin either, and for lengths
+    below the first that enough texts have; longer ones use the last that has enough.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compressors = model.compressors()
+        for batch in batches:
+            texts = [t.tobytes() for t in utf8_rows(batch.column(0))]
+            found = [identify(t[:n], compressors) for t in texts for n in sorted({min(len(t), 8 << i) for i in range(10)} | {len(t)})]
+            lang, margin, size = zip(*found, strict=True) if found else ((), (), ())
+            yield pa.RecordBatch.from_arrays([pa.array(lang, pa.string()), pa.array(margin, pa.float64()), pa.array(size, pa.int64())],
+                                             names=["lang", "margin", "size"])
+
+    texts = _drawn(docs, HELD_DOCS, lang_col, text_col)[1].select("text").repartition(docs.sparkSession.sparkContext.defaultParallelism)
+    held: dict[str, dict[int, list[float]]] = {}
+    for r in texts.mapInArrow(run, "lang string, margin double, size bigint").toArrow().to_pylist():
+        held.setdefault(r["lang"], {}).setdefault(min(r["size"], STRETCH).bit_length(), []).append(r["margin"])
+    out = {}
+    for lang, margins in held.items():
+        least = [0.0]
+        for bits in range(1, STRETCH.bit_length() + 1):
+            here = margins.get(bits, [])
+            least.append(float(np.quantile(here, 0.05)) / 2 if len(here) >= ENOUGH else least[-1])
+        out[lang] = least
+    return out
+
+
+def language(text: Column, model: LanguageModel, least_margin: float | dict[str, list[float]] = 0.01) -> Column:
     """``lang``, ``margin`` and ``accepted`` for each whole text.
 
     A null text or one without a letter is ``und``, with margin 0, and is not
-    accepted. Neither is a choice whose margin is below ``least_margin``; its
-    ``lang`` is still the best guess.
+    accepted. Neither is a choice whose margin is below ``least_margin``, one for
+    all texts or those of ``usual_margins``; its ``lang`` is still the best guess.
     """
     fields = [("lang", pa.string()), ("margin", pa.float64()), ("accepted", pa.bool_())]
 
+    def least(lang: str, size: int) -> float:
+        if isinstance(least_margin, dict):
+            return least_margin[lang][min(size, STRETCH).bit_length()] if lang in least_margin else 0.0
+        return least_margin
+
     @F.arrow_udf("struct<lang string, margin double, accepted boolean>")
     def run(texts: pa.Array) -> pa.Array:
         compressors = model.compressors()
         found = [identify(t.tobytes(), compressors) for t in utf8_rows(texts)]
-        rows = [(lang, margin, lang != UNKNOWN and margin >= least_margin) for lang, margin in found]
+        rows = [(lang, margin, lang != UNKNOWN and margin >= least(lang, size)) for lang, margin, size in found]
         columns = zip(*rows, strict=True) if rows else ((), (), ())
         return pa.StructArray.from_arrays([pa.array(c, t) for c, (_, t) in zip(columns, fields, strict=True)], [n for n, _ in fields])
 

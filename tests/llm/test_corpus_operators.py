@@ -9,6 +9,7 @@ import zlib
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from lotledger.llm import fingerprints, labelled, language, packing, quality, tokens, toxicity
 from lotledger.llm.components import connected_components
 from lotledger.llm.mixing import mix_sources, repeat_copies
@@ -217,3 +218,19 @@ def test_quality_and_language_on_held_out_documents(spark):
 def test_folds_are_crc32_of_the_id_as_text(spark):
     got = spark.range(50).select(labelled.fold(F.col("id"), 4)).collect()
     assert [r[0] for r in got] == [zlib.crc32(str(i).encode()) % 4 for i in range(50)]
+
+
+def test_texts_in_no_known_language_go(spark):
+    """Gibberish and a text in an unlabelled language, made up for the test, among labelled documents."""
+    docs = spark.read.parquet(sample("sf0.01") + "/documents.parquet").select("doc_id", "text", "lang")
+    rng = random.Random(5)
+    noise = [" ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randrange(2, 10))) for _ in range(300)) for _ in range(20)]
+    finnish = ("Kaupungin vanhin kirjasto avattiin uudelleen pitkän remontin jälkeen, ja sen ovista kulki ensimmäisenä päivänä "
+               "yli tuhat kävijää. Lukusalin ikkunoista näkyy joelle, jonka rannalla lapset syöttävät sorsia. ") * 2
+    added = [(-1 - i, t, None) for i, t in enumerate([*noise, finnish])] + [(-50, "The house.", None), (-51, "12 %", None)]
+    kept = corpus_pipeline.known_language(spark, docs.unionByName(spark.createDataFrame(added, docs.schema)), "")
+    ids = {r.doc_id for r in kept.select("doc_id").collect()}
+    assert {i for i in ids if i < 0} == {-50}
+    assert len(ids) > 0.97 * docs.count()
+    unlabelled = docs.limit(20).withColumn("lang", F.lit(None).cast("string"))
+    assert corpus_pipeline.known_language(spark, unlabelled, "").count() == 20
