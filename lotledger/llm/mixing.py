@@ -45,7 +45,8 @@ def share_out(rows: DataFrame, total: Column, weight: str, most: str, out: str,
 def source_targets(sizes: DataFrame) -> DataFrame:
     """Target words of each source, from one row (source, source_size) per source.
 
-    Sources in code-point order, null last, weigh 1, 2, 3, repeating. Together
+    Sources in code-point order, null last, weigh 1, 2, 3, repeating. One without
+    words has its place in that order too, and a target of 0. Together
     they get as many words as all documents have, and none more than
     ``MOST_COPIES`` times its own.
     """
@@ -80,9 +81,10 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         docs.select(F.col(id_col), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"))
         .withColumn("size_class", F.floor(F.log2(F.col("size") + 1)).cast("int"))
         .withColumn("u", u), "mix-sizes")
-    classes = slim.groupBy("source", "size_class").agg(F.sum("size").alias("words")).filter("words > 0")
+    classes = slim.groupBy("source", "size_class").agg(F.sum("size").alias("words"))
     classes = stored(classes, "mix-classes")
     targets = stored(source_targets(classes.groupBy("source").agg(F.sum("words").alias("source_size"))), "mix-targets")
+    classes = classes.filter("words > 0")
     plan = classes.join(targets, classes.source.eqNullSafe(targets.source)).drop(targets.source)
     plan = plan.withColumns({"weight": F.col("words") * (F.col("size_class") + 1.0),
                              "most": F.col("words") * float(MOST_COPIES)})

@@ -164,6 +164,14 @@ def test_mix_meets_targets(docs):
     assert repeat_copies(nameless, mix_sources(nameless)).count() == 1
 
 
+def test_sources_without_words_keep_their_place(spark):
+    """Made-up sources: the first and third have no words, so b, d and e weigh 2, 1 and 2."""
+    rows = [(i, "one two three four", "bde"[i % 3]) for i in range(300)] + [(300, None, "a"), (301, " ", "c"), (302, "", "c")]
+    mixed = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    targets = {r.source: (r.source_size, round(r.target, 6)) for r in mixed.collect()}
+    assert targets == {"a": (0, 0), "b": (400, 480), "c": (0, 0), "d": (400, 240), "e": (400, 480)}
+
+
 def test_fingerprints_follow_edits(spark):
     rng = random.Random(3)
     a, b = ("".join(rng.choices("abcdefgh ", k=6_000)) for _ in range(2))
