@@ -61,16 +61,20 @@ def _starts(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.append(True, np.logical_or.reduce([c[1:] != c[:-1] for c in columns])))
 
 
+def _sizes_and_keys(texts: pa.Array, n: int) -> list[pa.Array]:
+    """Per text: the size of its n-gram set, and a 64-bit key that equal sets share."""
+    sets = [(len(s), _set_key(s)) for s in (ngram_set(t, n) for t in utf8_rows(texts))]
+    size, key = np.array(sets, dtype=object).reshape(-1, 2).T
+    return [pa.array(size.astype(np.int64)), pa.array(key.astype(np.uint64).view(np.int64))]
+
+
 def ngram_counts(docs: DataFrame, n: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per document: id, size of its n-gram set, and a 64-bit key that equal sets share."""
     kind = docs.schema[id_col].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [(len(s), _set_key(s)) for s in (ngram_set(t, n) for t in utf8_rows(batch.column(1)))]
-            size, key = np.array(sets, dtype=object).reshape(-1, 2).T
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(size.astype(np.int64)), pa.array(key.astype(np.uint64).view(np.int64))],
-                                             names=[id_col, "size", "key"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), *_sizes_and_keys(batch.column(1), n)], names=[id_col, "size", "key"])
 
     return docs.select(id_col, text_col).mapInArrow(run, f"`{id_col}` {kind}, size bigint, key bigint")
 
@@ -218,6 +222,13 @@ def link_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, id_col:
     counts = stored(ngram_counts(docs, n, id_col, text_col), "ngram-counts")
     filled = counts.filter((F.col("size") > 0) & F.col(id_col).isNotNull())
     classes = stored(filled.groupBy("key", "size").agg(F.min(id_col).alias("class")), "ngram-classes")
+    found = _linked_classes(docs, classes, n, percent, text_col)
+    return (counts.join(found, ["key", "size"], "left")
+            .select(id_col, F.col("size").alias("n_ngrams"), F.when(F.col(id_col).isNotNull(), F.coalesce("component", F.col(id_col))).alias("component")))
+
+
+def _linked_classes(docs: DataFrame, classes: DataFrame, n: int, percent: int, text_col: str) -> DataFrame:
+    """Per distinct set (``key``, ``size``): the smallest ``class`` that links lead to. Sets with one class count as linked."""
     total = classes.agg(F.sum("size")).first()[0] or 0
     ranges = max(docs.sparkSession.sparkContext.defaultParallelism, -(-total // COUNTED))
     profiles = stored(_prefixes(_shared_ngrams(docs, n, ranges, text_col), classes, percent), "ngram-prefixes")
@@ -262,22 +273,43 @@ def link_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, id_col:
     if not more.isEmpty():
         joined = stored(connected_components(links.unionByName(more)), "ngram-all-components")
 
-    found = classes.join(joined, classes["class"] == joined.node, "left").select(
+    return classes.join(joined, classes["class"] == joined.node, "left").select(
         "key", "size", F.coalesce("component", "class").alias("component"))
-    return (counts.join(found, ["key", "size"], "left")
-            .select(id_col, F.col("size").alias("n_ngrams"), F.when(F.col(id_col).isNotNull(), F.coalesce("component", F.col(id_col))).alias("component")))
 
 
 def drop_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One document of each group of near duplicates: the one with the smallest id. Columns stay as they are.
 
-    Of rows that repeat both id and text, one stays. Rows with a null id all stay.
+    Of rows that repeat both id and text, one stays. Where one id has several
+    texts, only those that are copies go. Rows with a null id all stay.
     """
-    linked = stored(link_near_duplicates(docs, n, percent, id_col, text_col), "ngram-linked")
-    copies = stored(linked.filter(F.col(id_col) != F.col("component")).select(id_col).distinct(), "ngram-copies")
+    counts = stored(ngram_counts(docs, n, id_col, text_col).filter(F.col(id_col).isNotNull()), "ngram-counts")
+    # Every set is a class of its own here: two texts of one id are not linked by their id.
+    classes = stored(counts.filter("size > 0").groupBy("key", "size").agg(F.min(id_col).alias("_first"))
+                     .withColumn("class", F.monotonically_increasing_id()), "ngram-classes")
+    found = stored(_linked_classes(docs, classes.drop("_first"), n, percent, text_col), "ngram-linked")
+    found = found.join(classes.drop("class"), ["key", "size"])
+    first = found.groupBy("component").agg(F.min("_first").alias("_kept"))
+    found = found.join(first, "component").select("key", "size", "_kept")
+    linked = stored(counts.join(found, ["key", "size"], "left").select(
+        id_col, "size", "key", F.coalesce(F.col(id_col) != F.col("_kept"), F.lit(False)).alias("copy")), "ngram-rows")
+    ids = stored(linked.groupBy(id_col).agg(F.count("*").alias("rows"), F.min("copy").alias("all"), F.max("copy").alias("any"))
+                 .filter("any or rows > 1"), "ngram-copies")
+    copies = ids.filter("all").select(id_col)
     kept = docs.join(sized_broadcast(copies, SENT_IDS, materialize=False), id_col, "left_anti").select(*docs.columns)
-    repeated = linked.filter(F.col(id_col).isNotNull()).groupBy(id_col).count().filter("count > 1").select(id_col)
+    repeated = ids.filter("not all").select(id_col, "any")
     if repeated.isEmpty():
         return kept
-    once = kept.join(repeated, id_col, "left_semi").dropDuplicates([id_col, text_col])
-    return kept.join(repeated, id_col, "left_anti").unionByName(once).select(*docs.columns)
+    once = kept.join(repeated.select(id_col), id_col, "left_semi")
+    mixed = repeated.filter("any").select(id_col)
+    if not mixed.isEmpty():  # the id does not tell which of these rows are copies, their sets do
+        @F.arrow_udf("struct<size bigint, key bigint>")
+        def set_of(texts: pa.Array) -> pa.Array:
+            return pa.StructArray.from_arrays(_sizes_and_keys(texts, n), ["size", "key"])
+
+        gone = linked.filter("copy").join(mixed, id_col, "left_semi").select(F.struct(
+            F.col(id_col).alias("id"), F.struct("size", "key").alias("set")).alias("_row")).distinct()
+        once = (once.withColumn("_row", F.struct(F.col(id_col).alias("id"), set_of(F.col(text_col)).alias("set")))
+                .join(sized_broadcast(gone, SENT_IDS, materialize=False), "_row", "left_anti").drop("_row"))
+    once = once.dropDuplicates([id_col, text_col])
+    return kept.join(repeated.select(id_col), id_col, "left_anti").unionByName(once).select(*docs.columns)

@@ -73,6 +73,15 @@ def test_repeated_rows_stay_once(docs):
     assert got == sorted([(-1, long), (90, 0), (91, 0), (92, 7), (94, 2), (95, long), (95, 18), (96, 5)])
 
 
+def test_only_copied_texts_of_an_id_go(spark):
+    """Rows made up for the test: one id has a copy of a smaller id's text, a near copy and two texts of its own."""
+    words = [f"w{i}" for i in range(100)]
+    text, near, own, other = " ".join(words), " ".join([*words, "end"]), " ".join(words[::-1]), " ".join(words[::3])
+    rows = [(1, text), (5, text), (5, near), (5, own), (5, own), (5, other), (5, None), (6, near), (7, own), (8, "alone")]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {tuple(r) for r in kept.collect()} == {(1, text), (5, own), (5, other), (5, None), (8, "alone")} and kept.count() == 5
+
+
 def test_components_of_a_long_path(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(30)] + [(50, 49), (7, 7), (None, 3)], "a long, b long")
     got = {(r.node, r.component) for r in connected_components(links).collect()}
