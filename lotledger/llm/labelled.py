@@ -19,10 +19,12 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label_col: str, limit: in
                    text_col: str = "text") -> tuple[list[bytes], np.ndarray]:
     """Texts and 0/1 labels of at most ``limit`` labelled documents, drawn evenly by a hash of the id.
 
-    The ids drawn have a fixed bound, so they are broadcast and no text is shuffled.
+    The ids drawn have a fixed bound, so they are broadcast. An id with several
+    texts gives one of them, chosen by hash; each task sends at most one per id.
     """
     drawn = (labels.filter(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull()).groupBy(id_col).agg(F.max(label_col).alias("_label"))
              .orderBy(F.xxhash64(id_col), id_col).limit(limit))
     rows = (docs.filter(F.col(text_col).isNotNull()).select(id_col, F.substring(text_col, 1, FIT_CHARS).alias("_text"))
-            .join(F.broadcast(drawn), id_col).select(id_col, "_text", "_label").toArrow().sort_by([(id_col, "ascending"), ("_text", "ascending")]))
+            .join(F.broadcast(drawn), id_col)
+            .groupBy(id_col, "_label").agg(F.min_by("_text", F.xxhash64("_text")).alias("_text")).toArrow().sort_by(id_col))
     return [t.encode() for t in rows.column("_text").to_pylist()], rows.column("_label").to_numpy().astype(np.float64)

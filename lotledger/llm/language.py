@@ -83,22 +83,15 @@ def _drawn(docs: DataFrame, most: int, lang_col: str, text_col: str) -> tuple[li
     return [r.lang for r in found], rows.groupBy("lang", "order").agg(F.first("text").alias("text"))
 
 
-def fit_languages(docs: DataFrame, lang_col: str = "lang", id_col: str = "doc_id", text_col: str = "text") -> LanguageModel:
-    """Learns a dictionary per language from about ``FIT_DOCS`` documents of each, drawn by a hash of the id."""
-    docs = docs.filter(F.col(lang_col).isNotNull() & (F.length(text_col) > 0))
-    counts = {r[lang_col]: r["count"] for r in
-              docs.groupBy(lang_col).count().orderBy(F.col("count").desc(), lang_col).limit(LANGUAGES).collect()}
-    if not counts:
-        return LanguageModel({})
-    share = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, min(1.0, FIT_DOCS / n))])
-    draw = F.pmod(F.xxhash64(id_col), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    rows = (docs.filter(draw < share[F.col(lang_col)])
-            .select(F.col(lang_col).alias("lang"), F.substring(text_col, 1, FIT_CHARS).alias("text"), F.xxhash64(id_col, F.lit(1)).alias("order"))
+def fit_languages(docs: DataFrame, lang_col: str = "lang", text_col: str = "text") -> LanguageModel:
+    """Learns a dictionary per language from about ``FIT_DOCS`` different texts of each."""
+    names, drawn = _drawn(docs, FIT_DOCS, lang_col, text_col)
+    rows = (drawn.select("lang", F.substring("text", 1, FIT_CHARS).alias("text"), "order")
             .toArrow().sort_by([("lang", "ascending"), ("order", "ascending"), ("text", "ascending")]).to_pylist())
     held: dict[str, list[bytes]] = {}
     for r in rows:
         held.setdefault(r["lang"], []).append(b" ".join(r["text"].encode().translate(_LETTERS).split()))
-    return LanguageModel({k: b" ".join(dict.fromkeys(held[k]))[:DICTIONARY] for k in counts if k in held})
+    return LanguageModel({k: b" ".join(dict.fromkeys(held[k]))[:DICTIONARY] for k in names if k in held})
 
 
 def usual_margins(docs: DataFrame, model: LanguageModel, lang_col: str = "lang", text_col: str = "text") -> dict[str, list[float]]:

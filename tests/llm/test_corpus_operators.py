@@ -251,3 +251,18 @@ def test_texts_in_no_known_language_go(spark):
     assert len(ids) > 0.97 * docs.count()
     unlabelled = docs.limit(20).withColumn("lang", F.lit(None).cast("string"))
     assert corpus_pipeline.known_language(spark, unlabelled, "").count() == 20
+
+
+def test_samples_stay_small_when_ids_repeat(spark, monkeypatch):
+    """Made-up rows: most have no id, or one and the same."""
+    docs = spark.range(6_000).select(
+        F.when(F.col("id") % 3 == 0, F.col("id")).when(F.col("id") % 3 == 1, 7).alias("doc_id"),
+        F.concat(F.lit("text number "), F.col("id").cast("string")).alias("text"), F.lit("en").alias("lang"))
+    sizes, frame = [], type(docs)
+    collect = frame.toArrow
+    monkeypatch.setattr(frame, "toArrow", lambda df: sizes.append((rows := collect(df)).num_rows) or rows)
+    assert language.fit_languages(docs).dictionaries["en"]
+    labels = spark.createDataFrame([(7, 1), (0, 0), (3, 0)], "doc_id long, toxic int")
+    texts, marks = labelled.labelled_texts(docs, labels, "toxic", 3)
+    assert len(texts) == 3 and sorted(marks) == [0, 0, 1]
+    assert sizes[0] < 2 * language.FIT_DOCS and sizes[1] == 3
