@@ -9,20 +9,23 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotledger.llm.hard_negatives import mine_hard_negatives
 from lotledger.llm.labelled import fold, labelled_texts
 from lotledger.llm.language import fit_languages, language
 from lotledger.llm.mixing import mix_sources
 from lotledger.llm.near_duplicates import link_near_duplicates
 from lotledger.llm.packing import pack_documents
+from lotledger.llm.personal_data import KINDS, find_personal_data
 from lotledger.llm.quality import FIT_DOCS as QUALITY_DOCS
 from lotledger.llm.quality import QualityModel, fit_quality, quality
 from lotledger.llm.sharding import shard_documents
 from lotledger.llm.top_k import exact_top_k, whole_weights
 from lotledger.llm.toxicity import FIT_DOCS as TOXICITY_DOCS
 from lotledger.llm.toxicity import fit_toxicity, toxicity
+from lotledger.llm.whitening import whiten
 
 #: Least score with which a document counts as label 1.
 LEAST_SCORE = 0.3
@@ -99,3 +102,38 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = fit_languages(docs.filter(fold(F.col("doc_id"), 4) != 2))
     found = docs.select("doc_id", (fold(F.col("doc_id"), 4) == 2).alias("held_out"), language(F.col("text"), model).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.margin").alias("score"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data of every document: finds of the strict patterns, counted and hashed, and all spans.
+
+    A span reads ``kind:start:end``; spans are joined by commas.
+    """
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter(base, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    base = F.filter("spans", lambda s: s["base"])
+    counts = [number(kind.name) for kind in KINDS]
+    return find_personal_data(_documents(spark, folder)).select(
+        "doc_id", *counts, F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
+
+
+def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Five hard negatives for each of the five nearest rows of an anchor's label; every hundredth row is an anchor.
+
+    Every seventh row moves to the next label first, which gives labels some overlap.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = spark.read.parquet(f"{folder}/embeddings.parquet").select(
+        F.col("vec_id").alias("id"), label.alias("label"), whole_weights(F.col("embedding"), 256).alias("weights"))
+    return mine_hard_negatives(rows, F.col("id") % 100 == 0)
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """All vectors on their eight leading principal components, scaled to unit variance."""
+    rows = spark.read.parquet(f"{folder}/embeddings.parquet").select(
+        F.col("vec_id").alias("id"), F.transform(whole_weights(F.col("embedding")), lambda x: x + 100_000).alias("weights"))
+    return whiten(rows).withColumnRenamed("id", "vec_id")
