@@ -40,7 +40,9 @@ class Kind:
 
     name: str
     strict: str                 # what is always looked for
+    strict_sign: str            # what a text with such a find has, quickly found
     wide: str                   # other notations
+    wide_sign: str
     form: str                   # well-formed candidates
     listed: str                 # candidates that a gazetteer knows
     context: str                # words that announce this kind
@@ -51,30 +53,38 @@ _PART = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[0-9]{1,2})"
 KINDS = [
     Kind("email",
          r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
+         "@",
          r"(?i)(?<![a-z0-9._%+-])[a-z0-9._%+-]{1,64}+(?: at | ?[\[({<] ?(?:at|@) ?[\])}>] ?)[a-z0-9-]{1,63}+"
          r"(?:(?: dot | ?[\[({<] ?(?:dot|\.) ?[\])}>] ?|\.)[a-z0-9-]{1,63}+){1,5}+",
+         r" [Dd][Oo][Tt] |[\[({<] ?(?:[Aa][Tt]|@) ?[\])}>]",
          r"(?i)^[a-z0-9][^@]*(?:@| ?[\[({<] ?(?:at|@) ?[\])}>]).*[a-z]{2,}$",
          # ends of common domains
          r"(?i)[ .\])}>](?:com|org|net|edu|gov|int|info|biz|io|ai|app|dev|eu|uk|us|ca|au|de|fr|es|it|pt|nl|be|ch|at|se|no|dk|fi|pl|cz|ru|ua|"
          r"br|mx|ar|cl|co|jp|kr|cn|in|za|example|test)$",
          r"e-?mail|courriel|correo|contact|kontakt|write to|reach|schreib|escrib|mailto"),
     Kind("ip",
-         r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
+         r"[0-9](?<![0-9][0-9])[0-9]*+\.[0-9]++\.[0-9]++\.[0-9]++",
+         r"\.[0-9]++\.[0-9]++\.[0-9]",
          r"(?<![0-9A-Za-z:])(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}(?![0-9A-Za-z:])",
+         ":[0-9A-Fa-f]{1,4}:[0-9A-Fa-f]{1,4}:",
          rf"^(?:{_PART}(?:\.|$)){{4}}$|:",
          # neither reserved nor multicast; global, local and link-local ranges of the long form
          r"(?i)^0*(?:[1-9][0-9]?|1[0-9]{2}|2[01][0-9]|22[0-3])\.|^(?:[23][0-9a-f]{3}|f[cd][0-9a-f]{2}|fe80):",
          r"\bip\b|ipv[46]|address|adresse|direcci|host|server|client|login|from"),
     Kind("card",
          r"[0-9](?:[ -]?[0-9]){15,}+",
-         r"(?<![0-9A-Za-z.+-])[0-9](?:[ -]?[0-9]){12,14}+(?![ -]?[0-9]|[A-Za-z])",
+         "[0-9](?:[ -]?[0-9]){15}",
+         r"[0-9](?<![0-9A-Za-z.+-][0-9])(?:[ -]?[0-9]){12,14}+(?![ -]?[0-9]|[A-Za-z])",
+         "[0-9](?:[ -]?[0-9]){12}",
          r"^(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{2,6}){2,4})$",
          # first digits of the large issuers
          r"^(?:4|5[1-5]|2[2-7]|3[0478]|35|36|6011|62|64|65|50|5[6-9]|6[0-9])",
          r"card|karte|carte|tarjeta|visa|master|amex|credit|kredit|cr[eé]dit"),
     Kind("phone",
          r"\+[0-9][ ().0-9-]+[0-9]",
+         r"\+[0-9]",
          r"(?<![0-9A-Za-z+(.-])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,5}\) ?|[0-9]{2,5}[ .-])[0-9]{3,4}[ .-][0-9]{4}(?![0-9A-Za-z]|[.-][0-9])",
+         "[0-9][0-9][0-9][ .-][0-9][0-9][0-9][0-9]",
          r"^(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{1,5}\)|[0-9]{1,5})(?:[ .-]?[0-9]{2,5}){1,4}$",
          # dialling codes in use, or a trunk or area code in brackets
          r"^\+(?:1|7|2[0-7]|21[1368]|2[2-6][0-9]|29[0-9]|3[0-469]|3[578][0-9]|4[013-9]|42[0-9]|5[1-8]|5[09][0-9]|6[0-6]|6[789][0-9]|8[1246]|8[58][0-9]|"
@@ -97,16 +107,27 @@ def _accepted(kind: str, text: Column) -> Column:
             "card": digits.between(16, 19) & F.call_function("luhn_check", F.substring(_digits(text), 1, 19))}[kind]
 
 
-def _finds(text: Column, kind: Kind, wide: bool) -> Column:
-    """Finds of one pattern in text order: the find, the length of the gap before it, and what stands around it."""
-    pattern = kind.wide if wide else kind.strict
-    gaps = F.split(text, pattern, -1)
-    found = F.arrays_zip(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("text"), gaps.alias("gap"),
-                         F.slice(gaps, F.lit(2), F.greatest(F.size(gaps), F.lit(1))).alias("rest"))
-    return F.filter(F.transform(found, lambda f, i: F.struct(
-        F.lit(NUMBERS[kind.name]).alias("kind"), F.lit(wide).alias("wide"), i.alias("place"), f["text"].alias("text"),
-        F.length(f["gap"]).alias("gap"), F.right(f["gap"], F.lit(CONTEXT)).alias("before"), F.left(f["rest"], F.lit(1)).alias("after"))),
-        lambda f: f["text"].isNotNull())
+def _finds(docs: DataFrame, text: Column) -> DataFrame:
+    """``docs`` (row, id, text) with ``hits``: the finds of all patterns, each with the length of the gap before it and what stands around it.
+
+    Most texts lack the sign that a pattern needs, or have no find; they are not searched, or not split.
+    """
+    patterns = [(kind, i, wide) for i, kind in enumerate(KINDS) for wide in (False, True)]
+    for kind, i, wide in patterns:
+        pattern, sign = (kind.wide, kind.wide_sign) if wide else (kind.strict, kind.strict_sign)
+        docs = docs.withColumn(f"found_{i}_{wide}", F.when(text.rlike(sign), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))))
+    docs = docs.withColumns({f"gaps_{i}_{wide}": F.when(F.size(f"found_{i}_{wide}") > 0, F.split(text, kind.wide if wide else kind.strict, -1))
+                             for kind, i, wide in patterns})
+
+    def placed(i: int, wide: bool) -> Column:
+        gaps = F.col(f"gaps_{i}_{wide}")
+        after = F.slice(gaps, F.lit(2), F.greatest(F.size(gaps), F.lit(1)))
+        parts = F.arrays_zip(F.col(f"found_{i}_{wide}").alias("text"), gaps.alias("gap"), after.alias("rest"))
+        return F.coalesce(F.filter(F.transform(parts, lambda f, place: F.struct(
+            F.lit(i).alias("kind"), F.lit(wide).alias("wide"), place.alias("place"), f["text"].alias("text"), F.length(f["gap"]).alias("gap"),
+            F.right(f["gap"], F.lit(CONTEXT)).alias("before"), F.left(f["rest"], F.lit(1)).alias("after"))), lambda f: f["text"].isNotNull()), F.array())
+
+    return docs.select("row", "id", F.concat(*[placed(i, wide) for _, i, wide in patterns]).alias("hits"))
 
 
 def _side(char: Column) -> Column:
@@ -211,9 +232,8 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     columns are ignored, and an empty table gives no row. Texts are read once; only
     finds are sorted and counted, and a document's finds are the most that one task holds.
     """
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    hits = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.concat(
-        *[_finds(text, kind, wide) for kind in KINDS for wide in (False, True)]).alias("hits")), "finds")
+    texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
+    hits = stored(_finds(texts, F.col("text")), "finds")
     found = stored(candidates(hits.filter("size(hits) > 0")), "candidates")
     probability = _probability(*fit_spans(found))
     kept = found.filter(F.col("base") | ((F.col("wide") == 1) & (probability >= LEAST)))

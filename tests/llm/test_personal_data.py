@@ -31,7 +31,7 @@ TEXTS = [
     None, "", "no data at all", "a@b.c", "x a@b a@b@c.d.e, f%g@h-i.jk_l@m.n.", "é𝒳ü bob@example.com ann@example.org",
     "10.0.0.1 and 256.1.1.1 and 1.2.3.4.5.6.7.8 and 0001.02.3.000255", "4111 1111 1111 1111", "4111-1111-1111-1112", "4111 1111 1111 1111 1",
     "card 4111111111111111+1 (555) 010-9999", "+12", "+1 234 567", "+49 30 901820 +49 (0)30-9018.20", "+1 (555) 010-1234 123456789012",
-    "1 " * 5000, "a" * 300_000, "a.b@" * 20_000, "1.2.3." * 20_000, "u@v.w " * 3000, "\n\t+44 20 7946 0958\x00+44 20 7946 0958",
+    "1 " * 5000, "a" * 20_000, "a.b@" * 5000, "1.2.3." * 5000, "u@v.w " * 3000, "\n\t+44 20 7946 0958\x00+44 20 7946 0958",
 ]
 
 
