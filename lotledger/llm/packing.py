@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from tokenizers import Tokenizer
 
 from lotledger.llm.tokens import utf8_rows
 
@@ -54,31 +55,44 @@ class WordEncoder:
     The vocabulary's own split pattern never joins characters across white
     space, so a text's ids are those of its white-space separated pieces in a
     row. Each distinct piece is encoded once, in lower case like the vocabulary.
+    Pieces that hold a special token, written exactly so, stay as they are.
     """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.plain = Tokenizer.from_file(path)
+        self.plain.encode_special_tokens = True  # in lower case, what looks like a special token need not have been one
         self.known: dict[bytes, bytes] = {}
 
+    def _pieces(self, text: bytes) -> list[bytes]:
+        """Pieces of a text in lower case. One with a special token keeps its case, after a space that tells it from others."""
+        if not any(s in text for s in self.special):
+            return text.lower().split()
+        return [b" " + p if any(s in p for s in self.special) else p.lower() for p in text.split()]
+
     def encode(self, texts: list[bytes]) -> Iterator[np.ndarray]:
         """Ids of each text. Words new to all of them are encoded in one call, which costs far less than many."""
-        split = [t.lower().split() for t in texts]
+        split = [self._pieces(t) for t in texts]
         words = set().union(*split)
         if len(self.known) + len(words) > WORD_CACHE:
             self.known = {w: ids for w in words if (ids := self.known.get(w)) is not None}
         # The split pattern parts a letter or digit from marks that follow it.
-        new = [(w, *_without_marks(w)) for w in words if w not in self.known]
+        unknown = [w for w in words if w not in self.known]
+        self.known.update((w, self._ids(self.tokenizer, w[1:])) for w in unknown if w[:1] == b" ")
+        new = [(w, *_without_marks(w)) for w in unknown if w[:1] != b" "]
         parts = list({p for _, *both in new for p in both if p and p not in self.known})
-        found = self.tokenizer.encode_batch_fast([p.decode() for p in parts], add_special_tokens=False)
+        found = self.plain.encode_batch_fast([p.decode() for p in parts], add_special_tokens=False)
         self.known.update((p, np.array(e.ids, "<u4").tobytes()) for p, e in zip(parts, found, strict=True))
         self.known.update((w, self.known[stem] + self.known[marks]) for w, stem, marks in new if marks)
         for part in split:
             yield np.frombuffer(b"".join(map(self.known.__getitem__, part)), "<u4")
 
+    @staticmethod
+    def _ids(tokenizer: Tokenizer, word: bytes) -> bytes:
+        return np.array(tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+
     def sentence_ends(self) -> np.ndarray:
         """Ids of the tokens that consist of closing marks of a sentence."""
         vocabulary = self.tokenizer.get_vocab()

@@ -18,6 +18,7 @@ from lotledger.llm.sharding import shard_documents
 from lotledger.llm.top_k import exact_top_k, whole_weights
 from lotledger.llm.url_rules import judge_urls
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 DOCS = "doc_id long, text string, source string, size long"
 
@@ -133,7 +134,7 @@ def test_packing_gives_every_token_back(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     odd = docs.select("doc_id", F.when(F.col("doc_id") == 92, "It's Don'T... end.of §§ … İ Σ ½'s x 'll").otherwise(F.col("text")).alias("text"), F.lit(1).alias("length"))
     pieces = packing.pack_documents(odd, path, length=256).toPandas()
-    encode = packing.WordEncoder(path).tokenizer
+    encode = Tokenizer.from_file(path)
     for row in odd.collect():
         own = pieces[pieces.doc_id == row.doc_id].sort_values("start")
         ids = np.frombuffer(b"".join(own.ids), "<u4").tolist()
