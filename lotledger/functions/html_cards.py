@@ -1,16 +1,16 @@
 """Per-page helper: turn one stored result page into the fields the jobs need.
 
-This is the only Python that touches rows. It builds a light element tree
-with the standard library's ``html.parser`` (which also decodes entities) and
-returns, for one page: its listing cards, the id text of each card photo, the
-alt text of the last pager image, and the advertised total. Everything after
-that (pairing, typing, auditing, deduplication) runs as Spark expressions.
+This is the only Python that touches rows. It goes through the tags of a page once
+and returns its listing cards, the id text of each card photo, which photo is each
+card's own, the alt text of the last pager image, and the advertised total.
+Everything after that (pairing, typing, auditing, deduplication) runs as Spark
+expressions.
 """
 
 from __future__ import annotations
 
-from html.parser import HTMLParser
 import re
+from html import unescape
 
 # Elements that never have a closing tag.
 VOID_TAGS = frozenset(
@@ -26,83 +26,14 @@ CARD_CLASS = "detailInfo srchTimedeal"
 
 PHOTO_SRC = re.compile(r"^https://[\w.]+/\w+")
 
+# Comments, scripts, styles and declarations hold no content; groups are the slash of a closing tag, the name and the attributes.
+TAG = re.compile(
+    r"<!--.*?(?:-->|\Z)|<script\b.*?</script\s*>|<style\b.*?</style\s*>|<[!?][^>]*>"
+    r"""|<(/?)([a-z][^\s/>]*+)((?:[^>"']|"[^"]*"|'[^']*')*+)>""", re.DOTALL | re.IGNORECASE)
+ATTRIBUTE = re.compile(r"""([^\s=/"'>]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]++)))?""")
 
-class Node:
-    __slots__ = ("tag", "attrs", "children", "parent")
-
-    def __init__(self, tag, attrs, parent):
-        self.tag = tag
-        self.attrs = attrs
-        self.children = []
-        self.parent = parent
-
-    def classes(self):
-        return (self.attrs.get("class") or "").split()
-
-    def has_class(self, name):
-        return name in self.classes()
-
-    def iter(self):
-        stack = [self]
-        while stack:
-            node = stack.pop()
-            if isinstance(node, Node):
-                yield node
-                stack.extend(reversed(node.children))
-
-    def find_all(self, tag, cls=None):
-        return [n for n in self.iter() if n is not self and n.tag == tag and (cls is None or n.has_class(cls))]
-
-    def find(self, tag, cls=None):
-        for n in self.iter():
-            if n is not self and n.tag == tag and (cls is None or n.has_class(cls)):
-                return n
-        return None
-
-    def text(self):
-        out = []
-        stack = [self]
-        while stack:
-            node = stack.pop()
-            if isinstance(node, str):
-                out.append(node)
-            else:
-                stack.extend(reversed(node.children))
-        return "".join(out)
-
-
-class _TreeBuilder(HTMLParser):
-    def __init__(self):
-        super().__init__(convert_charrefs=True)
-        self.root = Node("#root", {}, None)
-        self.cur = self.root
-
-    def handle_starttag(self, tag, attrs):
-        node = Node(tag, {k: (v if v is not None else "") for k, v in attrs}, self.cur)
-        self.cur.children.append(node)
-        if tag not in VOID_TAGS:
-            self.cur = node
-
-    def handle_startendtag(self, tag, attrs):
-        node = Node(tag, {k: (v if v is not None else "") for k, v in attrs}, self.cur)
-        self.cur.children.append(node)
-
-    def handle_endtag(self, tag):
-        node = self.cur
-        while node is not None and node.tag != tag:
-            node = node.parent
-        if node is not None and node.parent is not None:
-            self.cur = node.parent
-
-    def handle_data(self, data):
-        self.cur.children.append(data)
-
-
-def parse_tree(html: str) -> Node:
-    b = _TreeBuilder()
-    b.feed(html)
-    b.close()
-    return b.root
+# Tags whose attributes matter.
+READ_TAGS = frozenset(["div", "p", "ul", "span", "img", "h2"])
 
 
 def photo_id_text(src: str) -> str | None:
@@ -116,24 +47,17 @@ def photo_id_text(src: str) -> str | None:
         return None
 
 
-def _card_fields(card: Node) -> dict:
-    name = card.find("div", "carName")
-    price = card.find("p", "carExp")
-    pay = card.find("ul", "carPayMeth")
-    offers = [s.text() for s in pay.find_all("span", "el-link--inner")] if pay is not None else []
-    detail = card.find("p", "detailCarCon")
-    details = None
-    if detail is not None:
-        details = [c.text() for c in detail.children if isinstance(c, Node) and c.tag == "span"]
-    return {
-        "name_text": None if name is None else name.text(),
-        "price_text": None if price is None else price.text(),
-        "offers": offers,
-        "details": details,
-    }
+def attributes(text: str) -> dict[str, str]:
+    out = {}
+    if not text:
+        return out
+    for name, *values in ATTRIBUTE.findall(text):
+        value = "".join(values)
+        out[name.lower()] = unescape(value) if "&" in value else value
+    return out
 
 
-PARSED_FIELDS = ["has_result", "cards", "photo_ids", "pager_alt", "advertised_text"]
+PARSED_FIELDS = ["has_result", "cards", "photo_ids", "own_ids", "pager_alt", "advertised_text"]
 
 
 def parse_page_batches(batches, out_columns):
@@ -146,33 +70,156 @@ def parse_page_batches(batches, out_columns):
         yield out[out_columns]
 
 
+class Card:
+    """A listing card. Its texts are lists of pieces; None stands for a missing element."""
+
+    __slots__ = ("name", "price", "offers", "details", "photo_id", "has_plans")
+
+    def __init__(self, photo_id: str | None):
+        self.name = self.price = self.details = None
+        self.offers, self.has_plans, self.photo_id = [], False, photo_id
+
+    def fields(self) -> dict:
+        return {
+            "name_text": None if self.name is None else "".join(self.name),
+            "price_text": None if self.price is None else "".join(self.price),
+            "offers": ["".join(t) for t in self.offers],
+            "details": None if self.details is None else ["".join(t) for t in self.details],
+        }
+
+
+class Element:
+    """An open element: texts that collect its content, and what it stands for."""
+
+    __slots__ = ("tag", "texts", "role", "cards")
+
+    def __init__(self, tag: str):
+        self.tag, self.texts, self.role, self.cards = tag, [], None, []
+
+
+class Page:
+    """State of one pass over a page's tags. An element belongs to every card that is open around it."""
+
+    def __init__(self):
+        self.open: list[Element] = []
+        self.texts: list[list[str]] = []
+        self.cards, self.open_cards, self.photo_ids = [], [], []
+        self.photo_id: str | None = None
+        self.seen: set[str] = set()
+        self.inside = {"result": 0, "paging": 0, "heading": 0}
+        self.pager_alt, self.advertised = None, None
+
+    def start(self, tag: str, attrs: dict[str, str]) -> Element:
+        css = attrs.get("class", "")
+        classes = css.split()
+        element = Element(tag)
+        if tag == "div":
+            for role, name in (("result", "resultCnt"), ("paging", "paging")):
+                if name in classes and role not in self.seen:
+                    self.seen.add(role)
+                    self.inside[role] += 1
+                    element.role = role
+            if css == CARD_CLASS and self.inside["result"]:
+                element.role, element.cards = "card", [Card(self.photo_id)]
+                self.photo_id = None
+                self.cards += element.cards
+            elif "carName" in classes:
+                self._collect(element, [c for c in self.open_cards if c.name is None], "name")
+        elif tag == "p":
+            if "carExp" in classes:
+                self._collect(element, [c for c in self.open_cards if c.price is None], "price")
+            if "detailCarCon" in classes:
+                element.role, element.cards = "details", [c for c in self.open_cards if c.details is None]
+                for card in element.cards:
+                    card.details = []
+        elif tag == "ul" and "carPayMeth" in classes:
+            element.role, element.cards = "plans", [c for c in self.open_cards if not c.has_plans]
+            for card in element.cards:
+                card.has_plans = True
+        elif tag == "span":
+            if "el-link--inner" in classes:
+                for plans in [e for e in self.open if e.role == "plans"]:
+                    self._append(element, [c.offers for c in plans.cards])
+            if self.open and self.open[-1].role == "details":
+                self._append(element, [c.details for c in self.open[-1].cards])
+            if "textRed" in classes and self.inside["heading"] and self.advertised is None:
+                self.advertised = []
+                element.texts.append(self.advertised)
+        elif tag == "h2" and "subTitle" in classes:
+            element.role = "heading"
+            self.inside["heading"] += 1
+        elif tag == "img":
+            if self.inside["result"] and attrs.get("alt") == LISTING_PHOTO_ALT and PHOTO_SRC.match(attrs.get("src", "")):
+                self.photo_ids.append(photo_id_text(attrs["src"]))
+                if not self.open_cards:  # a photo within a card stands neither before nor after it
+                    self.photo_id = self.photo_ids[-1]
+            if self.inside["paging"]:
+                self.pager_alt = attrs.get("alt")
+        return element
+
+    @staticmethod
+    def _collect(element: Element, cards: list[Card], field: str) -> None:
+        for card in cards:
+            text = []
+            setattr(card, field, text)
+            element.texts.append(text)
+
+    @staticmethod
+    def _append(element: Element, lists: list[list]) -> None:
+        for texts in lists:
+            texts.append([])
+            element.texts.append(texts[-1])
+
+    def enter(self, element: Element) -> None:
+        self.open.append(element)
+        self.texts += element.texts
+        if element.role == "card":
+            self.open_cards += element.cards
+
+    def leave(self, tag: str) -> None:
+        """Closes the innermost open ``tag`` and all that is still open within it."""
+        if not self.open or self.open[-1].tag != tag and all(e.tag != tag for e in self.open):
+            return
+        while True:
+            element = self.open.pop()
+            if element.texts:
+                self.texts = [t for t in self.texts if all(t is not own for own in element.texts)]
+            if element.role == "card":
+                self.open_cards.pop()
+            elif element.role in self.inside:
+                self.inside[element.role] -= 1
+            if element.tag == tag:
+                return
+
+
 def parse_page(html: str) -> dict:
-    """Cards, photo ids, last pager alt and advertised count of one page."""
-    root = parse_tree(html or "")
-    result = root.find("div", "resultCnt")
-    cards, ids = [], []
-    if result is not None:
-        cards = [_card_fields(n) for n in result.find_all("div") if n.attrs.get("class") == CARD_CLASS]
-        for img in result.find_all("img"):
-            src = img.attrs.get("src", "")
-            if img.attrs.get("alt") == LISTING_PHOTO_ALT and PHOTO_SRC.match(src):
-                ids.append(photo_id_text(src))
-    pager_alt = None
-    paging = root.find("div", "paging")
-    if paging is not None:
-        imgs = paging.find_all("img")
-        if imgs:
-            pager_alt = imgs[-1].attrs.get("alt")
-    advertised = None
-    for heading in root.find_all("h2", "subTitle"):
-        span = heading.find("span", "textRed")
-        if span is not None:
-            advertised = span.text()
-            break
+    """Cards, photo ids, each card's own photo, last pager alt and advertised count of one page."""
+    page, end, html = Page(), 0, html or ""
+    for found in TAG.finditer(html):
+        if page.texts and found.start() > end:
+            text = html[end:found.start()]
+            text = unescape(text) if "&" in text else text
+            for pieces in page.texts:
+                pieces.append(text)
+        end = found.end()
+        closing, tag, rest = found.groups()
+        if tag is None:
+            continue
+        tag = tag.lower()
+        if closing:
+            page.leave(tag)
+            continue
+        # Without attributes only a span can matter, by where it stands.
+        element = page.start(tag, attributes(rest)) if tag in READ_TAGS and (rest or tag == "span") else Element(tag)
+        if tag not in VOID_TAGS:
+            page.enter(element)
+            if rest.endswith("/"):
+                page.leave(tag)
     return {
-        "has_result": result is not None,
-        "cards": cards,
-        "photo_ids": ids,
-        "pager_alt": pager_alt,
-        "advertised_text": advertised,
+        "has_result": "result" in page.seen,
+        "cards": [card.fields() for card in page.cards],
+        "photo_ids": page.photo_ids,
+        "own_ids": [card.photo_id for card in page.cards],
+        "pager_alt": page.pager_alt,
+        "advertised_text": None if page.advertised is None else "".join(page.advertised),
     }

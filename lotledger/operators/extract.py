@@ -46,6 +46,7 @@ PARSED_PAGE = T.StructType([
     T.StructField("has_result", T.BooleanType()),
     T.StructField("cards", T.ArrayType(CARD_TYPE)),
     T.StructField("photo_ids", T.ArrayType(T.StringType())),
+    T.StructField("own_ids", T.ArrayType(T.StringType())),
     T.StructField("pager_alt", T.StringType()),
     T.StructField("advertised_text", T.StringType()),
 ])
@@ -111,6 +112,19 @@ def paired_cards(page_rows: DataFrame) -> DataFrame:
     )
 
 
+def realigned_card_ids(page_rows: DataFrame) -> DataFrame:
+    """Every card with the id of its own photo, and the id that pairing by position gives it.
+
+    A card's own photo is the last one between the card before it and itself. A
+    missing photo leaves that one card without an id, instead of shifting the ids
+    of all cards after it.
+    """
+    cards = page_rows.select(*PAGE_KEY, "photo_ids", F.posexplode("own_ids").alias("i", "id_text"))
+    paired = F.get("photo_ids", F.col("i"))
+    return cards.select(*PAGE_KEY, (F.col("i") + 1).alias("pos"), "id_text", paired.alias("paired_id"),
+                        (~F.col("id_text").eqNullSafe(paired)).alias("shifted"))
+
+
 def card_id_mismatch(page_rows: DataFrame) -> DataFrame:
     return page_rows.select(
         *PAGE_KEY,
@@ -215,6 +229,7 @@ def extraction_from_pages(page_rows: DataFrame, url_prefix: str = DEFAULT_URL_PR
         "cards": listing_cards(page_rows),
         "ids": listing_ids(page_rows),
         "pairs": pairs,
+        "realigned": realigned_card_ids(page_rows),
         "mismatch": card_id_mismatch(page_rows),
         "normalized": normalized,
         "rejects": reject_malformed_cards(normalized),

@@ -53,6 +53,10 @@ def pair_cards_with_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     return _x(spark, base_dir)["pairs"]
 
 
+def realigned_card_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _x(spark, base_dir)["realigned"]
+
+
 def card_id_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
     return _x(spark, base_dir)["mismatch"]
 

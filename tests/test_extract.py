@@ -161,3 +161,51 @@ def test_pager_and_total_rules():
             '<div class="paging"><img alt="이전"><img src="next.png"></div>')
     parsed = html_cards.parse_page(page)
     assert parsed["pager_alt"] is None and parsed["advertised_text"] == "1,204"
+
+
+PAGE_ROW = "snapshot_id long, attempt int, section int, page_no int, fetched_ts timestamp, html string"
+
+
+def test_a_missing_photo_leaves_the_other_ids(spark):
+    """Taking one card's photo out of a page changes that card's id only; pairing by position shifts all ids after it."""
+    ids = ["01", "02", "03", "04"]
+    pages = []
+    for gone in [None, *ids]:
+        body = "".join(card(i, with_photo=i != gone, photo=PHOTO_10 if i == "03" else PHOTO_7) for i in ids)
+        stray = f'<img alt="챠량이미지" src="{PHOTO_7.format(id="99")}">'
+        pages.append((int(gone or 0), 1, 1, 1, dt.datetime(2026, 11, 1), f'{stray}<div class="resultCnt">{body}{stray}</div>'))
+    rows = extract.extraction(spark.createDataFrame(pages + pages[:1], PAGE_ROW))["realigned"].orderBy("snapshot_id", "pos").collect()
+    for gone in range(5):
+        own = [r for r in rows if r.snapshot_id == gone]
+        assert [r.id_text for r in own] == [None if int(i) == gone else i for i in ids]
+        left = [i for i in ids if int(i) != gone] + ["99"]
+        assert [r.paired_id for r in own] == left[:4]
+        assert [r.shifted for r in own] == [r.id_text != r.paired_id for r in own]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_own_photos_of_stored_pages(spark, folder):
+    """Between two cards of a stored page stands the photo of the second, by plain text search."""
+    pages = tables.read_result_pages(spark, data_dir(folder))
+    expected = {}
+    for r in pages.join(extract.pages_once(pages).select(*extract.PAGE_KEY, "fetched_ts", "page_hash"), [*extract.PAGE_KEY, "fetched_ts"]).filter(
+            "xxhash64(html) = page_hash").collect():
+        parts = r.html.partition('class="resultCnt"')[2].split('<div class="detailInfo srchTimedeal">')[:-1]
+        photos = [re.findall(r'<img alt="챠량이미지" src="(https://[^"]*)"', part) for part in parts]
+        expected[r.snapshot_id, r.attempt, r.section, r.page_no] = [html_cards.photo_id_text(p[-1]) if p else None for p in photos]
+    got: dict[tuple, list] = {}
+    for r in page_jobs.realigned_card_ids(spark, data_dir(folder)).orderBy("pos").collect():
+        got.setdefault(tuple(r)[:4], []).append(r.id_text)
+    assert got == {k: v for k, v in expected.items() if v}
+
+
+def test_markup_that_is_not_closed():
+    """Made-up markup with nested cards, comments, character references and elements left open."""
+    page = ("<DIV class='x resultCnt'><!-- <div class='detailInfo srchTimedeal'> --><div class='detailInfo srchTimedeal'>"
+            "<div class=carName>A &amp; B <b>x</b><br/>c</div><p class='detailCarCon'><span>1<span>2</span></span><i><span>no</span></i></p>"
+            "<div class='carName'>two</div><ul class='carPayMeth'><li><span class='el-link--inner'>o1<li><span class='el-link--inner'>o2</ul>"
+            "<div class='detailInfo srchTimedeal'><p class=carExp>5 < 6</p></div></div></div><p class='carExp'>out</p>")
+    outer, inner = html_cards.parse_page(page)["cards"]
+    assert outer == {"name_text": "A & B xc", "price_text": "5 < 6", "offers": ["o1o2", "o2"], "details": ["12"]}
+    assert inner == {"name_text": None, "price_text": "5 < 6", "offers": [], "details": None}
+    assert html_cards.parse_page(None)["cards"] == []
