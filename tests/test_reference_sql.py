@@ -8,8 +8,9 @@ from __future__ import annotations
 
 import pytest
 
-from lotledger.operators import catalog, clean, extract, invariants, kpi, market, merge, regions, replay, stage
+from lotledger.operators import catalog, clean, extract, invariants, kpi, market, merge, regions, replay, sale_states, stage
 from lotledger.plans import history, inventory, pages, snapshots
+from lotledger.streaming import live_stock
 from tests.conftest import data_dir, duck, rows
 
 MERGE_SQL = merge.sql_for(stage.STAGE_SQL_PREFIX)
@@ -72,6 +73,7 @@ CASES = [
     (history.daily_sales_history, replay.daily_history_sql(stage.STAGE_SQL_PREFIX)),
     (history.weekly_sales_history, replay.weekly_history_sql(stage.STAGE_SQL_PREFIX)),
     (history.publish_state_version, replay.version_counts_sql(stage.STAGE_SQL_PREFIX)),
+    (live_stock.live_stock_state, sale_states.sale_states_sql(stage.STAGE_SQL_PREFIX)),
     (pages.extract_listing_cards, extract.EXTRACT_LISTING_CARDS_SQL),
     (pages.extract_listing_ids, extract.EXTRACT_LISTING_IDS_SQL),
     (pages.pair_cards_with_ids, extract.PAIR_CARDS_WITH_IDS_SQL),

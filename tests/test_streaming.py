@@ -13,6 +13,7 @@ import pyarrow.parquet as pq
 from lotledger.plans import history
 from lotledger.plans import pages as page_jobs
 from lotledger.sources import tables
+from lotledger.streaming.live_stock import LiveStock, live_stock_state
 from lotledger.streaming.page_stream import PageStream
 from lotledger.streaming.snapshot_stream import SnapshotStream
 from tests.conftest import data_dir
@@ -98,3 +99,25 @@ def test_page_stream_follows_late_and_refetched_pages(spark, work_dir):
     want = page_jobs.ingest_pages(spark, spark.read.parquet(landing), f"{work_dir}/batch").clean
     assert got and got == sorted(tuple(r) for r in want.collect())
     assert land_and_read([pa.Table.from_pylist([late], schema)], len(files)) == []
+
+
+def test_live_stock_survives_late_repeated_and_faulty_landings(spark, work_dir):
+    """A crawl landing in two parts, one landing last, one landing again, and a stop in between give the batch result."""
+    base = data_dir("sf0.001")
+    t = pq.read_table(tables.table_path(base, "crawled_cars")).sort_by("landed_at")
+    by_slot = {s: t.filter(pa.compute.equal(t["snapshot_id"], s)) for s in sorted(set(t["snapshot_id"].to_pylist()))}
+    slots = list(by_slot)
+    late, split = slots[len(slots) // 3], slots[len(slots) // 2]
+    files = [pa.concat_tables(by_slot[s] for s in slots[i : i + 60] if s not in (late, split)) for i in range(0, len(slots), 60)]
+    files[1:1] = [by_slot[split].slice(0, 3), by_slot[slots[0]]]
+    files += [by_slot[split].slice(3), by_slot[late]]
+    _land(f"{work_dir}/landing", files[:4])
+    LiveStock(spark, f"{work_dir}/stock").run(f"{work_dir}/landing", 1)
+    _land(f"{work_dir}/landing", files[4:], start=4)
+    resumed = LiveStock(spark, f"{work_dir}/stock")
+    resumed.run(f"{work_dir}/landing", 1)
+    for misses in (4, 1):
+        want = live_stock_state(spark, base, misses, f"{work_dir}/whole-{misses}").collect()
+        assert sorted(resumed.current(misses).collect()) == sorted(want) and len({r.state for r in want}) > 1
+    resumed.process(spark.read.parquet(f"{work_dir}/landing/part-0002.parquet"), 2)  # a batch repeated after a stop
+    assert sorted(resumed.current(1).collect()) == sorted(want)
