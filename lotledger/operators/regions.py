@@ -7,9 +7,12 @@ listing rows. The lookup is broadcast only after its row count is checked.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotledger.functions import text
 from lotledger.operators.sizing import sized_broadcast
 from lotledger.sources.tables import State
 
@@ -110,3 +113,49 @@ SELECT CAST(SUM(CAST(lat AS DECIMAL(24,12))) AS DOUBLE) / CAST(COUNT(lat) AS DOU
        CAST(SUM(CAST(lng AS DECIMAL(24,12))) AS DOUBLE) / CAST(COUNT(lng) AS DOUBLE) AS center_lng
 FROM (SELECT DISTINCT region, lat, lng FROM branch_regions)
 """
+
+
+def stock_rollup(state: State, branch_regions: DataFrame, as_of: dt.date | None, days: int = 30) -> DataFrame:
+    """Stock, its asking value and recent sales by region, branch and brand, with subtotals, in one pass.
+
+    ``level`` is 0 for all cars, then 1 for regions, 2 for their branches and 3 for
+    the brands there. ``days_of_stock`` is how long the stock lasts at the pace of
+    the last ``days`` days. Cars are counted per branch and brand before subtotals
+    are formed from those counts.
+    """
+    recent = F.col("is_sold") & F.col("sold_at").between(F.date_sub(F.lit(as_of), days - 1), F.lit(as_of))
+    status = state.status.filter(~F.col("is_sold") | recent).select("id", "is_sold")
+    prices = state.plans.groupBy("id").agg(F.max("price").alias("price"))
+    cars = state.listings.select("id", "area", text.brand_of(F.col("name")).alias("brand")).join(status, "id").join(prices, "id", "left")
+    counts = cars.groupBy("area", "brand").agg(
+        F.count_if(~F.col("is_sold")).alias("stock"), F.sum(F.when(~F.col("is_sold"), F.col("price"))).alias("value"), F.count_if("is_sold").alias("sold"))
+    placed = with_region(counts.withColumn("branch_name", F.col("area")), branch_regions).withColumnRenamed("branch_name", "area")
+    levels = [[], ["region"], ["region", "area"], ["region", "area", "brand"]]
+    sums = placed.groupingSets([[F.col(c) for c in level] for level in levels], "region", "area", "brand").agg(
+        F.grouping_id().alias("left_out"), F.sum("stock").alias("stock"), F.coalesce(F.sum("value"), F.lit(0)).alias("asking_value"), F.sum("sold").alias("sold"))
+    # Each column left out is a bit of the grouping id: 7, 3, 1 and 0 for levels 0 to 3.
+    level = F.lit(3) - F.bit_count("left_out")
+    return sums.filter("stock is not null").select(
+        level.cast("int").alias("level"), "region", "area", "brand", "stock", "asking_value", "sold",
+        F.try_divide(F.col("stock") * F.lit(days).cast("double"), F.col("sold")).alias("days_of_stock"))
+
+
+STOCK_ROLLUP_SQL = r"""
+WITH d AS (SELECT MAX(sold_at) AS as_of FROM sale_state),
+p AS (SELECT id, MAX(price) AS price FROM plan_state GROUP BY id),
+r AS (SELECT branch, MIN(region) AS region FROM branch_regions WHERE branch IS NOT NULL GROUP BY branch),
+c AS (
+  SELECT COALESCE(r.region, (SELECT MIN(region) FROM branch_regions WHERE branch IS NULL)) AS region, l.area,
+    regexp_extract_all(l.name, '[^\s\pZ\x{0B}\x{85}]+')[1] AS brand, s.is_sold, p.price
+  FROM listing_state l JOIN sale_state s ON s.id = l.id CROSS JOIN d LEFT JOIN p ON p.id = l.id LEFT JOIN r ON r.branch = l.area
+  WHERE NOT s.is_sold OR s.sold_at BETWEEN d.as_of - 29 AND d.as_of
+),
+g AS (
+  SELECT 0 AS level, NULL AS region, NULL AS area, NULL AS brand, is_sold, price FROM c
+  UNION ALL SELECT 1, region, NULL, NULL, is_sold, price FROM c
+  UNION ALL SELECT 2, region, area, NULL, is_sold, price FROM c
+  UNION ALL SELECT 3, region, area, brand, is_sold, price FROM c
+)
+SELECT level, region, area, brand, COUNT(*) FILTER (NOT is_sold) AS stock, COALESCE(SUM(price) FILTER (NOT is_sold), 0)::BIGINT AS asking_value,
+  COUNT(*) FILTER (is_sold) AS sold, CASE WHEN COUNT(*) FILTER (is_sold) > 0 THEN stock * 30.0::DOUBLE / COUNT(*) FILTER (is_sold) END AS days_of_stock
+FROM g GROUP BY level, region, area, brand"""

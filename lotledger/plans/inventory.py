@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotledger import session
-from lotledger.operators import catalog, invariants, kpi, market, prices, regions
+from lotledger.operators import cars, catalog, deals, invariants, kpi, market, pace, prices, regions
 from lotledger.sources import tables
 
 
@@ -184,3 +184,28 @@ def price_estimates(spark: SparkSession, base_dir: str, work_dir: str | None = N
     prices.priced_cars(_state(spark, base_dir)).write.parquet(path)
     session.ensure_checkpoints(spark)
     return prices.price_estimates(spark.read.parquet(path))
+
+
+def best_deals(spark: SparkSession, base_dir: str) -> DataFrame:
+    return deals.best_deals(cars.comparable(_state(spark, base_dir)))
+
+
+def comparable_cars(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
+    session.ensure_checkpoints(spark)
+    return deals.comparable_cars(cars.comparable(_state(spark, base_dir)), k)
+
+
+def sale_hazard(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    state = _state(spark, base_dir)
+    session.ensure_checkpoints(spark)
+    # Every step of the fit reads the times.
+    return pace.sale_hazard(pace.time_to_sale(cars.comparable(state), _as_of(state, as_of)).checkpoint())
+
+
+def sales_change_points(spark: SparkSession, base_dir: str, penalty: float | None = None) -> DataFrame:
+    return pace.sales_change_points(_state(spark, base_dir), penalty)
+
+
+def stock_rollup(spark: SparkSession, base_dir: str, as_of=None, days: int = 30) -> DataFrame:
+    state = _state(spark, base_dir)
+    return regions.stock_rollup(state, tables.read_branch_regions(spark, base_dir), _as_of(state, as_of), days)
