@@ -13,14 +13,17 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lotledger import session
-from lotledger.operators import crawls, market, replay, stage, versions
+from lotledger.operators import crawls, distinct_cars, market, replay, stage, versions
 from lotledger.sources import sinks, tables
 from lotledger.sources.state_history import StateHistory
 from lotledger.sources.state_store import StateStore
 from lotledger.sources.tables import State
 
+DAY_SKETCH = T.StructType([T.StructField("day", T.DateType()), T.StructField("sketch", T.BinaryType())])
+
 
 @dataclass
 class History:
@@ -124,3 +127,19 @@ def crawl_health(spark: SparkSession, base_dir: str, min_share: float = 0.5) ->
 def price_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Asking-price changes of each listing between its consecutive accepted crawls."""
     return market.price_changes(stage.stage_snapshots(tables.read_crawled_cars(spark, base_dir)).accepted())
+
+
+def summarize_days(crawled: DataFrame, root: str) -> None:
+    """Stores a sketch of the cars of each crawled day, in place of an earlier one of that day; other days stay as they are."""
+    sinks.replace_slots(distinct_cars.daily_sketches(crawled), root, "day")
+
+
+def cars_by_period(spark: SparkSession, root: str) -> DataFrame:
+    """Different cars between any two of the stored days, from their sketches alone."""
+    return distinct_cars.distinct_cars(sinks.current_slots(spark, root, "day", DAY_SKETCH))
+
+
+def distinct_cars_by_period(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
+    root = f"{work_dir or session.run_dir(spark, 'distinct-cars')}/days"
+    summarize_days(tables.read_crawled_cars(spark, base_dir), root)
+    return cars_by_period(spark, root)

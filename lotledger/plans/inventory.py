@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotledger import session
-from lotledger.operators import cars, catalog, deals, invariants, kpi, market, pace, prices, regions
+from lotledger.operators import cars, catalog, deals, invariants, kpi, market, name_variants, pace, prices, regions
 from lotledger.sources import tables
 
 
@@ -209,3 +209,7 @@ def sales_change_points(spark: SparkSession, base_dir: str, penalty: float | Non
 def stock_rollup(spark: SparkSession, base_dir: str, as_of=None, days: int = 30) -> DataFrame:
     state = _state(spark, base_dir)
     return regions.stock_rollup(state, tables.read_branch_regions(spark, base_dir), _as_of(state, as_of), days)
+
+
+def model_name_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    return name_variants.model_name_variants(_state(spark, base_dir))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from lotledger import session
 from lotledger.functions import dates
 from lotledger.operators import clean, merge, stage
-from lotledger.sources import sinks, tables
+from lotledger.sources import crawl_files, sinks, tables
 from lotledger.sources.state_store import StateStore
 from lotledger.sources.tables import State
 
@@ -272,3 +272,10 @@ def staging_bulk_load(spark: SparkSession, base_dir: str, work_dir: str | None =
     report = sinks.staging_bulk_load(stage.stage_snapshots(crawled).accepted(), out, crawled.select("snapshot_id"))
     log.info("staged %d rows in %.1fs", report.rows, report.seconds)
     return sinks.read_staging(spark, out)
+
+
+def snapshot_scan(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Crawls written as JSON and CSV files, and loaded from them as one table."""
+    root = f"{work_dir or session.run_dir(spark, 'crawl-files')}/crawls"
+    crawl_files.write_crawl_files(_crawled(spark, base_dir), root)
+    return crawl_files.read_crawl_files(spark, root)

@@ -8,8 +8,9 @@ from __future__ import annotations
 
 import pytest
 
-from lotledger.operators import catalog, clean, extract, invariants, kpi, market, merge, regions, replay, sale_states, stage
+from lotledger.operators import catalog, clean, deals, extract, invariants, kpi, market, merge, regions, replay, sale_states, stage
 from lotledger.plans import history, inventory, pages, snapshots
+from lotledger.sources import crawl_files
 from lotledger.streaming import live_stock
 from tests.conftest import data_dir, duck, rows
 
@@ -42,6 +43,9 @@ CASES = [
     (inventory.stock_by_region, regions.STOCK_BY_REGION_SQL),
     (inventory.region_map_points, regions.REGION_MAP_POINTS_SQL),
     (inventory.map_center, regions.MAP_CENTER_SQL),
+    (inventory.stock_rollup, regions.STOCK_ROLLUP_SQL),
+    (inventory.best_deals, deals.BEST_DEALS_SQL),
+    (inventory.comparable_cars, deals.COMPARABLE_CARS_SQL),
     (inventory.state_invariants, invariants.STATE_INVARIANTS_SQL),
     (snapshots.duplicate_count, clean.DUPLICATE_COUNT_SQL),
     (snapshots.drop_duplicate_rows, clean.DROP_DUPLICATE_ROWS_SQL),
@@ -54,6 +58,7 @@ CASES = [
     (snapshots.stage_snapshot, stage.STAGE_SNAPSHOT_SQL),
     (snapshots.load_crawled_snapshots, stage.LOAD_CRAWLED_SNAPSHOTS_SQL),
     (snapshots.staging_bulk_load, stage.STAGING_BULK_LOAD_SQL),
+    (snapshots.snapshot_scan, crawl_files.SNAPSHOT_SCAN_SQL),
     (snapshots.snapshot_archive_csv, clean.SNAPSHOT_ARCHIVE_CSV_SQL),
     (snapshots.upsert_listings, MERGE_SQL["upsert_listings"]),
     (snapshots.prune_stale_plans, MERGE_SQL["prune_stale_plans"]),
