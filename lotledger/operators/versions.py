@@ -11,9 +11,13 @@ from the same per-id presence rows as the replay, with windows keyed by id.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from lotledger import schemas
 from lotledger.operators.merge import PLAN_COLUMNS
 from lotledger.operators.replay import Replay
 from lotledger.schemas import LISTING_ATTRS
@@ -91,3 +95,37 @@ def rows_per_version(intervals: DataFrame, slots: DataFrame, name: str) -> DataF
     # One row per slot ordinal: a few thousand rows, so an unpartitioned running sum is cheap.
     running = F.sum("d").over(Window.orderBy("k").rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return deltas.select("k", running.cast("bigint").alias(name))
+
+
+#: Tables of the state with their keys, as a feed names them.
+KEYS = {"listings": ["id"], "plans": ["id", "pc_type"], "status": ["id"]}
+VALUES = {f.name: f for table in (schemas.LISTINGS, schemas.PLANS, schemas.STATUS) for f in table if f.name not in ("id", "pc_type")}
+FEED = T.StructType([schemas.CRAWLED_CARS["snapshot_id"], T.StructField("table_name", T.StringType()), T.StructField("op", T.StringType()),
+                     schemas.PLANS["id"], schemas.PLANS["pc_type"], *VALUES.values()])
+
+
+def change_feed(intervals: dict[str, DataFrame], slots: DataFrame) -> DataFrame:
+    """Every row that a snapshot inserts, updates or deletes, from the validity intervals of each table.
+
+    A version that follows on another of its key without a gap is an update, or
+    no change if the values are the same. After a gap it is an insert. A version
+    that ends with none following on it is a delete, whose values are null.
+    """
+    events = []
+    for name, versions in intervals.items():
+        key = KEYS[name]
+        values = [c for c in versions.columns if c not in (*key, "valid_from", "valid_to")]
+        by_time = Window.partitionBy(*key).orderBy("valid_from")
+        row = F.struct(*values)
+        versions = versions.withColumns({
+            "follows": F.coalesce(F.lag("valid_to").over(by_time) == F.col("valid_from"), F.lit(False)),
+            "same": F.lag(row).over(by_time).eqNullSafe(row),
+            "goes_on": F.coalesce(F.lead("valid_from").over(by_time) == F.col("valid_to"), F.lit(False))})
+        # Versions from ordinal 0 on are the state before the first snapshot.
+        written = versions.filter((F.col("valid_from") > 0) & ~(F.col("follows") & F.col("same"))).select(
+            F.col("valid_from").alias("k"), F.when(F.col("follows"), "update").otherwise("insert").alias("op"), *key, *values)
+        deleted = versions.filter(F.col("valid_to").isNotNull() & ~F.col("goes_on")).select(
+            F.col("valid_to").alias("k"), F.lit("delete").alias("op"), *key)
+        events.append(written.unionByName(deleted, allowMissingColumns=True).withColumn("table_name", F.lit(name)))
+    changes = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), events)
+    return changes.join(slots.select("k", "snapshot_id"), "k").select(*FEED.names)

@@ -89,19 +89,39 @@ def weekly_sales_history(spark: SparkSession, base_dir: str) -> DataFrame:
 def publish_versions(spark: SparkSession, crawled: DataFrame, initial: State, root: str) -> StateHistory:
     """Publishes the state after every accepted slot as interval tables plus markers."""
     h = replay_crawls(crawled, initial, cache=True)
-    r = h.replay
-    staged_k = h.staging.staged.join(r.slots.select("snapshot_id", "k"), "snapshot_id")
     history = StateHistory(spark, root)
-    history.publish(
-        r.slots,
-        versions.listing_intervals(staged_k, initial),
-        versions.plan_intervals(staged_k, initial),
-        versions.status_intervals(r, initial),
-    )
+    history.publish(h.replay.slots, **_intervals(h, initial))
     h.unpersist()
     return history
 
 
+def _intervals(h: History, initial: State) -> dict[str, DataFrame]:
+    staged_k = h.staging.staged.join(h.replay.slots.select("snapshot_id", "k"), "snapshot_id")
+    return {
+        "listings": versions.listing_intervals(staged_k, initial),
+        "plans": versions.plan_intervals(staged_k, initial),
+        "status": versions.status_intervals(h.replay, initial),
+    }
+
+
+def write_change_feed(crawled: DataFrame, initial: State, root: str) -> None:
+    """Stores what each accepted snapshot changes, by snapshot; those written before are replaced, so that no change is there twice."""
+    h = replay_crawls(crawled, initial, cache=True)
+    sinks.replace_slots(versions.change_feed(_intervals(h, initial), h.replay.slots), root, "snapshot_id", crawled.select("snapshot_id"))
+    h.unpersist()
+
+
+def read_change_feed(spark: SparkSession, root: str) -> DataFrame:
+    return sinks.current_slots(spark, root, "snapshot_id", versions.FEED)
+
+
+def state_change_feed(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The listing, plan and status rows that each crawl changes, written as a table and read back."""
+    root = f"{work_dir or session.run_dir(spark, 'feed')}/changes"
+    write_change_feed(tables.read_crawled_cars(spark, base_dir), tables.read_state(spark, base_dir), root)
+    return read_change_feed(spark, root)
+
+
 def publish_state_version(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
     """One row per published version with the row counts of its three tables, read back."""
     root = f"{work_dir or session.run_dir(spark, 'versions')}/history"
