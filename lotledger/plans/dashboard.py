@@ -75,8 +75,8 @@ def pages_to_dashboard(spark: SparkSession, base_dir: str, work_dir: str | None
     """
     work = work_dir or session.run_dir(spark, "end-to-end")
     ing = page_jobs.ingest_pages(spark, tables.read_result_pages(spark, base_dir), f"{work}/ingest")
-    crawled = stage.stage_snapshots(tables.read_crawled_cars(spark, base_dir)).staged
-    paged = stage.stage_snapshots(ing.clean.drop("attempt")).staged
+    crawled = stage.stage_snapshots(tables.read_crawled_cars(spark, base_dir)).accepted()
+    paged = stage.stage_snapshots(ing.clean.drop("attempt")).accepted()
     both = crawled.withColumn("phase", F.lit(0)).unionByName(paged.withColumn("phase", F.lit(1)))
     both = both.persist(StorageLevel.MEMORY_AND_DISK)
     r = replay.replay(tables.read_state(spark, base_dir), both).cache()

@@ -116,8 +116,10 @@ def ingest_pages(spark: SparkSession, pages: DataFrame, work_dir: str,
     )
 
 
-def ingest_result_pages(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
-    res = ingest_pages(spark, tables.read_result_pages(spark, base_dir), work_dir or session.run_dir(spark, "ingest"))
+def ingest_result_pages(spark: SparkSession, base_dir: str, work_dir: str | None = None, partitions: int | None = None) -> DataFrame:
+    """Clean rows of every usable crawl slot. ``partitions`` deals pages kept in one unsplittable file over so many tasks."""
+    pages = tables.read_result_pages(spark, base_dir, partitions)
+    res = ingest_pages(spark, pages, work_dir or session.run_dir(spark, "ingest"))
     return res.clean
 
 

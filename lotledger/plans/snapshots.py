@@ -176,9 +176,11 @@ def merged_state(state: State, staged: DataFrame, as_of) -> State:
 
 
 def apply_one(crawled: DataFrame, state: State, store: StateStore, snapshot_id: int | None = None,
-              one: OneSnapshot | None = None) -> State:
+              one: OneSnapshot | None = None, base: int | None = None) -> State:
     """Merges one slot into ``state`` and publishes the result as version ``snapshot_id``.
 
+    Where ``state`` is version ``base`` of the store, only the rows that the slot changes are written.
+
     Raises SnapshotRejected before anything is written when the slot has an
     unreadable offer or conflicting rows, so the published state is untouched.
     """
@@ -186,7 +188,7 @@ def apply_one(crawled: DataFrame, state: State, store: StateStore, snapshot_id:
         one = one_snapshot(crawled, snapshot_id, cache=True)
     try:
         one.stage.require_accepted()
-        store.publish(merged_state(state, one.stage.staged, one.as_of), one.snapshot_id, one.snapshot_id)
+        store.publish(merged_state(state, one.stage.staged, one.as_of), one.snapshot_id, one.snapshot_id, base)
     finally:
         one.stage.staged.unpersist()
     return store.read(one.snapshot_id)

@@ -7,6 +7,11 @@ Layout under ``root``::
     status/version=<v>/part-*.parquet
     _published/version=<v>/part-*.json    one row: version, snapshot_id, row counts
 
+A version that builds on another holds only the rows that differ from it, with a
+mark for rows that are gone. Its marker lists the versions that make it up, its
+layers, and readers take each row from the newest of them. After ``MOST_LAYERS`` a
+version is written in full again, so that reading stays cheap.
+
 A version's three tables are written first, each into its own partition with
 dynamic partition overwrite (a retried write replaces only that version).
 The marker row is written last. Readers list only marked versions and take
@@ -35,9 +40,15 @@ MARKER = T.StructType([
     T.StructField("plan_rows", T.LongType()),
     T.StructField("status_rows", T.LongType()),
     T.StructField("published_at", T.TimestampType()),
+    T.StructField("layers", T.ArrayType(T.LongType())),
 ])
 
 _TABLES = {"listings": schemas.LISTINGS, "plans": schemas.PLANS, "status": schemas.STATUS}
+_KEYS = {"listings": ["id"], "plans": ["id", "pc_type"], "status": ["id"]}
+#: Versions that a reader merges at most.
+MOST_LAYERS = 20
+#: What a stored row does to the number of rows: 1 if it is new, 0 if it replaces one, -1 if it says that one is gone.
+CHANGE = T.StructField("change", T.IntegerType())
 
 
 def _with_version(schema: T.StructType) -> T.StructType:
@@ -51,6 +62,15 @@ class Published:
     listing_rows: int
     plan_rows: int
     status_rows: int
+    layers: list[int]
+
+
+def changed_rows(before: DataFrame, after: DataFrame, key: list[str]) -> DataFrame:
+    """Rows of ``after`` that are new or differ from those of ``before``, and rows that are gone, with their ``change``."""
+    values = [c for c in after.columns if c not in key]
+    rows = before.select(*key, F.struct(*values).alias("old")).join(after.select(*key, F.struct(*values).alias("new")), key, "full_outer")
+    change = F.when(F.col("old").isNull(), 1).when(F.col("new").isNull(), -1).otherwise(0)
+    return rows.filter(~F.col("old").eqNullSafe(F.col("new"))).select(*key, "new.*", change.alias("change")).select(*after.columns, "change")
 
 
 class StateStore:
@@ -72,59 +92,80 @@ class StateStore:
     def published(self) -> list[Published]:
         """Published versions in version order; one row per version (small metadata)."""
         rows = self._marker_rows().dropDuplicates(["version"]).orderBy("version").collect()
-        return [
-            Published(r["version"], r["snapshot_id"], r["listing_rows"], r["plan_rows"], r["status_rows"])
-            for r in rows
-        ]
+        return [self._published(r) for r in rows]
+
+    @staticmethod
+    def _published(row) -> Published:
+        return Published(row["version"], row["snapshot_id"], row["listing_rows"], row["plan_rows"], row["status_rows"], row["layers"])
 
     def latest(self) -> Published | None:
         row = self._marker_rows().orderBy(F.col("version").desc()).first()
-        if row is None:
-            return None
-        return Published(row["version"], row["snapshot_id"], row["listing_rows"], row["plan_rows"], row["status_rows"])
+        return None if row is None else self._published(row)
+
+    def find(self, version: int) -> Published | None:
+        row = self._marker_rows().filter(F.col("version") == F.lit(version)).first()
+        return None if row is None else self._published(row)
 
     def is_published(self, version: int) -> bool:
         return self._marker_rows().filter(F.col("version") == F.lit(version)).limit(1).count() > 0
 
+    def _stored(self, name: str) -> DataFrame:
+        schema = T.StructType([*_TABLES[name].fields, CHANGE])
+        return self.spark.read.schema(_with_version(schema)).parquet(self._path(name))
+
+    def _table(self, name: str, layers: list[int]) -> DataFrame:
+        """One table as its layers make it up, given from the oldest on."""
+        columns = _TABLES[name].names
+        rows = self._stored(name).filter(F.col("version").isin(layers))
+        if len(layers) == 1:
+            return rows.select(*columns)
+        age = F.array_position(F.array(*[F.lit(v).cast("long") for v in layers]), F.col("version"))
+        newest = rows.groupBy(*_KEYS[name]).agg(F.max_by(F.struct(*columns, "change"), age).alias("row"))
+        return newest.filter("row.change >= 0").select(*[f"row.{c}" for c in columns])
+
     def read(self, version: int | None = None) -> State | None:
         """The given version, or the newest published one; None when nothing is published."""
-        if version is None:
-            latest = self.latest()
-            if latest is None:
-                return None
-            version = latest.version
-        tables = {}
-        for name, schema in _TABLES.items():
-            df = self.spark.read.schema(_with_version(schema)).parquet(self._path(name))
-            tables[name] = df.filter(F.col("version") == F.lit(version)).drop("version")
-        return State(tables["listings"], tables["plans"], tables["status"])
-
-    def publish(self, state: State, version: int, snapshot_id: int | None = None) -> Published:
-        """Writes the three tables of ``version``, then its marker; a published version is kept as is."""
-        if self.is_published(version):
-            return next(p for p in self.published() if p.version == version)
+        found = self.latest() if version is None else self.find(version)
+        if found is None:
+            return None
+        return State(*[self._table(name, found.layers) for name in _TABLES])
+
+    def publish(self, state: State, version: int, snapshot_id: int | None = None, base: int | None = None) -> Published:
+        """Writes the three tables of ``version``, then its marker; a published version is kept as is.
+
+        With ``base``, an earlier version, only rows that differ from it are written.
+        """
+        known = self.find(version)
+        if known is not None:
+            return known
+        before = None if base is None else self.find(base)
+        if before is not None and len(before.layers) >= MOST_LAYERS:
+            before = None
         for name, df in (("listings", state.listings), ("plans", state.plans), ("status", state.status)):
-            cols = [f.name for f in _TABLES[name].fields]
-            out = df.select(*cols).withColumn("version", F.lit(version).cast("long"))
+            rows = df.select(*_TABLES[name].names)
+            rows = rows.withColumn("change", F.lit(1)) if before is None else changed_rows(self._table(name, before.layers), rows, _KEYS[name])
             (
-                out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                rows.withColumn("version", F.lit(version).cast("long")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                 .partitionBy("version").parquet(self._path(name))
             )
         # Row counts of what storage now holds for this version, in one job.
         per_table = None
-        for name, schema in _TABLES.items():
-            written = self.spark.read.schema(_with_version(schema)).parquet(self._path(name))
-            n = written.filter(F.col("version") == F.lit(version)).agg(F.count(F.lit(1)).alias("n"))
+        for name in _TABLES:
+            n = self._stored(name).filter(F.col("version") == F.lit(version)).agg(F.coalesce(F.sum("change"), F.lit(0)).alias("n"))
             n = n.select(F.lit(name).alias("t"), "n")
             per_table = n if per_table is None else per_table.unionByName(n)
         counts = {r["t"]: r["n"] for r in per_table.collect()}
+        if before is not None:
+            counts = {"listings": counts["listings"] + before.listing_rows, "plans": counts["plans"] + before.plan_rows,
+                      "status": counts["status"] + before.status_rows}
+        layers = [*([] if before is None else before.layers), version]
         marker = self.spark.createDataFrame(
             [(snapshot_id, counts["listings"], counts["plans"], counts["status"],
-              dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), version)],
+              dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), layers, version)],
             _with_version(T.StructType(MARKER.fields[1:])),
         )
         (
             marker.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("version").json(self._path("_published"))
         )
-        return Published(version, snapshot_id, counts["listings"], counts["plans"], counts["status"])
+        return Published(version, snapshot_id, counts["listings"], counts["plans"], counts["status"], layers)

@@ -11,7 +11,8 @@ Rows arrive through a file stream in landing order. Each micro-batch:
    changed slot. When a slot lands late, this rolls back to the state before
    it, so slots are always applied in snapshot_id order;
 4. replays every landed slot after the base in one closed-form pass and
-   publishes the result as a new version of all three tables.
+   publishes the result as a new version of all three tables, of which only
+   the rows that differ from the base are written.
 
 The stream's checkpoint records which files were read; the published
 versions and a small landing log (slot, batch) record what was applied. A
@@ -102,11 +103,11 @@ class SnapshotStream:
         base_slot = 0 if base is None else base.snapshot_id
         after = landed.filter(F.col("snapshot_id") > F.lit(base_slot))
         # The three published tables all read the staged rows and the replay's presence rows.
-        staged = stage.stage_snapshots(after.drop("batch")).staged.persist(StorageLevel.MEMORY_AND_DISK)
+        staged = stage.stage_snapshots(after.drop("batch")).accepted().persist(StorageLevel.MEMORY_AND_DISK)
         r = replay.replay(base_state, staged).cache()
         last = landed.agg(F.max("snapshot_id").alias("s")).first()["s"]
         try:
-            self.store.publish(r.state, version, last)
+            self.store.publish(r.state, version, last, None if base is None else base.version)
         finally:
             r.release()
             staged.unpersist()

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from lotledger import schemas
 from lotledger.operators import clean, stage
 from lotledger.plans import history, snapshots
-from lotledger.sources import sinks, tables
+from lotledger.sources import sinks, state_store, tables
 from lotledger.sources.state_history import StateHistory
 from lotledger.sources.state_store import StateStore
+from lotledger.sources.tables import State
 from tests.conftest import data_dir
 from tests.stepwise import fold
 
@@ -78,6 +79,34 @@ def test_interrupted_publish_leaves_previous_version(spark, work_dir):
     assert [p.version for p in store.published()] == [1, 2]
 
 
+def test_a_version_stores_only_what_changed(spark, work_dir, monkeypatch):
+    """Ten cars sold, five renamed, one plan dropped and one car added, several times over, on the stored tables."""
+    monkeypatch.setattr(state_store, "MOST_LAYERS", 4)
+    state = tables.read_state(spark, data_dir("sf0.001"))
+    store = StateStore(spark, f"{work_dir}/state")
+    store.publish(state, 1, 1)
+    ids = [r.id for r in state.status.orderBy("id").collect()]
+    for version in range(2, 7):
+        before = store.read(version - 1)
+        some = ids[version * 2 : version * 2 + 10]
+        new = State(
+            before.listings.withColumn("name", F.when(F.col("id").isin(some[:5]), f"name {version}").otherwise(F.col("name")))
+            .unionByName(before.listings.limit(1).withColumn("id", F.lit(-version).cast("long"))),
+            before.plans.filter(F.col("id") != ids[-version]),
+            before.status.withColumn("crawled_at", F.when(F.col("id").isin(some), dt.date(2027, 1, version)).otherwise(F.col("crawled_at"))))
+        want = [sorted(t.collect()) for t in (new.listings, new.plans, new.status)]
+        store.publish(new, version, version, version - 1)
+        written = [spark.read.parquet(f"{work_dir}/state/{t}/version={version}").count() for t in ("listings", "plans", "status")]
+        if version < 5:
+            assert written == [6, len(before.plans.filter(F.col("id") == ids[-version]).collect()), 10]
+        else:  # after four layers a version is whole again
+            assert (written[2] == len(ids)) == (version == 5)
+        got = store.read(version)
+        assert [sorted(t.collect()) for t in (got.listings, got.plans, got.status)] == want
+        found = store.latest()
+        assert [found.listing_rows, found.plan_rows, found.status_rows] == [len(w) for w in want]
+
+
 def test_history_reads_any_version(spark, work_dir):
     base = data_dir("sf0.001")
     crawled = tables.read_crawled_cars(spark, base)
