@@ -3,7 +3,9 @@
 A k-mer of a text's UTF-8 bytes is a closed syncmer if the smallest of its inner
 s-mers, by hash, lies at its first or last place. That depends on the k-mer
 alone, so an edit changes only the anchors it touches, wherever they move. A
-fingerprint keeps the anchors with the smallest hashes, in text order.
+fingerprint keeps every anchor with a hash below a fixed limit, one in sixteen, in
+text order, so that it grows with the text and a passage of some fifty words shows
+wherever it stands. Short texts keep their smallest hashes instead.
 """
 
 from __future__ import annotations
@@ -21,8 +23,8 @@ from lotledger.llm.tokens import BLOCK, mix, running_sums, utf8_rows
 
 #: Length of anchors and of their inner stretches, in bytes.
 K, S = 16, 6
-#: Anchors in a fingerprint, and hex digits of each.
-ANCHORS, DIGITS = 64, 8
+#: Least anchors in a fingerprint if the text has them, the hash up to which all are kept, and hex digits of each.
+ANCHORS, LIMIT, DIGITS = 64, (1 << 28) - 1, 8
 
 
 def _syncmers(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -45,7 +47,7 @@ def _whole(text: np.ndarray) -> str:
 
 
 def fingerprint_text(text: np.ndarray) -> str:
-    """Fingerprint of one text: up to ``ANCHORS`` distinct anchors in text order, in hex; empty for an empty text."""
+    """Fingerprint of one text: distinct anchors in text order, in hex; empty for an empty text."""
     if not len(text):
         return ""
     if len(text) < K:  # too short for an anchor: the text itself is one
@@ -58,12 +60,18 @@ def fingerprint_text(text: np.ndarray) -> str:
         if best is not None:
             found, places = np.concatenate((best, found)), np.concatenate((at, places))
         found, first = np.unique(found, return_index=True)
-        best, at = found[:ANCHORS], places[first[:ANCHORS]]
+        kept = max(ANCHORS, int(np.searchsorted(found, LIMIT, "right")))
+        best, at = found[:kept], places[first[:kept]]
     if not len(best):
         return _whole(text)
     return best[np.argsort(at, kind="stable")].astype(">u4").tobytes().hex()
 
 
+def _reach(anchors: list[str]) -> str:
+    """The greatest hash up to which a fingerprint holds all anchors of its text."""
+    return "g" if len(anchors) < ANCHORS else max(*anchors, format(LIMIT, "08x"))
+
+
 def compare(a: str, b: str) -> float:
     """Likeness of two fingerprints, 0 to 1: the share of text the two have in common, in the same order.
 
@@ -76,7 +84,7 @@ def compare(a: str, b: str) -> float:
     y = [b[i : i + DIGITS] for i in range(0, len(b), DIGITS)]
     if not x or not y:
         return 0.0
-    limit = min(max(v) for v in (x, y) if len(v) == ANCHORS) if ANCHORS in (len(x), len(y)) else "g"
+    limit = min(_reach(x), _reach(y))
     x, y = [v for v in x if v <= limit], [v for v in y if v <= limit]
     place = {v: i for i, v in enumerate(y)}
     ends: list[int] = []

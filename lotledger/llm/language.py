@@ -18,10 +18,8 @@ from pyspark.sql import functions as F
 
 from lotledger.llm.tokens import utf8_rows
 
-#: Documents sampled per language, characters taken of each, and bytes of a dictionary.
+#: Documents sampled per language, characters in a stretch taken of each, and bytes of a dictionary.
 FIT_DOCS, FIT_CHARS, DICTIONARY = 200, 1_000, 64_000
-#: Most languages that can be told apart, the most frequent first.
-LANGUAGES = 256
 #: Bytes compressed at once, so that a long text cannot become its own dictionary.
 STRETCH = 4_096
 #: Documents per language on which margins are measured, and how many of a length tell what is usual.
@@ -75,7 +73,7 @@ def _drawn(docs: DataFrame, most: int, lang_col: str, text_col: str) -> tuple[li
     """
     docs = docs.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).filter("lang is not null and length(text) > 0")
     found = (docs.groupBy("lang").agg(F.count("*").alias("n"), F.approx_count_distinct("text").alias("texts"))
-             .orderBy(F.col("n").desc(), "lang").limit(LANGUAGES).collect())
+             .orderBy(F.col("n").desc(), "lang").collect())
     share = F.create_map(*[F.lit(x) for r in found for x in (r.lang, min(1.0, most / max(1, r.texts)))]) if found else None
     rows = docs.withColumn("order", F.xxhash64("text"))
     draw = F.pmod("order", F.lit(1 << 30)) / F.lit(float(1 << 30))
@@ -84,9 +82,14 @@ def _drawn(docs: DataFrame, most: int, lang_col: str, text_col: str) -> tuple[li
 
 
 def fit_languages(docs: DataFrame, lang_col: str = "lang", text_col: str = "text") -> LanguageModel:
-    """Learns a dictionary per language from about ``FIT_DOCS`` different texts of each."""
+    """Learns a dictionary per language from about ``FIT_DOCS`` different texts of each.
+
+    A dictionary has room for a stretch of each text. It starts anywhere in the text,
+    as the text's hash says, since openings are often boilerplate.
+    """
     names, drawn = _drawn(docs, FIT_DOCS, lang_col, text_col)
-    rows = (drawn.select("lang", F.substring("text", 1, FIT_CHARS).alias("text"), "order")
+    start = F.pmod("order", F.greatest(F.length("text") - FIT_CHARS, F.lit(0)) + 1) + 1
+    rows = (drawn.select("lang", F.substring("text", start.cast("int"), F.lit(FIT_CHARS)).alias("text"), "order")
             .toArrow().sort_by([("lang", "ascending"), ("order", "ascending"), ("text", "ascending")]).to_pylist())
     held: dict[str, list[bytes]] = {}
     for r in rows:

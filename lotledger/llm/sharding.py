@@ -57,10 +57,30 @@ def shard_documents(docs: DataFrame, max_bytes: int, id_col: str = "doc_id", tex
 
 
 def _directory(rows: DataFrame, done: int, depth: int, max_bytes: int) -> DataFrame:
-    """The depth at which each cell (a prefix of ``depth`` bits) first fits the limit; cells that never do are left out."""
+    """The depth at which each cell (a prefix of ``depth`` bits) first fits the limit; cells that never do are left out.
+
+    Sizes are summed up for every shorter prefix. A prefix that fits while the one
+    above it doesn't is a shard, and stands for all cells that begin with it.
+    """
     cells = rows.groupBy("cell").agg(F.sum("n_bytes").alias("n_bytes"), F.count("*").alias("n"))
     shorter = cells.withColumn("depth", F.explode(F.sequence(F.lit(done), F.lit(depth)))).withColumn(
         "prefix", F.expr(f"shiftright(cell, {depth} - depth)"))
-    fits = shorter.groupBy("depth", "prefix").agg(
-        F.collect_list("cell").alias("cells"), F.sum("n_bytes").alias("n_bytes"), F.sum("n").alias("n")).filter(f"n_bytes <= {int(max_bytes)} or n = 1")
-    return fits.select("depth", F.explode("cells").alias("cell")).groupBy("cell").agg(F.min("depth").alias("depth"))
+    fits = shorter.groupBy("depth", "prefix").agg(F.sum("n_bytes").alias("n_bytes"), F.sum("n").alias("n")).filter(
+        f"n_bytes <= {int(max_bytes)} or n = 1").select("depth", "prefix")
+    below = fits.select((F.col("depth") + 1).alias("depth"), F.explode(F.array(F.col("prefix") * 2, F.col("prefix") * 2 + 1)).alias("prefix"))
+    first = F.expr(f"shiftleft(prefix, {depth} - depth)")
+    last = F.expr(f"shiftleft(prefix + 1, {depth} - depth) - 1")
+    return fits.join(below, ["depth", "prefix"], "left_anti").select("depth", F.explode(F.sequence(first, last)).alias("cell"))
+
+
+def write_shards(docs: DataFrame, path: str, max_bytes: int, text_col: str = "text") -> None:
+    """Writes whole rows below ``path``, one folder ``shard=<name>`` per shard of at most ``max_bytes`` of text.
+
+    Rows are numbered in a stored copy first, so that repeated rows and ids keep
+    apart. Each is then sent once, to the task that writes its shard.
+    """
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("_row"), F.struct(*docs.columns).alias("_values")), "numbered")
+    sizes = rows.select("_row", F.col("_values")[text_col].alias("_text"))
+    placed = shard_documents(sizes, max_bytes, "_row", "_text").select("_row", "shard")
+    whole = rows.join(placed, "_row").select("shard", "_values.*")
+    whole.hint("rebalance", "shard").write.partitionBy("shard").parquet(path)

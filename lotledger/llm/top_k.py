@@ -1,10 +1,10 @@
 """Exact search for the highest inner products, by term-at-a-time accumulation.
 
-Vectors are treated as sparse rows of integer weights. Candidates are held in
-blocks as postings: for each dimension, the rows with a weight there. A query
-goes through its own dimensions, adds weight times posting to one dense array
-of scores per block, and the best of the array are selected. The best of all
-blocks are merged.
+Vectors are treated as sparse rows of integer weights. A task holds its candidates
+a batch at a time as postings: for each dimension, the rows with a weight there. A
+query goes through its own dimensions, adds weight times posting to one dense array
+of scores per batch, and the best of the array are selected. They are merged with
+those of earlier batches, and at last with those of other tasks.
 """
 
 from __future__ import annotations
@@ -16,61 +16,53 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Rows in a block of candidates and in a block of queries, on average.
-CANDIDATES, QUERIES = 4096, 1024
+from lotledger.llm.storage import stored
+from lotledger.llm.vectors import matrix
 
-_OUT = "query_id bigint, id bigint, score bigint"
+#: Queries that one pass over the candidates answers, on average; they are sent to every task.
+QUERIES = 16_384
 
+_OUT = "query_id bigint, id bigint, score bigint"
 
-def _blocks(rows: DataFrame, size: int) -> tuple[DataFrame, int]:
-    """Rows (id, weights) packed into blocks of about ``size`` rows; a repeated id counts once."""
-    rows = rows.filter("id is not null and weights is not null").groupBy("id").agg(F.min("weights").alias("weights"))
-    n = max(1, -(-rows.count() // size))
-    block = F.pmod(F.xxhash64("id"), F.lit(n)).alias("block")
-    return rows.groupBy(block).agg(F.collect_list(F.struct("id", "weights")).alias("rows")), n
 
+def _once(rows: DataFrame) -> DataFrame:
+    """Rows with an id and weights, a repeated id once."""
+    return rows.filter("id is not null and weights is not null").groupBy("id").agg(F.min("weights").alias("weights"))
 
-def _dense(rows: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Ids in ascending order, and their weights as a matrix; shorter rows are 0 beyond their end."""
-    ids = rows.field("id").to_numpy()
-    lists = rows.field("weights")
-    lengths = np.diff(lists.offsets.to_numpy())
-    width = max(int(lengths.max(initial=0)), 1)
-    out = np.zeros((len(ids), width), np.int64)
-    out[np.arange(width) < lengths[:, None]] = lists.flatten().to_numpy()
-    order = np.argsort(ids)
-    return ids[order], out[order]
 
+def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
+    """Places of the k highest scores; of equal ones those of smaller ids."""
+    if len(scores) <= k:
+        return np.arange(len(scores))
+    least = np.partition(scores, len(scores) - k)[len(scores) - k]
+    above, equal = np.flatnonzero(scores > least), np.flatnonzero(scores == least)
+    return np.concatenate((above, equal[np.argsort(ids[equal], kind="stable")[: k - len(above)]]))
 
-def _score(k: int):
-    def best(ids: np.ndarray, scores: np.ndarray) -> np.ndarray:
-        """Places of the k highest scores; ids ascend, so the first of equal scores are the smaller ids."""
-        if len(scores) <= k:
-            return np.arange(len(scores))
-        least = np.partition(scores, len(scores) - k)[len(scores) - k]
-        above = np.flatnonzero(scores > least)
-        return np.concatenate((above, np.flatnonzero(scores == least)[: k - len(above)]))
 
+def _search(queries: pa.Table, width: int, k: int):
+    """Task that finds the best of its candidates for every query."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = queries.column("id").to_numpy()
+        weights = matrix(queries.column("weights").combine_chunks(), width)
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))] * len(wanted)
         for batch in batches:
-            for i in range(batch.num_rows):
-                ids, weights = _dense(batch.column(0)[i].values)
-                queries, wanted = _dense(batch.column(1)[i].values)
-                postings = []
-                for column in weights.T:
-                    rows = np.flatnonzero(column)
-                    postings.append((slice(None), np.ascontiguousarray(column)) if 2 * len(rows) > len(ids) else (rows, column[rows]))
-                found = []
-                for query, row in zip(queries, wanted, strict=True):
-                    scores = np.zeros(len(ids), np.int64)
-                    for d in np.flatnonzero(row[: len(postings)]):
-                        rows, values = postings[d]
-                        scores[rows] += row[d] * values
-                    others = np.flatnonzero(ids != query)
-                    top = others[best(ids[others], scores[others])]
-                    found.append((np.full(len(top), query), ids[top], scores[top]))
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found, strict=True)],
-                                                 names=["query_id", "id", "score"])
+            ids = batch.column(0).to_numpy()
+            postings = []
+            for column in matrix(batch.column(1), width).T:
+                rows = np.flatnonzero(column)
+                postings.append((slice(None), np.ascontiguousarray(column)) if 2 * len(rows) > len(ids) else (rows, column[rows]))
+            for i, (query, row) in enumerate(zip(wanted, weights, strict=True)):
+                scores = np.zeros(len(ids), np.int64)
+                for d in np.flatnonzero(row):
+                    rows, values = postings[d]
+                    scores[rows] += row[d] * values
+                others = np.flatnonzero(ids != query)
+                top = others[_best(ids[others], scores[others], k)]
+                both = np.concatenate((found[i][0], ids[top])), np.concatenate((found[i][1], scores[top]))
+                kept = _best(*both, k)
+                found[i] = both[0][kept], both[1][kept]
+        rows = [(np.full(len(ids), query), ids, scores) for query, (ids, scores) in zip(wanted, found, strict=True)]
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*rows, strict=True)], names=["query_id", "id", "score"])
 
     return run
 
@@ -85,16 +77,22 @@ def exact_top_k(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
     once (with its smallest vector), other columns are ignored, and a query
     without candidates, like an empty table, gives no row.
 
-    Every block of queries meets every block of candidates once. A block's size
-    does not depend on the table's, and each pair leaves ``k`` rows per query.
+    Candidates are dealt over the tasks and stored once. Queries go to all tasks in
+    groups of bounded size, one pass over the candidates for each group, and a task
+    sends on ``k`` rows per query.
     """
-    wanted, n = _blocks(queries, QUERIES)
-    held, _ = _blocks(candidates, CANDIDATES)
-    pairs = (held.select(F.col("rows").alias("candidates"), F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long"))).alias("block"))
-             .join(wanted, "block").select("candidates", F.col("rows").alias("queries")))
-    found = pairs.mapInArrow(_score(k), _OUT)
+    held, wanted = stored(_once(candidates), "candidates"), stored(_once(queries), "queries")
+    n, width = wanted.count(), wanted.unionByName(held).agg(F.max(F.size("weights"))).first()[0] or 1
+    groups = -(-n // QUERIES)
+    group = F.pmod(F.xxhash64("id"), F.lit(max(1, groups)))
     order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "id")
-    return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select("query_id", "rank", "id", "score")
+    out = held.sparkSession.createDataFrame([], "query_id bigint, rank int, id bigint, score bigint")
+    for g in range(groups):
+        some = wanted.filter(group == g).toArrow()
+        if some.num_rows:
+            found = held.mapInArrow(_search(some, max(width, 1), k), _OUT).withColumn("rank", F.row_number().over(order))
+            out = out.unionByName(found.filter(F.col("rank") <= k).select("query_id", "rank", "id", "score"))
+    return out
 
 
 def whole_weights(vector, scale: int = 1024):

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -66,22 +67,24 @@ class ToxicityModel:
 
 
 def _swaps(texts: list[bytes], words: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Places in ``words`` that a sentence gains and loses when an identity term in it is swapped."""
+    """Places in ``words`` that a sentence gains and loses when an identity term in it is swapped.
+
+    Different sentences with such terms come from all texts alike; if there are
+    too many, their hashes decide.
+    """
     groups = {t.encode(): [o.encode() for o in g if o != t] for g in IDENTITY_TERMS for t in g}
     terms = re.compile(rb"\b(" + b"|".join(groups) + rb")\b", re.IGNORECASE)
     out: list[tuple[np.ndarray, np.ndarray]] = []
-    for text in texts:
-        if not terms.search(text):
-            continue
-        for sentence in _SENTENCES.findall(text):
-            for term in {t.lower() for t in terms.findall(sentence)}:
-                before = _words(sentence)
-                for other in groups[term]:
-                    after = _words(re.sub(rb"(?i)\b" + term + rb"\b", other, sentence))
-                    gained, lost = np.setdiff1d(after, before), np.setdiff1d(before, after)
-                    out.append(tuple(np.flatnonzero(np.isin(words, x)) for x in (gained, lost)))
-                    if len(out) == FIT_SWAPS:
-                        return out
+    named = {sentence for text in texts if terms.search(text) for sentence in _SENTENCES.findall(text) if terms.search(sentence)}
+    for sentence in sorted(named, key=lambda s: (crc32(s), s)):
+        for term in sorted({t.lower() for t in terms.findall(sentence)}):
+            before = _words(sentence)
+            for other in groups[term]:
+                after = _words(re.sub(rb"(?i)\b" + term + rb"\b", other, sentence))
+                gained, lost = np.setdiff1d(after, before), np.setdiff1d(before, after)
+                out.append(tuple(np.flatnonzero(np.isin(words, x)) for x in (gained, lost)))
+        if len(out) >= FIT_SWAPS:
+            break
     return out
 
 

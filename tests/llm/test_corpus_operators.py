@@ -14,7 +14,8 @@ from lotledger.llm import fingerprints, labelled, language, packing, quality, to
 from lotledger.llm.components import connected_components
 from lotledger.llm.mixing import mix_sources, repeat_copies
 from lotledger.llm.near_duplicates import drop_near_duplicates, link_near_duplicates
-from lotledger.llm.sharding import shard_documents
+from lotledger.llm.sharding import shard_documents, write_shards
+from lotledger.llm.successors import with_next
 from lotledger.llm.top_k import exact_top_k, whole_weights
 from lotledger.llm.url_rules import judge_urls
 from pyspark.sql import functions as F
@@ -130,6 +131,16 @@ def test_shards_split_repeated_rows_of_one_id(docs):
     assert sum(r.rows for r in got) == 200 and max(r.n for r in got) <= 5_000
 
 
+def test_written_shards_hold_every_row(docs, work_dir):
+    """Rows made up for the test, some repeated and one with a null id, come back once each from shards within the limit."""
+    rows = docs.unionByName(docs.filter("doc_id < 20")).unionByName(docs.limit(1).withColumn("doc_id", F.lit(None).cast("long")))
+    write_shards(rows.withColumn("depth", F.lit("own")), f"{work_dir}/shards", 5_000)
+    back = rows.sparkSession.read.parquet(f"{work_dir}/shards")
+    assert sorted(back.select(*docs.columns).collect(), key=repr) == sorted(rows.collect(), key=repr)
+    sizes = back.groupBy("shard").agg(F.sum(F.octet_length("text")).alias("n"), F.count("*").alias("rows")).collect()
+    assert len(sizes) > 5 and all(r.rows == 1 or (r.n or 0) <= 5_000 for r in sizes)
+
+
 def test_packing_gives_every_token_back(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     odd = docs.select("doc_id", F.when(F.col("doc_id") == 92, "It's Don'T... end.of §§ … İ Σ ½'s x 'll").otherwise(F.col("text")).alias("text"), F.lit(1).alias("length"))
@@ -267,3 +278,38 @@ def test_samples_stay_small_when_ids_repeat(spark, monkeypatch):
     texts, marks = labelled.labelled_texts(docs, labels, "toxic", 3)
     assert len(texts) == 3 and sorted(marks) == [0, 0, 1]
     assert sizes[0] < 2 * language.FIT_DOCS and sizes[1] == 3
+
+
+def test_a_copied_passage_shows_in_long_texts():
+    """Two made-up texts of 3,000 words that share 60 words in their middle."""
+    rng = random.Random(11)
+    texts = [[f"{rng.choice('abcdefg')}{rng.randrange(10**6)}" for _ in range(3_000)] for _ in range(3)]
+    texts[1][1_500:1_560] = texts[0][2_000:2_060]
+    prints = [fingerprints.fingerprint_text(np.frombuffer(" ".join(t).encode(), np.uint8)) for t in texts]
+    assert fingerprints.compare(prints[0], prints[1]) > 0 == fingerprints.compare(prints[0], prints[2])
+    assert len(prints[0]) > 8 * 2 * fingerprints.ANCHORS
+
+
+def test_late_passages_of_long_texts_are_learned(spark):
+    """Made-up labelled texts of 60,000 characters whose last words alone tell the label."""
+    filler = "plain words of no meaning " * 2_400
+    rows = [(i, filler + ("zork" if i % 2 else "calm") + f" end{i}", i % 2) for i in range(60)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    texts, labels = labelled.labelled_texts(table.select("doc_id", "text"), table.select("doc_id", "toxic"), "toxic", 50)
+    assert len(texts) == 50 and {len(t) for t in texts} > {len(filler) + 9}
+    model = toxicity.fit_toxicity(texts, labels)
+    assert model.score(b"so zork") > 0.5 > model.score(b"so calm")
+
+
+def test_bytes_of_labelled_texts_are_bounded(spark, monkeypatch):
+    """Documents made up for the test: fewer are drawn where they are long, and each is whole."""
+    monkeypatch.setattr(labelled, "FIT_BYTES", 10_000)
+    table = spark.createDataFrame([(i, "x" * 1_000, 1) for i in range(50)], "doc_id long, text string, toxic int")
+    texts, labels = labelled.labelled_texts(table.select("doc_id", "text"), table.select("doc_id", "toxic"), "toxic", 40)
+    assert [len(t) for t in texts] == [1_000] * 10 and len(labels) == 10
+
+
+def test_rows_meet_their_successors(spark):
+    rows = [(i * 7, f"t{i}") for i in range(100)]
+    got = with_next(spark.createDataFrame(rows, "id long, text string").repartition(6), "id", ["text"], 9).collect()
+    assert sorted((r.id, r.next_text) for r in got) == [(i * 7, f"t{(i + 1) % 100}") for i in range(100)]
