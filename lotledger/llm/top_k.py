@@ -90,7 +90,7 @@ def exact_top_k(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
     for g in range(groups):
         some = wanted.filter(group == g).toArrow()
         if some.num_rows:
-            found = held.mapInArrow(_search(some, max(width, 1), k), _OUT).withColumn("rank", F.row_number().over(order))
+            found = held.mapInArrow(_search(some, width, k), _OUT).withColumn("rank", F.row_number().over(order))
             out = out.unionByName(found.filter(F.col("rank") <= k).select("query_id", "rank", "id", "score"))
     return out
 
