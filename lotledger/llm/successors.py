@@ -17,12 +17,6 @@ def squeezed(texts: pa.Array) -> pa.Array:
     return pa.array([squeeze(t.encode()) for t in texts.to_pylist()], pa.binary())
 
 
-@F.arrow_udf(T.StringType())
-def restored(texts: pa.Array) -> pa.Array:
-    restore = zstandard.ZstdDecompressor().decompress
-    return pa.array([restore(t).decode() for t in texts.to_pylist()], pa.string())
-
-
 def with_next(rows: DataFrame, id_col: str, columns: list[str], parts: int) -> DataFrame:
     """Adds ``next_<column>``, the value in the row with the next higher id; after the last comes the first.
 
