@@ -62,8 +62,6 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.plain = Tokenizer.from_file(path)
-        self.plain.encode_special_tokens = True  # in lower case, what looks like a special token need not have been one
         self.known: dict[bytes, bytes] = {}
 
     def _pieces(self, text: bytes) -> list[bytes]:
@@ -80,18 +78,19 @@ class WordEncoder:
             self.known = {w: ids for w in words if (ids := self.known.get(w)) is not None}
         # The split pattern parts a letter or digit from marks that follow it.
         unknown = [w for w in words if w not in self.known]
-        self.known.update((w, self._ids(self.tokenizer, w[1:])) for w in unknown if w[:1] == b" ")
+        self.tokenizer.encode_special_tokens = False
+        self.known.update((w, self._ids(w[1:])) for w in unknown if w[:1] == b" ")
         new = [(w, *_without_marks(w)) for w in unknown if w[:1] != b" "]
         parts = list({p for _, *both in new for p in both if p and p not in self.known})
-        found = self.plain.encode_batch_fast([p.decode() for p in parts], add_special_tokens=False)
+        self.tokenizer.encode_special_tokens = True  # in lower case, what looks like a special token need not have been one
+        found = self.tokenizer.encode_batch_fast([p.decode() for p in parts], add_special_tokens=False)
         self.known.update((p, np.array(e.ids, "<u4").tobytes()) for p, e in zip(parts, found, strict=True))
         self.known.update((w, self.known[stem] + self.known[marks]) for w, stem, marks in new if marks)
         for part in split:
             yield np.frombuffer(b"".join(map(self.known.__getitem__, part)), "<u4")
 
-    @staticmethod
-    def _ids(tokenizer: Tokenizer, word: bytes) -> bytes:
-        return np.array(tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+    def _ids(self, word: bytes) -> bytes:
+        return np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
 
     def sentence_ends(self) -> np.ndarray:
         """Ids of the tokens that consist of closing marks of a sentence."""
