@@ -30,8 +30,8 @@ PLAN_TOKENS = 1 << 19
 SENTENCE_CUT, HARD_CUT = 4.0, 64.0
 #: Bytes of text whose new words are encoded together.
 GROUP_BYTES = 2 << 20
-#: Distinct words whose ids a task keeps at hand.
-WORD_CACHE = 1_000_000
+#: Distinct words in a generation; a task keeps the ids of the present one and the one before.
+WORD_CACHE = 300_000
 
 
 _MARKS = string.punctuation.encode()
@@ -63,6 +63,7 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[bytes, bytes] = {}
+        self.before: dict[bytes, bytes] = {}
 
     def _pieces(self, text: bytes) -> list[bytes]:
         """Pieces of a text in lower case. One with a special token keeps its case, after a space that tells it from others."""
@@ -74,8 +75,10 @@ class WordEncoder:
         """Ids of each text. Words new to all of them are encoded in one call, which costs far less than many."""
         split = [self._pieces(t) for t in texts]
         words = set().union(*split)
-        if len(self.known) + len(words) > WORD_CACHE:
-            self.known = {w: ids for w in words if (ids := self.known.get(w)) is not None}
+        if len(self.known) > WORD_CACHE:
+            self.known, self.before = {}, self.known
+        # Words still in use move on to the present generation.
+        self.known.update((w, ids) for w in words if w not in self.known and (ids := self.before.get(w)) is not None)
         # The split pattern parts a letter or digit from marks that follow it.
         unknown = [w for w in words if w not in self.known]
         self.tokenizer.encode_special_tokens = False
