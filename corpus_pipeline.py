@@ -24,7 +24,7 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
     Gibberish, other languages and texts without letters go: no known language
     fits them clearly better than the rest. What is clear depends on the length
-    and is measured on a fifth of the texts, which the languages are not learned
+    and is measured on all texts of a fifth, which the languages are not learned
     from. Without any labelled language all documents stay.
     """
     part = F.pmod(F.xxhash64("text", F.lit(1)), F.lit(5))

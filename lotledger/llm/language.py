@@ -10,10 +10,9 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotledger.llm.tokens import utf8_rows
@@ -22,8 +21,8 @@ from lotledger.llm.tokens import utf8_rows
 FIT_DOCS, FIT_CHARS, DICTIONARY = 200, 1_000, 64_000
 #: Bytes compressed at once, so that a long text cannot become its own dictionary.
 STRETCH = 4_096
-#: Documents per language on which margins are measured, and how many of a length tell what is usual.
-HELD_DOCS, ENOUGH = 100, 20
+#: How many texts of a length tell what margin is usual, and the steps in which margins from 0 to 1 are counted.
+ENOUGH, MARGIN_STEPS = 20, 100_000
 UNKNOWN = "und"
 
 #: ASCII letters in lower case and all other bytes as they are; ASCII digits and marks become spaces.
@@ -100,31 +99,38 @@ def fit_languages(docs: DataFrame, lang_col: str = "lang", text_col: str = "text
 def usual_margins(docs: DataFrame, model: LanguageModel, lang_col: str = "lang", text_col: str = "text") -> dict[str, list[float]]:
     """Least margins to accept, by chosen language and bit length of the words' bytes.
 
-    ``docs`` are labelled documents that the model was not fitted to. Each is
-    tried whole and cut to shorter lengths. The least margin is half of what 95 %
-    of these texts reach: a text in no known language has a margin near 0. It is
-    0 for texts so short that clean ones have no margin either, and for lengths
-    below the first that enough texts have; longer ones use the last that has enough.
+    ``docs`` are labelled documents that the model was not fitted to. Every
+    different text of them is tried whole and cut to shorter lengths. The least
+    margin is half of what 95 % of these texts reach: a text in no known language
+    has a margin near 0. It is 0 for texts so short that clean ones have no margin
+    either, and for lengths below the first that enough texts have; longer ones
+    use the last that has enough.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compressors = model.compressors()
         for batch in batches:
-            texts = [t.tobytes() for t in utf8_rows(batch.column(0))]
-            found = [identify(t[:n], compressors) for t in texts for n in sorted({min(len(t), 8 << i) for i in range(10)} | {len(t)})]
-            lang, margin, size = zip(*found, strict=True) if found else ((), (), ())
-            yield pa.RecordBatch.from_arrays([pa.array(lang, pa.string()), pa.array(margin, pa.float64()), pa.array(size, pa.int64())],
-                                             names=["lang", "margin", "size"])
-
-    texts = _drawn(docs, HELD_DOCS, lang_col, text_col)[1].select("text").repartition(docs.sparkSession.sparkContext.defaultParallelism)
-    held: dict[str, dict[int, list[float]]] = {}
-    for r in texts.mapInArrow(run, "lang string, margin double, size bigint").toArrow().to_pylist():
-        held.setdefault(r["lang"], {}).setdefault(min(r["size"], STRETCH).bit_length(), []).append(r["margin"])
+            rows = []
+            for key, text in zip(batch.column(0).to_pylist(), utf8_rows(batch.column(1)), strict=True):
+                text = text.tobytes()
+                for n in sorted({min(len(text), 8 << i) for i in range(10)} | {len(text)}):
+                    lang, margin, size = identify(text[:n], compressors)
+                    rows.append((key, n, lang, min(size, STRETCH).bit_length(), int(margin * MARGIN_STEPS)))
+            columns = zip(*rows, strict=True) if rows else ((),) * 5
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.string() if n == "lang" else pa.int64()) for c, n in zip(columns, names, strict=True)], names=names)
+
+    names = ["key", "cut", "lang", "bits", "step"]
+    texts = docs.filter(F.col(lang_col).isNotNull() & (F.length(text_col) > 0)).select(F.xxhash64(text_col).alias("key"), F.col(text_col).alias("text"))
+    tried = texts.mapInArrow(run, "key bigint, cut bigint, lang string, bits bigint, step bigint").distinct()
+    steps = tried.groupBy("lang", "bits", "step").agg(F.count("*").alias("n"))
+    group = Window.partitionBy("lang", "bits")
+    upto = F.sum("n").over(group.orderBy("step"))
+    reached = steps.withColumns({"upto": upto, "texts": F.sum("n").over(group)}).filter((F.col("upto") > 0.05 * F.col("texts")) & (F.col("texts") >= ENOUGH))
+    held = {(r.lang, r.bits): r.step / MARGIN_STEPS / 2 for r in reached.groupBy("lang", "bits").agg(F.min("step").alias("step")).collect()}
     out = {}
-    for lang, margins in held.items():
+    for lang in {lang for lang, _ in held}:
         least = [0.0]
         for bits in range(1, STRETCH.bit_length() + 1):
-            here = margins.get(bits, [])
-            least.append(float(np.quantile(here, 0.05)) / 2 if len(here) >= ENOUGH else least[-1])
+            least.append(held.get((lang, bits), least[-1]))
         out[lang] = least
     return out
 

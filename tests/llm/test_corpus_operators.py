@@ -265,6 +265,25 @@ def test_texts_in_no_known_language_go(spark):
     assert corpus_pipeline.known_language(spark, unlabelled, "").count() == 20
 
 
+def test_every_text_counts_for_the_usual_margin(spark):
+    """Made-up texts: one in ten mixes two languages, so the margin that 95 % reach is one of a mixed text."""
+    words = {"en": "the house stands near the old river and the children play there every morning ".split(),
+             "de": "das Haus steht nahe dem alten Fluss und die Kinder spielen dort jeden Morgen ".split()}
+    model = language.LanguageModel({k: " ".join(v * 3).lower().encode() for k, v in words.items()})
+    rng = random.Random(3)
+    texts = {" ".join(rng.choices(words["en"], k=40 if i % 10 else 24) + rng.choices(words["de"], k=0 if i % 10 else 16)) for i in range(3_000)}
+    docs = spark.createDataFrame([(t, "en") for t in [*texts, *sorted(texts)[:50] * 20]], "text string, lang string")
+    compressors, margins = model.compressors(), {}
+    for text in (t.encode() for t in texts):
+        for n in {min(len(text), 8 << i) for i in range(10)} | {len(text)}:
+            lang, margin, size = language.identify(text[:n], compressors)
+            margins.setdefault((lang, size.bit_length()), []).append(margin)
+    usual = language.usual_margins(docs, model)
+    for (lang, bits), found in margins.items():
+        if len(found) >= language.ENOUGH:
+            assert usual[lang][bits] == pytest.approx(sorted(found)[int(0.05 * len(found))] / 2, abs=1e-5)
+
+
 def test_samples_stay_small_when_ids_repeat(spark, monkeypatch):
     """Made-up rows: most have no id, or one and the same."""
     docs = spark.range(6_000).select(
