@@ -1,6 +1,6 @@
 """Extraction of listing rows from stored result pages, and the crawl audit.
 
-Pages are parsed where they are stored: one ``mapInPandas`` pass turns each
+Pages are parsed where they are stored: one ``mapInArrow`` pass turns each
 page (about 15 KB of HTML) into a compact row of card fields and photo ids,
 so no shuffle ever moves HTML. A page stored twice is resolved after parsing,
 by keeping the copy with the latest fetched_ts per page key; only the compact
@@ -19,6 +19,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from lotledger.functions import dates, html_cards, text
 from lotledger.schemas import LISTING_COLUMNS
@@ -58,9 +59,8 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     """One compact row per stored page copy (duplicates not yet resolved)."""
     # Ship the small parser module with the task instead of requiring it on every worker.
     cloudpickle.register_pickle_by_value(html_cards)
-    columns = [f.name for f in PARSED_PAGE.fields]
     src = pages.select(*PAGE_KEY, "fetched_ts", F.xxhash64("html").alias("page_hash"), "html")
-    return src.mapInPandas(functools.partial(html_cards.parse_page_batches, out_columns=columns), PARSED_PAGE)
+    return src.mapInArrow(functools.partial(html_cards.parse_page_batches, schema=to_arrow_schema(PARSED_PAGE)), PARSED_PAGE)
 
 
 def latest_pages(parsed: DataFrame) -> DataFrame:

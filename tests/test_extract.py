@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 
+import pyarrow as pa
 import pytest
 
 from lotledger import schemas
@@ -209,3 +210,12 @@ def test_markup_that_is_not_closed():
     assert outer == {"name_text": "A & B xc", "price_text": "5 < 6", "offers": ["o1o2", "o2"], "details": ["12"]}
     assert inner == {"name_text": None, "price_text": "5 < 6", "offers": [], "details": None}
     assert html_cards.parse_page(None)["cards"] == []
+
+
+def test_pages_are_parsed_a_few_at_a_time():
+    """Made-up pages in one large batch: cards of all pages at once would fill the worker's memory."""
+    pages = pa.RecordBatch.from_pydict({"page_no": list(range(100)), "html": [f"<img alt='{i}'><div class='resultCnt'></div>" if i % 7 else None for i in range(100)]})
+    schema = pa.schema([("page_no", pa.int64()), ("has_result", pa.bool_()), ("photo_ids", pa.list_(pa.string()))])
+    parsed = list(html_cards.parse_page_batches([pages], schema))
+    assert max(b.num_rows for b in parsed) <= html_cards.PAGES_AT_ONCE < 100
+    assert pa.Table.from_batches(parsed).to_pylist() == [{"page_no": i, "has_result": i % 7 > 0, "photo_ids": []} for i in range(100)]
