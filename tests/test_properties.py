@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lotledger import schemas
-from lotledger.operators import kpi, replay, stage
+from lotledger.operators import clean, kpi, replay, stage
 from lotledger.plans import dashboard, history, inventory, pages as page_jobs, snapshots
 from lotledger.sources import tables
 from lotledger.sources.state_store import StateStore
@@ -109,3 +109,11 @@ def test_pages_to_dashboard_matches_stepwise_fold(spark, work_dir):
     last = max(rank, key=rank.get)
     want = kpi.kpi_overview(final, dt.date(int(str(last)[:4]), int(str(last)[4:6]), int(str(last)[6:8])))
     assert got == want.collect()[0].asDict()
+
+
+def test_rows_are_dealt_before_copies_are_looked_for(spark):
+    """Else a task holds the distinct rows of a whole file split."""
+    crawled = tables.read_crawled_cars(spark, data_dir("sf0.001"))
+    for cleaned in (clean.drop_duplicate_rows(crawled), clean.row_counts(crawled)):
+        plan = cleaned._jdf.queryExecution().executedPlan().toString()
+        assert "HashAggregate" in plan and "Aggregate" not in plan.split("Exchange")[-1]
