@@ -40,8 +40,11 @@ class Staging:
     staged: DataFrame       # accepted snapshots only, STAGED_COLUMNS
 
     def accepted(self) -> DataFrame:
-        """``staged``, with the rejected slots decided first: a short list that is broadcast, so no row moves by slot."""
-        return staged_from(self.parsed, sized_broadcast(self.rejects.select("snapshot_id")))
+        """``staged``, with the rejected slots decided first: a short list that is kept and broadcast, so no row moves by slot."""
+        self.rejects = sized_broadcast(self.rejects)
+        # Dealt by id: jobs that follow each car through the crawls find its rows together and move none again.
+        rows = self.parsed.filter("ok").select(*STAGED_COLUMNS, "ok").repartition("id")
+        return staged_from(rows, self.rejects)
 
 
 def _version_hashes():
