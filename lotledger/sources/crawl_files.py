@@ -3,7 +3,8 @@
 Each crawl has a folder per kind of file: ``format=<json|csv>/snapshot_id=<slot>``.
 In CSV an absent value is an empty field and an empty text is a pair of quotes;
 quotes within a text are doubled, and all else, line breaks and outer white
-space included, stands as it is.
+space included, stands as it is. Files are written compressed, since as plain text
+they take many times the room of the stored table; plain files are read as well.
 """
 
 from __future__ import annotations
@@ -27,8 +28,8 @@ EMPTY = "\uffff"
 def write_crawl_files(crawled: DataFrame, root: str) -> None:
     """Every crawl's ten listing columns, once as JSON lines and once as CSV; a crawl's rows stay in few files."""
     rows = crawled.select("snapshot_id", *RECORD.names).hint("rebalance", "snapshot_id")
-    rows.write.partitionBy("snapshot_id").option("dateFormat", "yyyy-MM-dd").json(f"{root}/format=json")
-    rows.write.partitionBy("snapshot_id").options(**CSV).csv(f"{root}/format=csv")
+    rows.write.partitionBy("snapshot_id").options(dateFormat="yyyy-MM-dd", compression="gzip").json(f"{root}/format=json")
+    rows.write.partitionBy("snapshot_id").options(**CSV, compression="gzip").csv(f"{root}/format=csv")
 
 
 def read_crawl_files(spark: SparkSession, root: str) -> DataFrame:
