@@ -95,7 +95,7 @@ def archive_snapshots_csv(cleaned: DataFrame, archive_dir: str, slots: DataFrame
     hour = F.lpad(F.col("snapshot_id").cast("string"), 10, "0").alias("run_hour")
     replace_slots(
         cleaned.select(*ARCHIVE_COLUMNS, hour), archive_dir, "run_hour", slots if slots is None else slots.select(hour), "csv",
-        header=True, nullValue=CSV_NULL, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, dateFormat="yyyy-MM-dd")
+        compression="gzip", header=True, nullValue=CSV_NULL, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, dateFormat="yyyy-MM-dd")
 
 
 def read_archive(spark: SparkSession, archive_dir: str) -> DataFrame:
