@@ -84,13 +84,14 @@ class SnapshotStream:
         slots = [r["snapshot_id"] for r in mine_all.select("snapshot_id").distinct().collect()]
         # Only earlier landings of the same slots can make this batch's rows old news;
         # the filter on the partition column prunes every other slot's files.
-        mine = clean.drop_duplicate_rows(mine_all)
-        earlier = clean.drop_duplicate_rows(
-            landed.filter(F.col("snapshot_id").isin(slots) & (F.col("batch") < batch_id))
-        )
-        cond = [mine[c].eqNullSafe(earlier[c]) for c in clean.SNAPSHOT_COLUMNS]
-        fresh = mine.join(earlier, cond, "left_anti").select("snapshot_id").distinct()
-        touched = sorted(r["snapshot_id"] for r in fresh.collect())
+        before = landed.filter(F.col("snapshot_id").isin(slots) & (F.col("batch") < batch_id))
+        if before.isEmpty():
+            touched = sorted(slots)
+        else:
+            mine, earlier = clean.drop_duplicate_rows(mine_all), clean.drop_duplicate_rows(before)
+            cond = [mine[c].eqNullSafe(earlier[c]) for c in clean.SNAPSHOT_COLUMNS]
+            fresh = mine.join(earlier, cond, "left_anti").select("snapshot_id").distinct()
+            touched = sorted(r["snapshot_id"] for r in fresh.collect())
         (
             self.spark.createDataFrame([(s, batch_id) for s in touched], LOG_SCHEMA)
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
