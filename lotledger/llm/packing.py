@@ -11,36 +11,31 @@ window, which a monotone queue gives in constant time.
 from __future__ import annotations
 
 import os
-import string
+import re
+from array import array
 from collections import deque
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from lotledger.llm.tokens import utf8_rows
-
 #: Tokens planned at once by one task.
 PLAN_TOKENS = 1 << 19
 #: What a cut costs, in tokens of padding: at a sentence's end within a document, and within a sentence.
 SENTENCE_CUT, HARD_CUT = 4.0, 64.0
 #: Bytes of text whose new words are encoded together.
 GROUP_BYTES = 2 << 20
-#: Distinct words in a generation; a task keeps the ids of the present one and the one before.
+#: Distinct parts of words in a generation; a task keeps the ids of the present one and the one before.
 WORD_CACHE = 300_000
 
 
-_MARKS = string.punctuation.encode()
-
-
-def _without_marks(word: bytes) -> tuple[bytes, bytes]:
-    """A word and the ASCII marks at its end, if a letter or digit comes before them."""
-    stem = word.rstrip(_MARKS)
-    return (stem, word[len(stem):]) if stem[-1:].isalnum() else (word, b"")
+#: A word that ends in ASCII marks after a letter or digit; the vocabulary's split pattern parts the two.
+_MARKED = r"(?s)^(?P<stem>.*[0-9a-z])(?P<marks>[[:punct:]]+)$"
 
 
 @lru_cache(maxsize=1)
@@ -61,39 +56,53 @@ class WordEncoder:
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = "|".join(re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()) or "$^"
         self.known: dict[bytes, bytes] = {}
         self.before: dict[bytes, bytes] = {}
 
-    def _pieces(self, text: bytes) -> list[bytes]:
-        """Pieces of a text in lower case. One with a special token keeps its case, after a space that tells it from others."""
-        if not any(s in text for s in self.special):
-            return text.lower().split()
-        return [b" " + p if any(s in p for s in self.special) else p.lower() for p in text.split()]
-
-    def encode(self, texts: list[bytes]) -> Iterator[np.ndarray]:
-        """Ids of each text. Words new to all of them are encoded in one call, which costs far less than many."""
-        split = [self._pieces(t) for t in texts]
-        words = set().union(*split)
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """Ids of each text; a null counts as an empty text.
+
+        Arrow finds the distinct words and puts their ids in the order of the texts, so Python sees each word once.
+        """
+        split = pc.ascii_split_whitespace(texts.fill_null(""))
+        places = split.flatten().dictionary_encode()
+        words = places.dictionary
+        # A piece with a special token keeps its case, between spaces that tell it from others.
+        words = pc.if_else(pc.match_substring_regex(words, self.special),
+                           pc.binary_join_element_wise("", words, "", " "), pc.ascii_lower(words))
+        found = pc.extract_regex(words, _MARKED)
+        stems, marks = (pc.struct_field(found, name) for name in ("stem", "marks"))
+        parts = pa.concat_arrays([pc.coalesce(stems, words), marks.fill_null("")]).dictionary_encode()
+        known = self._known_ids(parts.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist())
+        part_ids = pa.array(known, pa.large_binary()).take(parts.indices)
+        word_ids = pc.binary_join_element_wise(part_ids[:len(words)], part_ids[len(words):], pa.scalar(b"", pa.large_binary()))
+        ids = word_ids.take(places.indices)
+        ends = np.concatenate(([0], np.cumsum(pc.binary_length(ids).to_numpy()))) // 4
+        data = np.frombuffer(ids.buffers()[2] or b"", "<u4")
+        bounds = ends[np.concatenate(([0], np.cumsum(pc.list_value_length(split).to_numpy())))].tolist()
+        for start, end in zip(bounds[:-1], bounds[1:], strict=True):
+            yield data[start:end]
+
+    def _known_ids(self, parts: list[bytes]) -> list[bytes]:
+        """Ids of each part of a word. Parts not met before are encoded in one call, which costs far less than many."""
         if len(self.known) > WORD_CACHE:
             self.known, self.before = {}, self.known
-        # Words still in use move on to the present generation.
-        self.known.update((w, ids) for w in words if w not in self.known and (ids := self.before.get(w)) is not None)
-        # The split pattern parts a letter or digit from marks that follow it.
-        unknown = [w for w in words if w not in self.known]
-        self.tokenizer.encode_special_tokens = False
-        self.known.update((w, self._ids(w[1:])) for w in unknown if w[:1] == b" ")
-        new = [(w, *_without_marks(w)) for w in unknown if w[:1] != b" "]
-        parts = list({p for _, *both in new for p in both if p and p not in self.known})
-        self.tokenizer.encode_special_tokens = True  # in lower case, what looks like a special token need not have been one
-        found = self.tokenizer.encode_batch_fast([p.decode() for p in parts], add_special_tokens=False)
-        self.known.update((p, np.array(e.ids, "<u4").tobytes()) for p, e in zip(parts, found, strict=True))
-        self.known.update((w, self.known[stem] + self.known[marks]) for w, stem, marks in new if marks)
-        for part in split:
-            yield np.frombuffer(b"".join(map(self.known.__getitem__, part)), "<u4")
-
-    def _ids(self, word: bytes) -> bytes:
-        return np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+        new = []
+        for part in parts:
+            if part not in self.known:
+                ids = self.before.get(part)  # parts still in use move on to the present generation
+                if ids is None:
+                    new.append(part)
+                else:
+                    self.known[part] = ids
+        # In lower case, what looks like a special token need not have been one.
+        for special in (False, True):
+            some = [p for p in new if p.startswith(b" ") == special]
+            self.tokenizer.encode_special_tokens = not special
+            found = self.tokenizer.encode_batch_fast([p.strip(b" ").decode() for p in some], add_special_tokens=False)
+            self.known.update((p, array("I", e.ids).tobytes()) for p, e in zip(some, found, strict=True))
+        return [self.known[p] for p in parts]
 
     def sentence_ends(self) -> np.ndarray:
         """Ids of the tokens that consist of closing marks of a sentence."""
@@ -131,7 +140,7 @@ def choose_cuts(at: np.ndarray, penalty: np.ndarray, length: int) -> list[int]:
 def candidate_cuts(ids: np.ndarray, doc_ends: np.ndarray, sentence_ends: np.ndarray, length: int
                    ) -> tuple[np.ndarray, np.ndarray]:
     """Positions where a stream may be cut, with the penalty of each."""
-    sentences = np.flatnonzero(np.isin(ids, sentence_ends)) + 1
+    sentences = np.flatnonzero(np.isin(ids, sentence_ends, kind="table")) + 1
     at = np.unique(np.concatenate(([0], doc_ends, sentences, [len(ids)])))
     gaps = np.diff(at)
     far = np.flatnonzero(gaps > length // 4)  # a very long sentence: it may be cut within
@@ -139,8 +148,8 @@ def candidate_cuts(ids: np.ndarray, doc_ends: np.ndarray, sentence_ends: np.ndar
         more = [np.arange(at[i], at[i + 1], length // 4) for i in far]
         at = np.unique(np.concatenate((at, *more)))
     penalty = np.full(len(at), HARD_CUT)
-    penalty[np.isin(at, sentences)] = SENTENCE_CUT
-    penalty[np.isin(at, doc_ends)] = 0.0
+    penalty[np.isin(at, sentences, kind="table")] = SENTENCE_CUT
+    penalty[np.isin(at, doc_ends, kind="table")] = 0.0
     return at, penalty
 
 
@@ -181,8 +190,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
         for batch in batches:
             out_schema = out_schema or pa.schema(
                 [(id_col, batch.schema.field(0).type)] + [(n, pa.int64()) for n in _COUNTS] + [("ids", pa.binary())])
-            for names, texts in _by_size(batch):
-                for doc, ids in zip(names, encoder.encode(texts), strict=True):
+            for rows in _by_size(batch):
+                for doc, ids in zip(rows.column(0).to_pylist(), encoder.encode(rows.column(1)), strict=True):
                     stream.add(doc, np.append(ids, np.uint32(end_id)).astype("<u4"))
                     if stream.held >= PLAN_TOKENS:
                         yield _as_batch(stream.flush(last=False), out_schema)
@@ -195,18 +204,13 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
 _COUNTS = ["start", "length", "doc_tokens", "sequence_id", "offset"]
 
 
-def _by_size(batch: pa.RecordBatch) -> Iterator[tuple[list, list[bytes]]]:
-    """Ids and texts of a batch in groups of about ``GROUP_BYTES``."""
-    names, texts, size = [], [], 0
-    for name, text in zip(batch.column(0).to_pylist(), utf8_rows(batch.column(1)), strict=True):
-        names.append(name)
-        texts.append(text.tobytes())
-        size += len(text)
-        if size >= GROUP_BYTES:
-            yield names, texts
-            names, texts, size = [], [], 0
-    if names:
-        yield names, texts
+def _by_size(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in slices of about ``GROUP_BYTES`` of text."""
+    sizes = pc.binary_length(batch.column(1)).fill_null(0).to_numpy()
+    group = np.cumsum(sizes, dtype=np.int64) // GROUP_BYTES
+    starts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), batch.num_rows]
+    for start, end in zip(starts[:-1], starts[1:], strict=True):
+        yield batch.slice(start, end - start)
 
 
 def _as_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:

@@ -7,6 +7,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -158,6 +159,16 @@ def test_packing_gives_every_token_back(docs):
     assert packing.pack_documents(odd.limit(0), path).count() == 0
 
 
+def test_marks_after_a_word_are_no_new_word():
+    encoder = packing.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    texts = ["Cars!! cars?? (cars)", None, " ", "cars"]
+    ids = [part.tolist() for part in encoder.encode(pa.array(texts, pa.string()))]
+    assert ids == [encoder.tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert {part for part in encoder.known if part} == {b"cars", b"!!", b"??", b"(cars", b")"}
+    special = "End<|endoftext|> END <|ENDOFTEXT|> <|endoftext|>"
+    assert next(encoder.encode(pa.array([special]))).tolist() == encoder.tokenizer.encode(special, add_special_tokens=False).ids
+
+
 def test_cuts_are_the_cheapest():
     rng = np.random.default_rng(2)
     for _ in range(20):
