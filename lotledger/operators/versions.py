@@ -73,15 +73,20 @@ def listing_intervals(staged_k: DataFrame, initial: State) -> DataFrame:
 
 
 def plan_intervals(staged_k: DataFrame, initial: State) -> DataFrame:
-    plan = F.struct("pc_type", "monthly_cost", "price")
-    snap = staged_k.groupBy("id", "k").agg(F.sort_array(F.collect_set(plan)).alias("plans"))
-    start = initial.plans.groupBy("id").agg(F.sort_array(F.collect_set(plan)).alias("plans")).select(
-        "id", F.lit(0).alias("k"), "plans"
-    )
-    ch = _changes(snap.unionByName(start), "plans")
-    return ch.select("id", F.explode("plans").alias("p"), "valid_from", "valid_to").select(
-        "id", "p.pc_type", "p.monthly_cost", "p.price", "valid_from", "valid_to"
-    ).select(*PLAN_COLUMNS, "valid_from", "valid_to")
+    """Plan sets of each id, from the slot that changes the set to the next one that does.
+
+    Sets are compared by two hashes of their plans (128 bits), so no set is gathered for a crawl that changes nothing.
+    """
+    start = initial.plans.select(*PLAN_COLUMNS, F.lit(0).alias("k"))
+    plans = staged_k.select(*PLAN_COLUMNS, "k").distinct().unionByName(start.distinct())
+    values = [F.col(c) for c in PLAN_COLUMNS if c != "id"]
+    slot, by_time = Window.partitionBy("id", "k"), Window.partitionBy("id").orderBy("k")
+    hashes = [F.bit_xor(F.xxhash64(F.lit(salt), *values, *[c.isNull() for c in values])).over(slot) for salt in (1, 2)]
+    earlier = (Window.unboundedPreceding, -1)
+    changed = plans.withColumn("set", F.struct(*hashes)).withColumn("prev", F.last("set").over(by_time.rangeBetween(*earlier))).filter(
+        F.col("prev").isNull() | (F.col("prev") != F.col("set")))
+    next_change = F.last("k").over(Window.partitionBy("id").orderBy(F.desc("k")).rangeBetween(*earlier))
+    return changed.select(*PLAN_COLUMNS, F.col("k").alias("valid_from"), next_change.alias("valid_to"))
 
 
 def rows_per_version(intervals: DataFrame, slots: DataFrame, name: str) -> DataFrame:
