@@ -61,24 +61,22 @@ def _version_hashes():
 def per_listing(parsed: DataFrame) -> DataFrame:
     """Per (snapshot_id, id): whether it has several listing versions or plan costs.
 
-    Both checks aggregate fixed-width values only (hashes, prices, costs), so
-    they run as code-generated hash aggregates with map-side partial
-    aggregation: copies of one row collapse before the shuffle.
+    Both checks share one pass over the offers. It moves fixed-width values and the
+    plan kind only (hashes stand for the listing's texts), once, to where the
+    listing's other offers of that snapshot are.
     """
     h1, h2 = _version_hashes()
-    versions = parsed.groupBy("snapshot_id", "id").agg(
-        ((F.min(h1) != F.max(h1)) | (F.min(h2) != F.max(h2))).alias("several_versions"),
-        F.min("price").alias("min_price"),
-        F.max("price").alias("max_price"),
-    )
-    costs = (
-        parsed.filter("ok").groupBy("snapshot_id", "id", "pc_type")
-        .agg((F.min("monthly_cost") != F.max("monthly_cost")).alias("c"))
-        .groupBy("snapshot_id", "id").agg(F.bool_or("c").alias("several_costs"))
-    )
-    return versions.join(costs, ["snapshot_id", "id"], "left").withColumn(
-        "conflict", F.col("several_versions") | F.coalesce(F.col("several_costs"), F.lit(False))
-    )
+    listing = ["snapshot_id", "id"]
+    offers = parsed.select(*listing, "pc_type", "monthly_cost", "price", h1.alias("h1"), h2.alias("h2")).repartition(*listing)
+    ends = [f(c).alias(f"{name}_{c}") for c in ("monthly_cost", "price", "h1", "h2") for name, f in (("min", F.min), ("max", F.max))]
+    # Offers that cannot be read have neither kind nor cost, so they add no cost to compare.
+    kinds = offers.groupBy(*listing, "pc_type").agg(*ends)
+    return kinds.groupBy(*listing).agg(
+        ((F.min("min_h1") != F.max("max_h1")) | (F.min("min_h2") != F.max("max_h2"))).alias("several_versions"),
+        F.min("min_price").alias("min_price"),
+        F.max("max_price").alias("max_price"),
+        F.bool_or(F.col("min_monthly_cost") != F.col("max_monthly_cost")).alias("several_costs"),
+    ).withColumn("conflict", F.col("several_versions") | F.coalesce(F.col("several_costs"), F.lit(False)))
 
 
 def key_conflicts(cleaned: DataFrame) -> DataFrame:

@@ -117,3 +117,21 @@ def test_rows_are_dealt_before_copies_are_looked_for(spark):
     for cleaned in (clean.drop_duplicate_rows(crawled), clean.row_counts(crawled)):
         plan = cleaned._jdf.queryExecution().executedPlan().toString()
         assert "HashAggregate" in plan and "Aggregate" not in plan.split("Exchange")[-1]
+
+
+def test_verdict_on_each_listing_takes_one_pass(spark):
+    """Offers of a listing are compared over all its rows of a snapshot, and read once for both checks."""
+    columns = "snapshot_id long, id long, name string, price int, model_year string, km int, fuel string, area string, url string, pc_type string, monthly_cost int, ok boolean"
+    car = ("한별 바람", 900, "2020-01", 5, "디젤", "하늬", "u")  # made up for the test
+    parsed = spark.createDataFrame([
+        (1, 1, *car, "할부", 20, True), (1, 1, *car, "리스", 30, True), (1, 1, *car, None, None, False),
+        (1, 2, *car, "할부", 20, True), (1, 2, *car, "할부", 21, True),
+        (1, 3, *car, None, None, False),
+        (1, 4, *car, "할부", 20, True), (1, 4, "한별 노을", *car[1:], None, None, False),
+        (2, 2, *car, "할부", 21, True)], columns)
+    verdict = stage.per_listing(parsed)
+    assert {(r.snapshot_id, r.id): r.conflict for r in verdict.collect()} == {
+        (1, 1): False, (1, 2): True, (1, 3): False, (1, 4): True, (2, 2): False}
+    crawled = tables.read_crawled_cars(spark, data_dir("sf0.001"))
+    plan = stage.per_listing(stage.stage_snapshots(crawled).parsed)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and plan.count("Exchange") == 1
