@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from lotledger import schemas
-from lotledger.operators import clean, stage
+from lotledger.operators import clean, sizing, stage
 from lotledger.plans import history, snapshots
 from lotledger.sources import sinks, state_store, tables
 from lotledger.sources.state_history import StateHistory
@@ -36,6 +36,19 @@ def test_archive_rerun_replaces_only_its_hour(spark, work_dir):
     assert got == want
 
 
+def test_archive_compares_a_large_table_in_more_tasks(spark, work_dir, monkeypatch):
+    """A thousand cars made up for this test, each crawled twice alike: more rows than the session's eight tasks may hold."""
+    car = ("한별 바람", 900, "할부 월 20만원", "2020-01", 5, "디젤", "하늬", "u", dt.date(2026, 9, 1), None)
+    rows = [(2026090106, None, i, *car) for i in range(1000)]
+    spark.createDataFrame(rows * 2, schemas.CRAWLED_CARS).write.parquet(f"{work_dir}/crawled_cars.parquet")
+    monkeypatch.setattr(sizing, "TASK_ROWS", 50)
+    archived, write = [], sinks.archive_snapshots_csv
+    monkeypatch.setattr(sinks, "archive_snapshots_csv", lambda cleaned, *rest: (archived.append(cleaned), write(cleaned, *rest)))
+    assert sorted(r.id for r in snapshots.snapshot_archive_csv(spark, work_dir, work_dir).collect()) == list(range(1000))
+    in_task = archived[0].groupBy(F.spark_partition_id()).count()
+    assert max(r["count"] for r in in_task.collect()) <= 50
+
+
 def test_staging_rewrite_replaces_the_slot(spark, work_dir):
     staged = stage.stage_snapshots(tables.read_crawled_cars(spark, data_dir("sf0.001"))).staged
     report = sinks.staging_bulk_load(staged, f"{work_dir}/s")
